@@ -61,13 +61,14 @@ class AuditLog:
         return rows
 
 
-_RANK = F.when(F.col("status") == "FAILED", 3).when(F.col("status") == "SUCCESS", 2).otherwise(1)
+def _rank():
+    return F.when(F.col("status") == "FAILED", 3).when(F.col("status") == "SUCCESS", 2).otherwise(1)
 
 
 def run_status(logs: DataFrame) -> DataFrame:
     """One row per (proc_name, start_time): FAILED over SUCCESS over RUNNING, with that row's outcome."""
     outcome = F.max_by(F.struct("status", "end_time", "rows_affected", "error_message"),
-                       F.struct(_RANK, F.col("end_time"), F.col("rows_affected"), F.col("error_message")))
+                       F.struct(_rank(), F.col("end_time"), F.col("rows_affected"), F.col("error_message")))
     g = logs.groupBy("proc_name", "start_time").agg(outcome.alias("o"))
     return g.select("proc_name", "start_time", F.col("o.status").alias("status"),
                     F.when(F.col("o.status") != "RUNNING", F.col("o.end_time")).alias("end_time"),
