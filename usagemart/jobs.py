@@ -342,3 +342,61 @@ def signups_per_hour(spark, root):
     users = ev.counting(ev.user_events(changes), "created_at")
     subs = ev.counting(ev.subscription_events(changes), "start_time")
     return live.signups_per_hour(users, subs)
+
+
+# ------------------------------------------------------------------ writing jobs
+def _load_date(load_date: str | None) -> str:
+    import datetime as dt
+    return load_date or dt.date.today().isoformat()
+
+
+def ingest_raw_snapshot(spark, root, load_date: str | None = None):
+    """Copy the eight source tables into a raw layer; returns rows written per table."""
+    from usagemart.plans.nightly import ingest_raw
+    from usagemart.session import scratch_path
+    configure(spark)
+    raw_root = scratch_path(spark, "raw")
+    ingest_raw(spark, root, raw_root, _load_date(load_date))
+    d = _load_date(load_date)
+    from usagemart.schemas import RAW_TABLES
+    counts = [(n, spark.read.parquet(f"{raw_root}/load_date={d}/{n}").count()) for n in RAW_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def nightly_mart_refresh(spark, root, load_date: str | None = None):
+    """Run the nightly load end to end into a fresh mart folder; returns rows per mart table."""
+    from usagemart.plans.nightly import NightlyLoad
+    from usagemart.session import scratch_path
+    configure(spark)
+    return NightlyLoad(spark, scratch_path(spark, "mart")).run(root, _load_date(load_date))
+
+
+def audited_mart_load(spark, root):
+    """The audit rows of one nightly load on a model dimension that holds every earlier copy."""
+    from usagemart.plans.nightly import STAGERS, NightlyLoad
+    from usagemart.session import scratch_path
+    configure(spark)
+    load = NightlyLoad(spark, scratch_path(spark, "audited"))
+    src = Sources(spark, root)
+    for name, fn in STAGERS.items():
+        load.staging.publish(fn(src.table(name)), name)
+    load.staging.publish(src.plans, "plans")
+    load.staging.publish(src.model_snapshots, "model_snapshots")
+    earlier, _ = models_dim.split_last_copy(src.model_snapshots)
+    load.mart.publish(models_dim.replay_history(earlier), "dim_models")
+    load.run_mart_steps()
+    return load.audit.read()
+
+
+def refresh_reports(spark, root, load_date: str | None = None):
+    """After a successful nightly load, the report tables written and their row counts."""
+    from usagemart.plans.nightly import NightlyLoad
+    from usagemart.session import scratch_path
+    configure(spark)
+    load = NightlyLoad(spark, scratch_path(spark, "reports"))
+    load.run(root, _load_date(load_date))
+    names = ["total_token_cost", "cumulative_token_cost", "error_rate", "error_distribution",
+             "daily_active_users", "subscription_churn", "user_retention", "platform_adoption",
+             "api_usage", "subscription_mix", "calendar_drilldown"]
+    counts = [(n, load.reports.read(n).count()) for n in names]
+    return spark.createDataFrame(counts, "report string, row_count bigint")

@@ -41,6 +41,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .select(*keys, *[F.col(f"_top.{c}").alias(c) for c in order_names + rest]))
 
 
+def small_dense_key(df: DataFrame, order: Sequence[str], name: str, offset: int = 0) -> DataFrame:
+    """dense_key for tables whose size has a fixed bound (e.g. price versions of a few models).
+
+    A global window runs in one task, which is only acceptable because the
+    input cannot grow with the data volume.
+    """
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn(name, (F.lit(int(offset)) + F.row_number().over(w)).cast("bigint"))
+
+
 def dense_key(df: DataFrame, order: Sequence[str], name: str, offset: int = 0,
               partitions: int | None = None) -> DataFrame:
     """Add ``name`` = offset + 1..N following ``order`` ascending (binary string order).

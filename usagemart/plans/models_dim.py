@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemart.functions.columns import open_end, rtrim_id, validity_end, validity_start
-from usagemart.operators.keys import dense_key, latest_per_key
+from usagemart.operators.keys import latest_per_key, small_dense_key
 from usagemart.schemas import DIM_MODELS
 
 # The fold below runs on executors; ship its code with the task so the
@@ -102,10 +102,13 @@ def new_versions(staged: DataFrame) -> DataFrame:
         open_end().alias("effective_end_date"), F.lit(1).alias("is_current"))
 
 
+# Versions are bounded by (models x daily copies): numbering them needs no
+# distributed scheme.
+
 # ------------------------------------------------------------------ first deployment
 def initial_dimension(staged: DataFrame) -> DataFrame:
     """First build: every staged model is a current version; keys 1..N by model_id."""
-    return _as_dim(dense_key(new_versions(staged), ["model_id"], "model_sk"))
+    return _as_dim(small_dense_key(new_versions(staged), ["model_id"], "model_sk"))
 
 
 # ------------------------------------------------------------------ nightly step
@@ -130,7 +133,7 @@ def apply_copy(dim: DataFrame, staged: DataFrame, null_safe: bool = False) -> tu
     still_current = expired.filter(F.col("is_current") == 1).select("model_id")
     opening = staged.join(still_current, staged["id"] == still_current["model_id"], "left_anti")
     top = dim.agg(F.max("model_sk")).first()[0] or 0
-    inserted = _as_dim(dense_key(new_versions(opening), ["model_id"], "model_sk", offset=top))
+    inserted = _as_dim(small_dense_key(new_versions(opening), ["model_id"], "model_sk", offset=top))
     return _as_dim(expired).unionByName(inserted), inserted
 
 
@@ -193,13 +196,13 @@ def replay_versions(staged_copies: DataFrame, null_safe: bool = False) -> DataFr
 def replay_history(snapshots: DataFrame, null_safe: bool = False) -> DataFrame:
     """The dimension after applying every copy in order; keys count up by (copy, model_id)."""
     versions = replay_versions(stage_all_copies(snapshots), null_safe)
-    return _as_dim(dense_key(versions, ["opened_by", "model_id"], "model_sk"))
+    return _as_dim(small_dense_key(versions, ["opened_by", "model_id"], "model_sk"))
 
 
 def replay_with_copy_times(snapshots: DataFrame) -> DataFrame:
     """replay_history plus ``opened_by`` and ``closed_by`` (copy times), for as-of views of the dimension."""
     versions = replay_versions(stage_all_copies(snapshots))
-    keyed = dense_key(versions, ["opened_by", "model_id"], "model_sk")
+    keyed = small_dense_key(versions, ["opened_by", "model_id"], "model_sk")
     return _as_dim(keyed).join(keyed.select("model_sk", "opened_by", "closed_by"), "model_sk")
 
 
