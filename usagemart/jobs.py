@@ -400,3 +400,13 @@ def refresh_reports(spark, root, load_date: str | None = None):
              "api_usage", "subscription_mix", "calendar_drilldown"]
     counts = [(n, load.reports.read(n).count()) for n in names]
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+def cdc_land_changes(spark, root):
+    """Land the change feed with a streaming query (exactly-once per batch); returns landed messages."""
+    from usagemart.session import scratch_path
+    from usagemart.streaming import runner
+    configure(spark)
+    dest, ckpt = scratch_path(spark, "landed"), scratch_path(spark, "landed-ckpt")
+    runner.land_changes(runner.change_stream(spark, root, glob="cdc_log.parquet"), dest, ckpt)
+    return runner.landed_messages(spark, dest)
