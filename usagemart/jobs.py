@@ -410,3 +410,11 @@ def cdc_land_changes(spark, root):
     dest, ckpt = scratch_path(spark, "landed"), scratch_path(spark, "landed-ckpt")
     runner.land_changes(runner.change_stream(spark, root, glob="cdc_log.parquet"), dest, ckpt)
     return runner.landed_messages(spark, dest)
+
+
+def backfill_nightly_marts(spark, root, first_night: str = "2025-07-01", last_night: str = "2025-12-31"):
+    """Nightly mart figures for every past night, as each night would have seen the sources."""
+    from usagemart.plans.backfill import nightly_figures
+    m = _mart(spark, root)
+    versions = models_dim.replay_with_copy_times(m.src.model_snapshots).checkpoint(eager=True)
+    return nightly_figures(m.messages, m.src.user_subscriptions, versions, first_night, last_night)
