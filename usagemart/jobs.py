@@ -418,3 +418,23 @@ def backfill_nightly_marts(spark, root, first_night: str = "2025-07-01", last_ni
     m = _mart(spark, root)
     versions = models_dim.replay_with_copy_times(m.src.model_snapshots).checkpoint(eager=True)
     return nightly_figures(m.messages, m.src.user_subscriptions, versions, first_night, last_night)
+
+
+# ------------------------------------------------------------------ forecasts and scores
+def forecast_daily_token_cost(spark, root, as_of: str = "2026-01-01", horizon_days: int = 30):
+    """Daily priced cost per model for the next horizon_days, from trend and weekday pattern."""
+    from usagemart.plans.scoring import forecast_daily_cost
+    return forecast_daily_cost(_mart(spark, root).fact, as_of, horizon_days)
+
+
+def error_anomaly_scores(spark, root):
+    """Every minute of the live stream scored against the normal errors of its weekday and hour."""
+    from usagemart.plans.scoring import error_anomalies
+    return error_anomalies(_counting_messages(spark, root))
+
+
+def churn_risk_scores(spark, root, as_of: str = "2026-01-01 00:00:00"):
+    """Each subscribed user's probability that the latest term ends without renewal."""
+    from usagemart.plans.scoring import churn_risk
+    m = _mart(spark, root)
+    return churn_risk(m.subscriptions, m.plans, m.messages, m.conversations, m.message_reviews, as_of)

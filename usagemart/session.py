@@ -36,7 +36,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str | None = None, app_name: str = "usagemart",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the library's settings; pass master only for local runs."""
-    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    b = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     if master:
         b = b.master(master)
     if shuffle_partitions:
