@@ -130,4 +130,25 @@ fact_day AS (
   LEFT JOIN dim_models d ON d.model_id = f.model_id
        AND d.effective_start_date <= CAST(f.created_at AS DATE)
        AND CAST(f.created_at AS DATE) <= d.effective_end_date
+),
+cdc AS (SELECT DISTINCT * FROM cdc_log),
+msg_ev AS (
+  SELECT lsn, commit_ts, payload->>'id' AS id, payload->>'conversation_id' AS conversation_id,
+         payload->>'model_id' AS model_id, CAST(payload->>'prompt_tokens' AS INTEGER) AS prompt_tokens,
+         CAST(payload->>'completion_tokens' AS INTEGER) AS completion_tokens,
+         CAST(payload->>'is_error' AS BOOLEAN) AS is_error,
+         CAST(payload->>'is_attached_file' AS BOOLEAN) AS is_attached_file,
+         CAST(payload->>'is_ai_generated_file' AS BOOLEAN) AS is_ai_generated_file,
+         CAST(payload->>'created_at' AS TIMESTAMP) AS created_at,
+         CAST(payload->>'latency_ms' AS INTEGER) AS latency_ms
+  FROM cdc WHERE source_table = 'messages' AND op = 'c'
+),
+counting_msgs AS (SELECT * FROM msg_ev WHERE commit_ts <= created_at + INTERVAL 6 HOUR),
+user_ev AS (
+  SELECT lsn, commit_ts, CAST(payload->>'created_at' AS TIMESTAMP) AS created_at
+  FROM cdc WHERE source_table = 'users' AND op = 'c'
+),
+sub_ev AS (
+  SELECT lsn, commit_ts, payload->>'plan_id' AS plan_id, CAST(payload->>'start_time' AS TIMESTAMP) AS start_time
+  FROM cdc WHERE source_table = 'user_subscriptions' AND op = 'c'
 )
