@@ -24,9 +24,18 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters that count as white space: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def rtrim_id(c: str | Column) -> Column:
-    """Identifier with trailing white space removed; case and leading spaces kept."""
-    return F.regexp_replace(col(c), r"\s+$", "")
+    """Identifier with trailing white space removed; case and leading spaces kept.
+
+    A character-set trim, not a regular expression: it runs in generated code
+    without backtracking.
+    """
+    return F.rtrim(col(c), F.lit(WHITE_SPACE))
 
 
 def has_text(c: str | Column) -> Column:

@@ -2,15 +2,16 @@
 
 Plan shape (two shuffles of the message side, none for the dimensions):
 
+* staged messages are de-duplicated by id, which leaves them hash-partitioned
+  by id; reviews, reduced to the newest per message with a map-side
+  combining aggregation, join on that id with the "review at or after the
+  message" test in the join condition, so only the reviews side shuffles.
+  If any review passes that test the newest one does, so ranking before the
+  join is exact and saves a second scan of messages;
 * conversations join dim_users first (the smaller side shuffles on user_id),
   then messages join that on conversation_id with the time guard as part of
   the join condition; adaptive skew handling splits the conversation that
   holds a tenth of all messages;
-* reviews are reduced to the newest per message with a map-side combining
-  aggregation, then joined on the message id with the "review at or after the
-  message" test in the join condition. If any review passes that test the
-  newest one does, so ranking before the join is exact and saves a second
-  scan of messages;
 * price versions are broadcast (checked size) and matched by model and date.
 """
 
@@ -57,14 +58,16 @@ def build_fact(messages: DataFrame, convos: DataFrame, reviews: DataFrame, dim_u
     no matching version gives one row with null model key, model id and costs.
     """
     m = consistent_messages(messages)
-    with_users = attach_conversations(m, conversation_users(convos, dim_users))
+    # Reviews first: staged messages are already hash-partitioned by id, so this
+    # join shuffles only the reviews side.
     r = latest_reviews(reviews)
-    with_reviews = with_users.join(
+    with_reviews = m.join(
         r, (F.col("id") == F.col("_r_message_id")) & (F.col("_r_at") >= F.col("created_at")), "left")
+    with_users = attach_conversations(with_reviews, conversation_users(convos, dim_users))
     versions = dim_models.select(
         "model_sk", F.col("model_id").alias("_v_model_id"), "effective_start_date", "effective_end_date",
         F.col("prompt_price_per_1k").alias("_v_pp"), F.col("completion_price_per_1k").alias("_v_cp"))
-    priced = join_point_in_time(with_reviews, versions, "model_id", "_v_model_id", "created_at",
+    priced = join_point_in_time(with_users, versions, "model_id", "_v_model_id", "created_at",
                                 "effective_start_date", "effective_end_date", boundary)
     out = priced.select(
         "user_sk", date_key("created_at").alias("date_key"), "model_sk", "id", "conversation_id",
