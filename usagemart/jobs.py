@@ -19,9 +19,38 @@ from usagemart.streaming import events as ev
 from usagemart.streaming import live, tiles
 
 
+_MARTS: dict[tuple, Mart] = {}
+
+
 def _mart(spark: SparkSession, root: str, boundary: str = "midnight") -> Mart:
+    """The star schema of ``root`` for this session.
+
+    Jobs in one session share it, as reports share the published mart of a
+    nightly load: dimensions are built (and checkpointed) once per snapshot
+    of the sources. The key includes the size and modification time of every
+    source file, so any change to the sources builds a new one.
+    """
     configure(spark)
-    return Mart(spark, root, boundary)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), boundary, source_fingerprint(spark, root))
+    if key not in _MARTS:
+        _MARTS[key] = Mart(spark, root, boundary)
+    return _MARTS[key]
+
+
+def source_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """(name, size, modification time) of every file under each source table of ``root``."""
+    from usagemart.operators.publish import _fs
+    from usagemart.schemas import SOURCE
+    out = []
+    for name in sorted(SOURCE):
+        fs, p = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
+        if not fs.exists(p):
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(out)
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -398,7 +427,7 @@ def refresh_reports(spark, root, load_date: str | None = None):
     names = ["total_token_cost", "cumulative_token_cost", "error_rate", "error_distribution",
              "daily_active_users", "subscription_churn", "user_retention", "platform_adoption",
              "api_usage", "subscription_mix", "calendar_drilldown"]
-    counts = [(n, load.reports.read(n).count()) for n in names]
+    counts = [(n, load.reports.read_member("dashboard", n).count()) for n in names]
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

@@ -39,7 +39,8 @@ class AuditLog:
         self.clock = clock
 
     def append(self, row: DataFrame) -> None:
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        from usagemart.operators.publish import append_rows
+        append_rows(row.coalesce(1), self.path, PIPELINE_LOGS)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(PIPELINE_LOGS).parquet(self.path)

@@ -2,7 +2,10 @@
 
 ``Mart`` wires the staging, dimension and fact builders together and builds
 each piece lazily, at most once per object, so a report asks for ``mart.fact``
-and gets exactly the plan it needs and nothing more.
+and gets exactly the plan it needs and nothing more. The price versions and
+the fact are materialized with a reliable checkpoint when first built, like
+the mart tables a nightly load publishes: every report then reads them
+instead of recomputing the joins.
 """
 
 from __future__ import annotations
@@ -67,5 +70,7 @@ class Mart:
     # ---------------------------------------------------------- fact
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.build_fact(self.messages, self.conversations, self.message_reviews,
-                               self.dim_users, self.dim_models, self.boundary)
+        """The message fact, materialized once (reliable checkpoint) and read by every report."""
+        built = fact.build_fact(self.messages, self.conversations, self.message_reviews,
+                                self.dim_users, self.dim_models, self.boundary)
+        return built.checkpoint(eager=True)

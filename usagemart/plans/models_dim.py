@@ -15,17 +15,14 @@ open nothing, and models missing from a copy stay current.
 ``apply_copy`` is the nightly step as DataFrame operations. ``replay_history``
 computes the result of applying every copy in order in one pass: the copies
 are grouped by model (a group holds one row per daily copy, so its size grows
-with calendar time, not with data volume) and folded in ``applyInPandas``,
-because "compare with the last opened version" is a sequential scan that no
-built-in window expresses. Tests check that both give the same dimension.
+with calendar time, not with data volume) and folded with the built-in
+``aggregate`` higher-order function, because "compare with the last opened
+version" is a sequential scan that no window function expresses. Tests check
+that both give the same dimension.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +30,6 @@ from usagemart.functions.columns import open_end, rtrim_id, validity_end, validi
 from usagemart.operators.keys import latest_per_key, small_dense_key
 from usagemart.schemas import DIM_MODELS
 
-# The fold below runs on executors; ship its code with the task so the
-# package need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MODEL_ATTRS = ["provider", "prompt_price_per_1k", "completion_price_per_1k", "max_context_window"]
 DIM_COLUMNS = [f.name for f in DIM_MODELS.fields]
 
@@ -138,59 +131,61 @@ def apply_copy(dim: DataFrame, staged: DataFrame, null_safe: bool = False) -> tu
 
 
 # ------------------------------------------------------------------ replay of all copies
-_FOLD_SCHEMA = ("model_id string, provider string, prompt_price_per_1k decimal(18,6), "
-                "completion_price_per_1k decimal(18,6), max_context_window int, "
-                "effective_start_date date, effective_end_date date, is_current int, "
-                "opened_by timestamp_ntz, closed_by timestamp_ntz")
-
-
-def _same(a, b) -> bool:
-    return (a is None and b is None) or (a is not None and b is not None and a == b)
+_VERSION = ("struct<provider:string, prompt_price_per_1k:decimal(18,6), completion_price_per_1k:decimal(18,6), "
+            "max_context_window:int, effective_start_date:date, effective_end_date:date, is_current:int, "
+            "opened_by:timestamp_ntz, closed_by:timestamp_ntz>")
+_STATE = (f"struct<has:boolean, vp:decimal(18,6), vc:decimal(18,6), versions:array<{_VERSION}>>")
 
 
-def _fold_model(null_safe: bool):
-    def differs(cur_p, cur_c, p, c) -> bool:
+def _fold_step(null_safe: bool):
+    """One daily copy applied to a model's state: (open version prices, versions so far)."""
+    def step(acc, x):
         if null_safe:
-            return not _same(cur_p, p) or not _same(cur_c, c)
-        return ((cur_p is not None and p is not None and cur_p != p)
-                or (cur_c is not None and c is not None and cur_c != c))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("copied_at", kind="stable")
-        out: list[dict] = []
-        cur: dict | None = None
-        for r in pdf.itertuples(index=False):
-            p = None if pd.isna(r.prompt_price_per_1k) else r.prompt_price_per_1k
-            c = None if pd.isna(r.completion_price_per_1k) else r.completion_price_per_1k
-            if cur is not None and differs(cur["prompt_price_per_1k"], cur["completion_price_per_1k"], p, c):
-                cur["effective_end_date"] = r.close_date
-                cur["is_current"] = 0
-                cur["closed_by"] = r.copied_at
-                cur = None
-            if cur is None:
-                cur = {"model_id": r.id, "provider": r.provider, "prompt_price_per_1k": p,
-                       "completion_price_per_1k": c,
-                       "max_context_window": None if pd.isna(r.max_context_window) else int(r.max_context_window),
-                       "effective_start_date": r.start_date, "effective_end_date": r.open_date,
-                       "is_current": 1, "opened_by": r.copied_at, "closed_by": None}
-                out.append(cur)
-        return pd.DataFrame(out, columns=[c.split(" ")[0] for c in _FOLD_SCHEMA.split(", ")])
-
-    return fold
+            differs = ~acc["vp"].eqNullSafe(x["p"]) | ~acc["vc"].eqNullSafe(x["c"])
+        else:
+            differs = F.coalesce((acc["vp"] != x["p"]) | (acc["vc"] != x["c"]), F.lit(False))
+        changed = acc["has"] & differs
+        opened = ~acc["has"] | changed
+        versions = acc["versions"]
+        n = F.size(versions)
+        closed = (F.element_at(versions, -1)
+                  .withField("effective_end_date", x["close_date"])
+                  .withField("is_current", F.lit(0))
+                  .withField("closed_by", x["copied_at"]))
+        kept = F.when(changed, F.concat(F.slice(versions, 1, n - 1), F.array(closed))).otherwise(versions)
+        fresh = F.struct(x["provider"].alias("provider"), x["p"].alias("prompt_price_per_1k"),
+                         x["c"].alias("completion_price_per_1k"), x["ctx"].alias("max_context_window"),
+                         x["start_date"].alias("effective_start_date"), open_end().alias("effective_end_date"),
+                         F.lit(1).alias("is_current"), x["copied_at"].alias("opened_by"),
+                         F.lit(None).cast("timestamp_ntz").alias("closed_by"))
+        grown = F.when(opened, F.concat(kept, F.array(fresh.cast(_VERSION)))).otherwise(kept)
+        return F.struct(F.lit(True).alias("has"), F.when(opened, x["p"]).otherwise(acc["vp"]).alias("vp"),
+                        F.when(opened, x["c"]).otherwise(acc["vc"]).alias("vc"),
+                        grown.alias("versions")).cast(_STATE)
+    return step
 
 
 def replay_versions(staged_copies: DataFrame, null_safe: bool = False) -> DataFrame:
     """Every version produced by applying the staged copies in copied_at order, unkeyed.
 
-    ``opened_by`` and ``closed_by`` are the copied_at of the copies that opened
-    and closed the version (closed_by null while current).
+    Per model, the copies are collected into an array sorted by copied_at
+    (one element per daily copy, so its length is set by calendar time, not by
+    data volume) and folded with the built-in ``aggregate`` function; the
+    whole replay stays in the JVM. ``opened_by`` and ``closed_by`` are the
+    copied_at of the copies that opened and closed each version (closed_by
+    null while current).
     """
-    rows = staged_copies.select(
-        "copied_at", "id", *MODEL_ATTRS,
-        validity_start("updated_at").alias("start_date"),
-        validity_end("updated_at").alias("close_date"),
-        open_end().alias("open_date"))
-    return rows.groupBy("id").applyInPandas(_fold_model(null_safe), _FOLD_SCHEMA)
+    copies = staged_copies.select(
+        "id", F.struct(F.col("copied_at"), F.col("prompt_price_per_1k").alias("p"),
+                       F.col("completion_price_per_1k").alias("c"), F.col("provider"),
+                       F.col("max_context_window").alias("ctx"),
+                       validity_start("updated_at").alias("start_date"),
+                       validity_end("updated_at").alias("close_date")).alias("x"))
+    per_model = copies.groupBy("id").agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    zero = F.struct(F.lit(False).alias("has"), F.lit(None).alias("vp"), F.lit(None).alias("vc"),
+                    F.array().alias("versions")).cast(_STATE)
+    folded = per_model.select("id", F.aggregate("xs", zero, _fold_step(null_safe))["versions"].alias("v"))
+    return folded.select(F.col("id").alias("model_id"), F.inline("v"))
 
 
 def replay_history(snapshots: DataFrame, null_safe: bool = False) -> DataFrame:

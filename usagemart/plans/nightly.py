@@ -14,9 +14,8 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from usagemart.operators.publish import TableStore, enforce_schema
+from usagemart.operators.publish import TableSetStore, TableStore, enforce_schema, written_rows
 from usagemart.plans import calendar, fact, models_dim, reports, staging, users_dim
 from usagemart.plans.audit import AuditLog, now
 from usagemart.schemas import DIM_DATE, DIM_MODELS, DIM_USERS, FACT_MESSAGES, MAX_LENGTHS, RAW_TABLES, SOURCE
@@ -49,11 +48,9 @@ def ingest_raw(spark: SparkSession, source_root: str, raw_root: str, load_date:
         frames[name] = df.select(*SOURCE[name].fieldNames())
     counts = []
     for name, df in frames.items():
-        from pyspark.sql import Observation
-        obs = Observation(f"raw_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-          .parquet(f"{raw_root.rstrip('/')}/load_date={load_date}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        path = f"{raw_root.rstrip('/')}/load_date={load_date}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        counts.append((name, written_rows(spark, path)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -71,7 +68,7 @@ class NightlyLoad:
         self.root = mart_root.rstrip("/")
         self.staging = TableStore(spark, f"{self.root}/staging")
         self.mart = TableStore(spark, f"{self.root}/mart")
-        self.reports = TableStore(spark, f"{self.root}/reports")
+        self.reports = TableSetStore(spark, f"{self.root}/reports")
         self.audit = AuditLog(spark, f"{self.root}/pipeline_logs", clock)
         self.boundary = boundary
 
@@ -113,7 +110,7 @@ class NightlyLoad:
         return self.mart.publish(enforce_schema(f, FACT_MESSAGES), "fact_messages")
 
     def refresh_reports(self) -> DataFrame:
-        """Write the eleven report tables from the published mart; returns (report, row_count)."""
+        """Write the eleven report tables from the published mart, as one set; returns (report, row_count)."""
         f = self.mart.read("fact_messages")
         du = self.mart.read("dim_users")
         dd = self.mart.read("dim_date")
@@ -130,8 +127,8 @@ class NightlyLoad:
             "subscription_mix": reports.subscription_mix(du),
             "calendar_drilldown": reports.calendar_drilldown(f, dd),
         }
-        counts = [(name, self.reports.publish(df, name)) for name, df in built.items()]
-        return self.spark.createDataFrame(counts, "report string, row_count bigint")
+        counts = self.reports.publish_set("dashboard", built)
+        return self.spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
 
     # ---------------------------------------------------------------- the run
     def run_mart_steps(self) -> None:

@@ -17,6 +17,22 @@ from usagemart.functions.columns import (
 from usagemart.schemas import TOTAL
 
 
+def star_join(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The fact with the attributes of its three dimensions, so any of them can slice a measure.
+
+    Left joins keep facts with null keys in every total. The price versions and
+    the calendar are small and broadcast after a size check; the user
+    dimension grows with the data and joins by shuffle.
+    """
+    from usagemart.operators.joins import bounded_broadcast
+    users = dim_users.select("user_sk", "user_id", "plan_type", "active_status", "monthly_token_limit")
+    models = dim_models.select("model_sk", "provider", "max_context_window")
+    dates = dim_date.select("date_key", "full_date", "year", "quarter", "month", "day_of_week", "is_weekend")
+    return (fact.join(bounded_broadcast(models), "model_sk", "left")
+                .join(bounded_broadcast(dates), "date_key", "left")
+                .join(users, "user_sk", "left"))
+
+
 def _running(order: str):
     # Over aggregated rows only (one per day or month): bounded by calendar time.
     return Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

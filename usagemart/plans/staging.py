@@ -63,6 +63,28 @@ def stage_messages(messages: DataFrame) -> DataFrame:
     ).dropDuplicates(["id"])
 
 
+def stage_types(df: DataFrame, schema, on_error: str = "fail") -> tuple[DataFrame, DataFrame | None]:
+    """Cast raw columns to the declared types.
+
+    ``on_error="fail"`` uses strict casts, so a value that does not convert
+    fails the job. ``on_error="reject"`` uses ``try_cast``: rows where a
+    non-null value does not convert go to the returned rejects frame, with
+    the names of the offending columns in ``reject_columns``; the others are
+    returned typed.
+    """
+    if on_error == "fail":
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), None
+    if on_error != "reject":
+        raise ValueError(f"unknown on_error {on_error!r}")
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    bad = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+           for f in schema.fields]
+    marked = df.select("*", F.array_compact(F.array(*bad)).alias("reject_columns"))
+    good = marked.filter(F.size("reject_columns") == 0).select(*typed)
+    rejects = marked.filter(F.size("reject_columns") > 0)
+    return good, rejects
+
+
 def consistency_reason(is_error: str = "is_error", completion: str = "completion_tokens"):
     """Why a staged message fails the token rule, or null when it is consistent.
 
