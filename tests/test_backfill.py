@@ -17,7 +17,10 @@ def rebuild_night(spark, root, night: str):
     """Filter every source at the night's cut and build the marts from scratch."""
     cut = F.lit(f"{night} 22:00:00").cast("timestamp_ntz")
     s = Sources(spark, root)
-    before = lambda df: df.filter(F.col("created_at") < cut)
+
+    def before(df):
+        return df.filter(F.col("created_at") < cut)
+
     snaps = s.model_snapshots.filter(F.col("copied_at") < cut)
     dm = models_dim.replay_history(snaps).checkpoint(eager=True)
     du = users_dim.build_dim_users(staging.stage_subscriptions(before(s.user_subscriptions)),

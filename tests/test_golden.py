@@ -28,7 +28,9 @@ OPEN = dt.date(9999, 12, 31)
 
 def snapshot_rows():
     run1, run2 = ts("05-01 21:00:00"), ts("05-08 21:00:00")
-    p = lambda x: None if x is None else D(x)
+    def p(x):
+        return None if x is None else D(x)
+
     rows = [
         (run1, "mA", "0.001", "0.002", 8000, "05-01 09:00:00"),
         (run1, "mB", "0.003", "0.004", 16000, "05-03 09:00:00"),

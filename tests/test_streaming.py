@@ -62,10 +62,22 @@ def test_landed_messages_equal_batch(spark, feed_parts):
 
 
 def test_minute_partials_give_batch_metrics(spark, feed_parts):
+    from usagemart.plans import models_dim, reports
+    prices = reports.current_prices(models_dim.replay_history(
+        read_table(spark, data_dir("sf0.01"), "model_snapshots"))).checkpoint(eager=True)
     dest = tempfile.mkdtemp(prefix="usagemart-min-")
-    _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.count_minutes(s, dest, c))
+    _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.count_minutes(s, dest, c, prices=prices))
     minutes = runner.minute_totals(spark, dest)
-    events = ev.counting(ev.message_events(_batch_changes(spark)))
+    changes = _batch_changes(spark)
+    events = ev.counting(ev.message_events(changes))
+    assert not diff(runner.model_hour_totals(spark, dest).collect(), live.live_model_mix(events).collect())
+    assert not diff(runner.spend_totals(spark, dest).collect(), live.live_token_spend(events, prices).collect())
+    assert not diff(runner.lag_totals(spark, dest).collect(), live.arrival_lag(ev.message_events(changes)).collect())
+    signups = live.signups_per_hour(ev.counting(ev.user_events(changes), "created_at"),
+                                    ev.counting(ev.subscription_events(changes), "start_time"))
+    assert not diff(runner.signup_totals(spark, dest).collect(), signups.collect())
+    assert not diff(live.throughput_from_minutes(minutes).collect(), live.message_throughput(events).collect())
+    assert not diff(live.error_rate_from_minutes(minutes).collect(), live.live_error_rate(events).collect())
     assert not diff(live.trailing_from_minutes(minutes).collect(), live.trailing_counts(events).collect())
     assert not diff(live.spikes_from_minutes(minutes).collect(), live.usage_spikes(events).collect())
     assert not diff(live.sliding_alerts_from_minutes(minutes, 2).collect(),
@@ -86,6 +98,17 @@ def test_subscription_state_equals_batch(spark, feed_parts):
     assert not diff(got.collect(), want.collect())
 
 
+def test_sliding_alerts_sent_once(spark, feed_parts):
+    dest = tempfile.mkdtemp(prefix="usagemart-salerts-")
+    _stream_in_two_runs(spark, feed_parts,
+                        lambda s, c: runner.alert_stream(s, dest, c, threshold=3, slide_seconds=60))
+    sent = runner.sent_alerts(spark, dest)
+    assert sent.count() == sent.select("window_start").distinct().count()
+    events = ev.counting(ev.message_events(_batch_changes(spark)))
+    every = live.error_alerts_sliding(events, threshold=3)
+    assert sent.select("window_start", "errors").join(every, ["window_start", "errors"], "left_anti").count() == 0
+
+
 def test_alerts_sent_once_and_only_when_final(spark, feed_parts):
     dest = tempfile.mkdtemp(prefix="usagemart-alerts-")
     _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.alert_stream(s, dest, c, threshold=2))
@@ -96,3 +119,28 @@ def test_alerts_sent_once_and_only_when_final(spark, feed_parts):
     # Every alert sent is a true alert; windows too close to the end of the feed may still be pending.
     assert sent.join(every, ["window_start", "window_end", "errors"], "left_anti").count() == 0
     assert sent.count() >= every.count() - 2 or every.count() == 0
+
+
+def test_failure_notices_sent_once(spark):
+    """Audit rows arrive in three files; each failed or superseded run is reported exactly once."""
+    import datetime as dt
+    from usagemart.schemas import PIPELINE_LOGS
+
+    def t(h):
+        return dt.datetime(2026, 1, 1, h)
+
+    files = [
+        [("sp_a", "RUNNING", t(1), None, None, None), ("sp_a", "FAILED", t(1), t(2), None, "boom"),
+         ("sp_b", "RUNNING", t(1), None, None, None)],
+        [("sp_b", "RUNNING", t(5), None, None, None), ("sp_b", "SUCCESS", t(5), t(6), 7, None)],
+        [("sp_a", "RUNNING", t(9), None, None, None), ("sp_a", "SUCCESS", t(9), t(10), 3, None)],
+    ]
+    src = tempfile.mkdtemp(prefix="usagemart-log-")
+    dest = tempfile.mkdtemp(prefix="usagemart-notice-")
+    ckpt = tempfile.mkdtemp(prefix="usagemart-nckpt-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, PIPELINE_LOGS).coalesce(1).write.parquet(f"{src}/part{i}")
+        runner.failure_alert_stream(spark, f"{src}/part*", dest, ckpt)
+    sent = sorted((r.proc_name, r.start_time.hour, r.kind)
+                  for r in spark.read.parquet(f"{dest}/alerts").collect())
+    assert sent == [("sp_a", 1, "failed"), ("sp_b", 1, "unfinished")]

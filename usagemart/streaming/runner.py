@@ -17,7 +17,9 @@ split into batches.
 * ``count_minutes`` - per-minute message and error partials (plus distinct
   conversations per 5-minute bucket, exact and as HLL sketches) from which
   every live metric is derived;
-* ``emit_alerts`` - error alerts sent once, when their window can no longer change.
+* ``emit_alerts`` / ``alert_stream`` - error alerts (tumbling or sliding windows)
+  sent once, when their window can no longer change;
+* ``failure_alert_stream`` - load failure notices from the audit log, sent once.
 """
 
 from __future__ import annotations
@@ -143,26 +145,73 @@ def minute_partials(batch: DataFrame) -> DataFrame:
                      F.max("commit_ts").alias("max_commit")))
 
 
-def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Store per-batch partials: minute counts, (5-minute bucket, conversation) pairs, HLL sketches."""
+def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now: bool = True,
+                  prices: DataFrame | None = None) -> StreamingQuery:
+    """Store per-batch partials from which every live metric is read back.
+
+    Per batch: minute counts; distinct (5-minute bucket, conversation) pairs and
+    HLL sketches per bucket; hourly counts per model; hourly sign-ups and paid
+    starts; message events per (day, lag band); and, when ``prices`` (one
+    current price row per model) is given, hourly token sums and cost. Each
+    partial is additive across batches (or, for distinct pairs, a union), so
+    the totals do not depend on how events were split into batches.
+    """
+    from usagemart.streaming import live
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            minute_partials(batch).write.mode("overwrite").parquet(_batch_path(dest, "minutes", batch_id))
+            def out(df: DataFrame, table: str) -> None:
+                df.write.mode("overwrite").parquet(_batch_path(dest, table, batch_id))
+
+            out(minute_partials(batch), "minutes")
             msgs = ev.counting(ev.message_events(batch))
             b5 = floor_time("created_at", 300).alias("bucket_start")
-            msgs.select(b5, "conversation_id").distinct().write.mode("overwrite") \
-                .parquet(_batch_path(dest, "sessions", batch_id))
-            msgs.groupBy(b5).agg(F.hll_sketch_agg("conversation_id").alias("sketch")).write.mode("overwrite") \
-                .parquet(_batch_path(dest, "session_sketches", batch_id))
-            batch.agg(F.max("commit_ts").alias("max_commit")).write.mode("overwrite") \
-                 .parquet(_batch_path(dest, "progress", batch_id))
+            out(msgs.select(b5, "conversation_id").distinct(), "sessions")
+            out(msgs.groupBy(b5).agg(F.hll_sketch_agg("conversation_id").alias("sketch")), "session_sketches")
+            out(live.live_model_mix(msgs), "model_hours")
+            users = ev.counting(ev.user_events(batch), "created_at")
+            subs = ev.counting(ev.subscription_events(batch), "start_time")
+            out(live.signups_per_hour(users, subs), "signups")
+            lag = live.arrival_lag(ev.message_events(batch))
+            out(lag, "lag")
+            if prices is not None:
+                out(live.live_token_spend(msgs, prices), "spend")
+            out(batch.agg(F.max("commit_ts").alias("max_commit")), "progress")
         finally:
             batch.unpersist()
 
     return _run(without_redeliveries(stream), write, checkpoint, available_now)
 
 
+def model_hour_totals(spark: SparkSession, dest: str) -> DataFrame:
+    p = read_batches(spark, dest, "model_hours")
+    return (p.groupBy("hour_start", "model_id")
+             .agg(F.sum("messages").cast("bigint").alias("messages"), F.sum("errors").cast("bigint").alias("errors")))
+
+
+def signup_totals(spark: SparkSession, dest: str) -> DataFrame:
+    p = read_batches(spark, dest, "signups")
+    return (p.groupBy("hour_start")
+             .agg(F.sum("signups").cast("bigint").alias("signups"),
+                  F.sum("paid_starts").cast("bigint").alias("paid_starts")))
+
+
+def lag_totals(spark: SparkSession, dest: str) -> DataFrame:
+    p = read_batches(spark, dest, "lag")
+    return (p.groupBy("day", "band")
+             .agg(F.sum("events").cast("bigint").alias("events"), F.max("max_lag_seconds").alias("max_lag_seconds")))
+
+
+def spend_totals(spark: SparkSession, dest: str) -> DataFrame:
+    from usagemart.schemas import TOTAL
+    p = read_batches(spark, dest, "spend")
+    return (p.groupBy("hour_start")
+             .agg(F.sum("prompt_tokens").cast("bigint").alias("prompt_tokens"),
+                  F.sum("completion_tokens").cast("bigint").alias("completion_tokens"),
+                  F.sum("cost").cast(TOTAL).alias("cost")))
+
+
 def minute_totals(spark: SparkSession, dest: str) -> DataFrame:
     """Per-minute totals over every stored batch: (b, messages, errors)."""
     p = read_batches(spark, dest, "minutes", MINUTES)
@@ -187,7 +236,7 @@ def stream_high_water(spark: SparkSession, dest: str):
 
 # ------------------------------------------------------------------ alerts sent once
 def emit_alerts(spark: SparkSession, dest: str, batch_id: int, threshold: int = 100,
-                span_seconds: int = 600) -> None:
+                span_seconds: int = 600, slide_seconds: int | None = None) -> None:
     """Append alerts for windows that can no longer change and were not sent by earlier batches.
 
     A window is final once the stream has seen a commit at or after
@@ -198,13 +247,15 @@ def emit_alerts(spark: SparkSession, dest: str, batch_id: int, threshold: int =
     high = stream_high_water(spark, dest)
     if high is None:
         return
+    from usagemart.streaming import live
     minutes = minute_totals(spark, dest)
-    windows = (minutes.groupBy(floor_time("b", span_seconds).alias("window_start"))
-                      .agg(F.sum("errors").cast("bigint").alias("errors")))
-    final = windows.filter(plus_seconds(plus_seconds("window_start", span_seconds), MAX_LAG_SECONDS)
-                           <= F.lit(high).cast("timestamp_ntz"))
-    due = final.filter(F.col("errors") > threshold).select(
-        "window_start", plus_seconds("window_start", span_seconds).alias("window_end"), "errors")
+    if slide_seconds:
+        over = live.sliding_alerts_from_minutes(minutes, threshold, span_seconds, slide_seconds)
+    else:
+        over = live.alerts_from_minutes(minutes, threshold, span_seconds).drop("window_end")
+    final = over.filter(plus_seconds(plus_seconds("window_start", span_seconds), MAX_LAG_SECONDS)
+                        <= F.lit(high).cast("timestamp_ntz"))
+    due = final.select("window_start", plus_seconds("window_start", span_seconds).alias("window_end"), "errors")
     base = f"{dest.rstrip('/')}/alerts"
     from usagemart.operators.publish import _fs
     fs, p = _fs(spark, base)
@@ -215,16 +266,57 @@ def emit_alerts(spark: SparkSession, dest: str, batch_id: int, threshold: int =
 
 
 def alert_stream(stream: DataFrame, dest: str, checkpoint: str, threshold: int = 100,
-                 available_now: bool = True) -> StreamingQuery:
-    """Count minutes per batch, then send the alerts that became final."""
+                 available_now: bool = True, slide_seconds: int | None = None) -> StreamingQuery:
+    """Count minutes per batch, then send the alerts that became final (tumbling, or sliding by ``slide_seconds``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         minute_partials(batch).write.mode("overwrite").parquet(_batch_path(dest, "minutes", batch_id))
         batch.agg(F.max("commit_ts").alias("max_commit")).write.mode("overwrite") \
              .parquet(_batch_path(dest, "progress", batch_id))
-        emit_alerts(batch.sparkSession, dest, batch_id, threshold)
+        emit_alerts(batch.sparkSession, dest, batch_id, threshold, slide_seconds=slide_seconds)
 
     return _run(without_redeliveries(stream), write, checkpoint, available_now)
 
 
 def sent_alerts(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(f"{dest.rstrip('/')}/alerts").drop("batch_id")
+
+
+# ------------------------------------------------------------------ load failure notices
+def failure_alert_stream(spark: SparkSession, log_folder: str, dest: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Send one notice per failed or unfinished load step as audit rows arrive.
+
+    A run (rows sharing proc_name and start_time) is reported ``failed`` when
+    its FAILED row arrives, and ``unfinished`` once a later run of the same
+    step has started while it still has only its RUNNING row. Each batch
+    re-derives the notices from every audit row seen so far (the log is
+    small: a few rows per step and night) and writes only those not sent by
+    earlier batches, into its own batch folder, so a replayed batch cannot
+    send a notice twice.
+    """
+    from usagemart.plans.audit import run_status
+    from usagemart.schemas import PIPELINE_LOGS
+
+    stream = spark.readStream.schema(PIPELINE_LOGS).parquet(log_folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen_path = f"{dest.rstrip('/')}/seen/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(seen_path)
+        seen = spark.read.parquet(f"{dest.rstrip('/')}/seen").filter(F.col("batch_id") <= batch_id)
+        status = run_status(seen.select(*PIPELINE_LOGS.fieldNames()))
+        later = status.select(F.col("proc_name").alias("_p"), F.col("start_time").alias("_later"))
+        superseded = (status.filter(F.col("status") == "RUNNING")
+                            .join(later, (F.col("proc_name") == F.col("_p")) & (F.col("_later") > F.col("start_time")),
+                                  "left_semi"))
+        due = (status.filter(F.col("status") == "FAILED").withColumn("kind", F.lit("failed"))
+                     .unionByName(superseded.withColumn("kind", F.lit("unfinished")))
+                     .select("proc_name", "start_time", "kind", "end_time", "error_message"))
+        base = f"{dest.rstrip('/')}/alerts"
+        from usagemart.operators.publish import _fs
+        fs, p = _fs(spark, base)
+        if fs.exists(p):
+            sent = spark.read.parquet(base).filter(F.col("batch_id") < batch_id).select("proc_name", "start_time")
+            due = due.join(sent, ["proc_name", "start_time"], "left_anti")
+        due.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+
+    return _run(stream, write, checkpoint, available_now)
