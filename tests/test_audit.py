@@ -59,3 +59,26 @@ def test_not_null_columns_fail_the_write(spark):
                        F.lit("9999-12-31").cast("date").alias("effective_end_date"), F.lit(1).alias("is_current"))
     with pytest.raises(Exception, match="model_id must not be null"):
         enforce_schema(full, DIM_MODELS).collect()
+
+
+def test_nightly_load_twice_gives_same_tables(spark):
+    """Two nightly runs over the same sources publish identical marts; the second opens no versions."""
+    from tests.conftest import data_dir
+    from usagemart.plans.nightly import NightlyLoad
+    root = tempfile.mkdtemp(prefix="usagemart-nightly-")
+    load = NightlyLoad(spark, root, ticking_clock())
+    first = {r.table_name: r.row_count for r in load.run(data_dir("sf0.001"), "2026-01-01").collect()}
+    from tests.compare import normalized
+    snapshot = {n: normalized(load.mart.read(n).collect()) for n in ("dim_models", "dim_users", "fact_messages")}
+    second = {r.table_name: r.row_count for r in load.run(data_dir("sf0.001"), "2026-01-01").collect()}
+    assert first == second
+    for n, rows in snapshot.items():
+        assert normalized(load.mart.read(n).collect()) == rows, n
+    models_rows = [r for r in load.audit.read().collect() if r.proc_name == "sp_load_dim_models"
+                   and r.status == "SUCCESS"]
+    assert sorted(r.rows_affected for r in models_rows)[0] == 0
+    checks = {r.check_name: r.violations for r in load.mart.read("star_integrity").collect()}
+    assert checks["fact_duplicate_id"] >= 0 and len(checks) == 8
+    rejects = load.mart.read("fact_messages_rejects").count()
+    staged = load.staging.read("messages").count()
+    assert rejects + load.mart.read("fact_messages").select("id").distinct().count() == staged

@@ -1,4 +1,4 @@
-"""The nightly load: raw copy, staging, dimensions, fact and report tables.
+"""The nightly load: raw copy, staging, dimensions, fact, integrity report and report tables.
 
 Each mart step runs inside the audit log (RUNNING, then SUCCESS with its row
 count or FAILED with the error, re-raised), and publishes a complete new
@@ -104,10 +104,22 @@ class NightlyLoad:
                                  "dim_date")
 
     def load_fact(self) -> int:
-        f = fact.build_fact(self.staging.read("messages"), self.staging.read("convos"),
+        """Publish the fact, and beside it the staged messages it drops, with the reason."""
+        messages = self.staging.read("messages")
+        f = fact.build_fact(messages, self.staging.read("convos"),
                             self.staging.read("message_reviews"), self.mart.read("dim_users"),
                             self.mart.read("dim_models"), self.boundary)
-        return self.mart.publish(enforce_schema(f, FACT_MESSAGES), "fact_messages")
+        rows = self.mart.publish(enforce_schema(f, FACT_MESSAGES), "fact_messages")
+        self.mart.publish(staging.quarantine_inconsistent(messages), "fact_messages_rejects")
+        return rows
+
+    def check_integrity(self) -> DataFrame:
+        """Publish the star-integrity report of the freshly loaded mart and return it."""
+        from usagemart.plans.checks import star_integrity
+        report = star_integrity(self.mart.read("fact_messages"), self.mart.read("dim_users"),
+                                self.mart.read("dim_models"), self.mart.read("dim_date"))
+        self.mart.publish(report, "star_integrity")
+        return self.mart.read("star_integrity")
 
     def refresh_reports(self) -> DataFrame:
         """Write the eleven report tables from the published mart, as one set; returns (report, row_count)."""
@@ -143,6 +155,7 @@ class NightlyLoad:
         ingest_raw(self.spark, source_root, raw_root, load_date)
         self.stage(raw_sources(self.spark, raw_root, load_date))
         self.run_mart_steps()
+        self.check_integrity()
         self.refresh_reports()
         return self.table_counts()
 
