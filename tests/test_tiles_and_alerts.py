@@ -60,3 +60,39 @@ def test_trailing_counts_fill_empty_ticks(spark):
     got = {r.tick: r.messages for r in live.trailing_counts(df, "2026-05-10 12:00:00", "2026-05-10 12:07:00").collect()}
     assert len(got) == 8
     assert [got[dt.datetime(2026, 5, 10, 12, m)] for m in range(8)] == [0, 1, 1, 1, 1, 1, 0, 0]
+
+
+def _minute_series(spark):
+    """Per-minute message and error counts of the sample change feed, every minute present."""
+    import pandas as pd
+    from tests.conftest import data_dir
+    from usagemart.sources.tables import read_table
+    from usagemart.streaming import events as ev
+    e = ev.counting(ev.message_events(ev.distinct_changes(read_table(spark, data_dir("sf0.01"), "cdc_log"))))
+    pdf = e.select("created_at", "is_error").toPandas()
+    minute = pdf["created_at"].dt.floor("min")
+    idx = pd.date_range(minute.min(), minute.max(), freq="min")
+    msgs = pdf.groupby(minute).size().reindex(idx, fill_value=0)
+    errs = pdf[pdf["is_error"].fillna(False).astype(bool)].groupby(minute).size().reindex(idx, fill_value=0)
+    return e, msgs, errs
+
+
+def test_usage_spikes_match_pandas(spark):
+    events, msgs, _ = _minute_series(spark)
+    baseline = msgs.shift(1).rolling(30, min_periods=1).mean()
+    want = {t.to_pydatetime(): (int(m), b) for t, m, b in zip(msgs.index, msgs.values, baseline.values)
+            if b == b and m > 3 * b}
+    got = {r.bucket_start: (r.messages, r.baseline) for r in live.usage_spikes(events).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k][1] - want[k][1]) < 1e-9 and got[k][0] == want[k][0] for k in got)
+
+
+def test_sliding_error_windows_match_pandas(spark):
+    events, _, errs = _minute_series(spark)
+    # Errors in [t, t + 10 min) for every whole-minute t, via a reversed rolling sum.
+    ahead = errs[::-1].rolling(10, min_periods=1).sum()[::-1]
+    want = {t.to_pydatetime(): int(v) for t, v in ahead.items() if v > 3}
+    got = {r.window_start: r.errors for r in live.error_alerts_sliding(events, 3).collect()}
+    # Windows starting before the first minute can also exceed the threshold; compare the shared range.
+    got_in = {k: v for k, v in got.items() if k >= errs.index[0].to_pydatetime()}
+    assert got_in == want
