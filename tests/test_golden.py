@@ -167,3 +167,36 @@ def test_replay_equals_nightly_steps(spark):
         dim = dim.checkpoint(eager=True)
     replay = models_dim.replay_history(snaps.filter(F.col("copied_at") <= F.lit(copies[-1])))
     assert dim_set(dim) == dim_set(replay)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nightly_step_on_last_copy_equals_full_replay(spark, scale):
+    from tests.conftest import data_dir
+    from usagemart import jobs
+    stepped = dim_set(jobs.load_dim_models_scd2(spark, data_dir(scale)))
+    replayed = dim_set(jobs.replay_model_history(spark, data_dir(scale)))
+    assert stepped == replayed
+
+
+def test_raw_copy_keeps_rows_and_rejects_type_changes(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tests.conftest import data_dir
+    from usagemart.plans.nightly import ingest_raw
+    from usagemart.sources.tables import SchemaMismatch
+    src = data_dir("sf0.001")
+    counts = {r.table_name: r.row_count for r in ingest_raw(spark, src, str(tmp_path / "raw"), "2026-01-01").collect()}
+    for name, n in counts.items():
+        assert n == pq.read_metadata(f"{src}/{name}.parquet").num_rows, name
+    # A copy of the sources where plans.monthly_token_limit became a string must fail before writing.
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    for name in counts:
+        t = pq.read_table(f"{src}/{name}.parquet")
+        if name == "plans":
+            t = t.set_column(t.schema.get_field_index("monthly_token_limit"), "monthly_token_limit",
+                             pa.array([str(v) for v in t.column("monthly_token_limit").to_pylist()]))
+        pq.write_table(t, bad / f"{name}.parquet")
+    with pytest.raises(SchemaMismatch):
+        ingest_raw(spark, str(bad), str(tmp_path / "raw2"), "2026-01-01")
+    assert not (tmp_path / "raw2").exists()
