@@ -96,3 +96,22 @@ def test_sliding_error_windows_match_pandas(spark):
     # Windows starting before the first minute can also exceed the threshold; compare the shared range.
     got_in = {k: v for k, v in got.items() if k >= errs.index[0].to_pydatetime()}
     assert got_in == want
+
+
+def test_latency_profile_within_rank_error(spark):
+    from tests.conftest import data_dir
+    from usagemart import jobs
+    from usagemart.sources.tables import read_table
+    from usagemart.streaming import events as ev
+    got = jobs.model_latency_profile(spark, data_dir("sf0.01")).toPandas()
+    e = ev.message_events(ev.distinct_changes(read_table(spark, data_dir("sf0.01"), "cdc_log"))).toPandas()
+    e = e[e["latency_ms"].notna()]
+    e["model_id"] = e["model_id"].str.rstrip()
+    e["day"] = e["created_at"].dt.date
+    assert got["events"].sum() == len(e)
+    for _, row in got.iterrows():
+        vals = e[(e.model_id == row.model_id) & (e.day == row.day)]["latency_ms"]
+        assert len(vals) == row.events and vals.max() == row.max_latency_ms
+        for q in (50, 90, 99):
+            v = row[f"latency_p{q}_ms"]
+            assert (vals <= v).mean() >= q / 100 - 0.01 and (vals < v).mean() <= q / 100 + 0.01

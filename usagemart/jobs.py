@@ -467,3 +467,8 @@ def churn_risk_scores(spark, root, as_of: str = "2026-01-01 00:00:00"):
     from usagemart.plans.scoring import churn_risk
     m = _mart(spark, root)
     return churn_risk(m.subscriptions, m.plans, m.messages, m.conversations, m.message_reviews, as_of)
+
+
+def model_latency_profile(spark, root):
+    """Per model and day: response latency percentiles of message events that report a latency."""
+    return live.model_latency_profile(ev.message_events(_changes(spark, root)))
