@@ -144,3 +144,19 @@ def test_failure_notices_sent_once(spark):
     sent = sorted((r.proc_name, r.start_time.hour, r.kind)
                   for r in spark.read.parquet(f"{dest}/alerts").collect())
     assert sent == [("sp_a", 1, "failed"), ("sp_b", 1, "unfinished")]
+
+
+def test_tiles_over_landed_tables_prune_dates(spark, feed_parts):
+    from usagemart.streaming import tiles
+    dest = tempfile.mkdtemp(prefix="usagemart-landtile-")
+    _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.land_changes(s, dest, c))
+    as_of = "2025-12-15 12:00:00"
+    recent = runner.landed_since(spark, dest, "messages", as_of, 300)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_date" in plan
+    got = tiles.messages_last_5m(recent, as_of).first()[0]
+    want = tiles.messages_last_5m(ev.message_events(_batch_changes(spark)), as_of).first()[0]
+    assert got == want
+    users = runner.landed_since(spark, dest, "users", as_of, 3600)
+    assert tiles.new_users_last_1h(users, as_of).first()[0] == \
+        tiles.new_users_last_1h(ev.user_events(_batch_changes(spark)), as_of).first()[0]

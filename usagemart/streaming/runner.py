@@ -80,11 +80,13 @@ LANDED_MESSAGES = ("lsn bigint, commit_ts timestamp_ntz, id string, conversation
 
 
 def land_batch(batch: DataFrame, dest: str, batch_id: int) -> None:
+    """Write one batch of changes; message and user rows are partitioned by the date of created_at."""
     batch.persist()
     try:
-        ev.message_events(batch).write.mode("overwrite").parquet(_batch_path(dest, "messages", batch_id))
-        ev.user_events(batch, creates_only=False).write.mode("overwrite") \
-          .parquet(_batch_path(dest, "users", batch_id))
+        ev.message_events(batch).withColumn("created_date", F.to_date("created_at")) \
+          .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "messages", batch_id))
+        ev.user_events(batch, creates_only=False).withColumn("created_date", F.to_date("created_at")) \
+          .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "users", batch_id))
         ev.subscription_events(batch, creates_only=False).write.mode("overwrite") \
           .parquet(_batch_path(dest, "user_subscriptions", batch_id))
     finally:
@@ -97,7 +99,21 @@ def land_changes(stream: DataFrame, dest: str, checkpoint: str, available_now: b
 
 
 def landed_messages(spark: SparkSession, dest: str) -> DataFrame:
-    return read_batches(spark, dest, "messages", LANDED_MESSAGES)
+    """The landed message table (every batch), in its declared column order."""
+    return read_batches(spark, dest, "messages", LANDED_MESSAGES + ", created_date date") \
+        .select(*[c.strip().split(" ")[0] for c in LANDED_MESSAGES.split(",")])
+
+
+def landed_since(spark: SparkSession, dest: str, table: str, as_of: str, seconds: int) -> DataFrame:
+    """Landed rows created at or after ``as_of`` minus ``seconds`` (no upper bound).
+
+    The bound is applied to the created_date partition column as well, so only
+    the partitions of the look-back days (and any later ones) are read.
+    """
+    start = plus_seconds(F.lit(as_of).cast("timestamp_ntz"), -seconds)
+    rows = spark.read.parquet(f"{dest.rstrip('/')}/{table}")
+    return rows.filter((F.col("created_date") >= F.to_date(start)) & (F.col("created_at") >= start)) \
+               .drop("batch_id", "created_date")
 
 
 # ------------------------------------------------------------------ current state
