@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _named_counts(spark, pairs: list[tuple[str, DataFrame]], value: str) -> DataFrame:
+def _named_counts(pairs: list[tuple[str, DataFrame]], value: str) -> DataFrame:
     """Stack one single-row count per check into (check_name, value) rows."""
     parts = [df.select(F.lit(name).alias("check_name"), F.col("n").cast("bigint").alias(value))
              for name, df in pairs]
@@ -44,7 +44,6 @@ def overlapping_version_pairs(dim_models: DataFrame) -> DataFrame:
 def star_integrity(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame,
                    dim_date: DataFrame) -> DataFrame:
     """Duplicate keys, null keys, orphan dates and bad price intervals, one row per check."""
-    spark = fact.sparkSession
     dup_ids = fact.groupBy("id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
     orphan_dates = fact.join(dim_date.select("date_key"), "date_key", "left_anti")
     multi_current = (dim_models.filter(F.col("is_current") == 1).groupBy("model_id")
@@ -64,7 +63,7 @@ def star_integrity(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame,
         ("models_multiple_current", _count(multi_current)),
         ("users_duplicate_id", _count(dup_users)),
     ]
-    return _named_counts(spark, pairs, "violations")
+    return _named_counts(pairs, "violations")
 
 
 STANDARD_TERM_MONTHS = {"Basic": 3, "Ultra": 12, "Free": 18}  # documented plan lengths
@@ -76,8 +75,9 @@ def subscription_term_breaches(dim_users: DataFrame, as_of: str = "2026-01-01 00
     The standard end adds calendar months to start_time and keeps the time of
     day (make_ym_interval; a missing day becomes the month's last day).
     """
-    months = F.when(F.col("plan_type") == "Basic", 3).when(F.col("plan_type") == "Ultra", 12) \
-              .when(F.col("plan_type") == "Free", 18)
+    months = F.lit(None).cast("int")
+    for plan_type, n in STANDARD_TERM_MONTHS.items():
+        months = F.when(F.col("plan_type") == plan_type, n).otherwise(months)
     expected = F.col("start_time") + F.make_ym_interval(F.lit(0), months)
     base = dim_users.select("user_id", "plan_type", "start_time", "end_time", "active_status",
                             expected.alias("expected_end_time"))
@@ -94,7 +94,6 @@ def orphan_counts(messages: DataFrame, conversations: DataFrame, users: DataFram
                   subscriptions: DataFrame, plans: DataFrame, reviews: DataFrame,
                   app_reviews: DataFrame) -> DataFrame:
     """Rows whose references or times break the source relationships, one row per check."""
-    spark = messages.sparkSession
     conv = conversations.select(F.col("id").alias("_cid"), F.col("created_at").alias("_cat"))
     m_conv = messages.join(conv, messages["conversation_id"] == conv["_cid"], "left")
     msg_checks = m_conv.agg(
@@ -126,7 +125,7 @@ def orphan_counts(messages: DataFrame, conversations: DataFrame, users: DataFram
         ("review_before_message", review_checks.select(F.col("before").alias("n"))),
         ("app_review_unknown_user", _count(app_unknown)),
     ]
-    return _named_counts(spark, pairs, "rows")
+    return _named_counts(pairs, "rows")
 
 
 def users_without_subscription(users: DataFrame, subscriptions: DataFrame, conversations: DataFrame,

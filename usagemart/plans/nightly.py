@@ -19,7 +19,7 @@ from usagemart.operators.publish import TableSetStore, TableStore, enforce_schem
 from usagemart.plans import calendar, fact, models_dim, reports, staging, users_dim
 from usagemart.plans.audit import AuditLog, now
 from usagemart.schemas import DIM_DATE, DIM_MODELS, DIM_USERS, FACT_MESSAGES, MAX_LENGTHS, RAW_TABLES, SOURCE
-from usagemart.sources.tables import check_schema, read_table
+from usagemart.sources.tables import check_schema
 
 STAGERS = {
     "users": staging.stage_users,
@@ -38,24 +38,63 @@ def ingest_raw(spark: SparkSession, source_root: str, raw_root: str, load_date:
     """Copy the source tables unchanged under ``<raw_root>/load_date=<d>/<table>``.
 
     Every table's schema is checked first, so a changed column type fails the
-    whole load before anything is written. A rerun for the same load date
-    replaces that date's folders. Returns (table_name, row_count).
+    whole load before anything is written. The copies then run as concurrent
+    Spark jobs (small tables alone would leave most of the cluster idle). The
+    run writes a ``_RUNNING`` marker first and ``_SUCCESS`` only when all tables
+    are copied (``_FAILED`` otherwise, and the error is re-raised); a load date
+    is complete when its ``_SUCCESS`` is newer than its ``_RUNNING``. A rerun for
+    the same load date replaces that date's folders. Returns (table_name, row_count).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     frames = {}
     for name in tables:
         df = spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet")
         check_schema(df.schema, SOURCE[name], name)
         frames[name] = df.select(*SOURCE[name].fieldNames())
-    counts = []
-    for name, df in frames.items():
-        path = f"{raw_root.rstrip('/')}/load_date={load_date}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, written_rows(spark, path)))
+    base = f"{raw_root.rstrip('/')}/load_date={load_date}"
+    _mark(spark, base, "_RUNNING")
+
+    def copy(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return name, written_rows(spark, f"{base}/{name}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            counts = list(pool.map(copy, frames.items()))
+    except Exception:
+        _mark(spark, base, "_FAILED")
+        raise
+    _mark(spark, base, "_SUCCESS")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _mark(spark: SparkSession, base: str, name: str) -> None:
+    import time
+
+    from usagemart.operators.publish import _fs
+    fs, p = _fs(spark, f"{base}/{name}")
+    fs.create(p, True).close()
+    time.sleep(0.01)  # markers of one run get distinct modification times
+
+
+def raw_copy_complete(spark: SparkSession, raw_root: str, load_date: str) -> bool:
+    """Whether the latest raw copy of a load date finished (its _SUCCESS is newer than its _RUNNING)."""
+    from usagemart.operators.publish import _fs
+    base = f"{raw_root.rstrip('/')}/load_date={load_date}"
+    times = {}
+    for name in ("_RUNNING", "_SUCCESS"):
+        fs, p = _fs(spark, f"{base}/{name}")
+        times[name] = fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
+    return times["_SUCCESS"] is not None and (times["_RUNNING"] is None or times["_SUCCESS"] > times["_RUNNING"])
+
+
 def raw_sources(spark: SparkSession, raw_root: str, load_date: str) -> dict[str, DataFrame]:
+    """The raw tables of one load date; only a date whose copy completed can be read."""
     base = f"{raw_root.rstrip('/')}/load_date={load_date}"
+    if not raw_copy_complete(spark, raw_root, load_date):
+        raise FileNotFoundError(f"raw copy for {load_date} is not complete")
     return {n: spark.read.schema(SOURCE[n]).parquet(f"{base}/{n}") for n in RAW_TABLES}
 
 
@@ -162,7 +201,3 @@ class NightlyLoad:
     def table_counts(self) -> DataFrame:
         counts = [(n, self.mart.read(n).count()) for n in ("dim_models", "dim_users", "dim_date", "fact_messages")]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
