@@ -65,3 +65,18 @@ def test_star_join_keeps_every_fact_row(spark):
     star = reports.star_join(m.fact, m.dim_users, m.dim_models, m.dim_date)
     assert star.count() == m.fact.count()
     assert star.filter(F.col("user_sk").isNotNull() & F.col("user_id").isNull()).count() == 0
+
+
+def test_plan_history_splits_a_hot_user(spark):
+    """One made-up user holds most subscriptions; versions and next starts still follow (start, id) order."""
+    import datetime as dt
+    from usagemart.plans.users_dim import plan_history
+    base = dt.datetime(2026, 1, 1)
+    rows = [(f"s{i:04d}", "hot", "plan_free", base + dt.timedelta(days=i // 2), None, "Active") for i in range(400)]
+    rows += [("t1", "cold", "plan_basic", base, None, "Active"), ("t0", "cold", "plan_ultra", base, None, "Active")]
+    df = spark.createDataFrame(rows, "id string, user_id string, plan_id string, start_time timestamp_ntz, "
+                                     "end_time timestamp_ntz, active_status string").repartition(8)
+    got = {(r.user_id, r.version): (r.subscription_id, r.valid_to) for r in plan_history(df).collect()}
+    assert got[("cold", 1)] == ("t0", base) and got[("cold", 2)] == ("t1", None)
+    assert got[("hot", 1)] == ("s0000", base) and got[("hot", 2)] == ("s0001", base + dt.timedelta(days=1))
+    assert got[("hot", 400)] == ("s0399", None) and len(got) == 402

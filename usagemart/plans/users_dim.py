@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemart.operators.keys import dense_key, latest_per_key
@@ -44,13 +44,23 @@ def build_dim_users(subs: DataFrame, app_reviews: DataFrame, plans: DataFrame) -
 
 
 def plan_history(subs: DataFrame) -> DataFrame:
-    """Per user, one version per subscription in (start_time, id) order, valid until the next start."""
-    w = Window.partitionBy("user_id").orderBy("start_time", "id")
-    return subs.select(
-        "user_id",
-        F.row_number().over(w).alias("version"),
-        F.col("id").alias("subscription_id"),
-        "plan_id",
-        F.col("start_time").alias("valid_from"),
-        F.lead("start_time").over(w).alias("valid_to"),
-        "end_time", "active_status")
+    """Per user, one version per subscription in (start_time, id) order, valid until the next start.
+
+    A per-user window would put every subscription of a very active account
+    into one task. Instead every row gets its global position in (user_id,
+    start_time, id) order from the range-partitioned dense numbering, which
+    splits a hot user across partitions; the version is the position minus
+    the user's first position (a combining aggregation) plus one, and the next
+    version's start comes from an equi-join on position + 1, which is
+    hash-distributed by position rather than by user.
+    """
+    rows = subs.select("user_id", "start_time", "id", "plan_id", "end_time", "active_status")
+    pos = dense_key(rows, ["user_id", "start_time", "id"], "position")
+    first = pos.groupBy(F.col("user_id").alias("_fu")).agg(F.min("position").alias("_first"))
+    nxt = pos.select((F.col("position") - 1).alias("_prev_pos"), F.col("user_id").alias("_nu"),
+                     F.col("start_time").alias("valid_to"))
+    return (pos.join(first, pos["user_id"].eqNullSafe(first["_fu"]))
+               .join(nxt, (F.col("position") == F.col("_prev_pos")) & F.col("user_id").eqNullSafe(F.col("_nu")), "left")
+               .select("user_id", (F.col("position") - F.col("_first") + 1).cast("int").alias("version"),
+                       F.col("id").alias("subscription_id"), "plan_id", F.col("start_time").alias("valid_from"),
+                       "valid_to", "end_time", "active_status"))
