@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from usagemart import jobs
+from tests.compare import diff
 from usagemart.plans import fact, models_dim, staging, users_dim
+from usagemart.plans.mart import Mart
 from usagemart.sources.tables import Sources
 
 
@@ -42,3 +44,23 @@ def test_backfill_matches_rebuilt_nights(spark, scale):
         r = got[night]
         assert (r.model_versions, r.dim_users, r.fact_rows) == (mv, du, rows), night
         assert abs(r.total_cost - cost) < Decimal("1e-9"), night
+
+
+def test_backfill_writes_nights_and_resumes(spark, tmp_path):
+    from usagemart.plans.backfill import nightly_figures, write_nightly_figures
+    from usagemart.plans import models_dim
+    root = data_dir("sf0.001")
+    m = Mart(spark, root)
+    versions = models_dim.replay_with_copy_times(m.src.model_snapshots).checkpoint(eager=True)
+
+    def figures_for(first, last):
+        return nightly_figures(m.messages, m.src.user_subscriptions, versions, first, last)
+
+    dest = str(tmp_path / "nights")
+    first = write_nightly_figures(figures_for, dest, "2025-07-01", "2025-07-20", nights_per_run=8)
+    rest = write_nightly_figures(figures_for, dest, "2025-07-01", "2025-07-20")
+    assert len(first) == 8 and len(rest) == 12 and rest[0] == "2025-07-09"
+    assert write_nightly_figures(figures_for, dest, "2025-07-01", "2025-07-20") == []
+    written = spark.read.parquet(dest)
+    whole = figures_for("2025-07-01", "2025-07-20")
+    assert not diff(written.select(*whole.columns).collect(), whole.collect())

@@ -108,3 +108,40 @@ def nightly_figures(staged_messages: DataFrame, raw_subscriptions: DataFrame, ve
         cum["du"].cast("bigint").alias("dim_users"),
         (cum["n"] + cum["p"] - cum["c"]).cast("bigint").alias("fact_rows"),
         cum["cost"].cast(TOTAL).alias("total_cost"))
+
+
+def write_nightly_figures(figures_for, dest: str, first_night: str, last_night: str,
+                          nights_per_run: int | None = None) -> list[str]:
+    """Write each night's figures under ``dest/run_date=<d>``, resuming after the last written night.
+
+    ``figures_for(first, last)`` returns the figures for nights ``first``..``last``
+    (``nightly_figures`` with those bounds: events before ``first`` are folded
+    into its running totals, so a resumed range gives the same rows). A night
+    is complete once its folder holds ``_SUCCESS``; ``nights_per_run`` caps how
+    many nights one call writes (a stop after that many). Returns the nights written.
+    """
+    import datetime as dt
+
+    from pyspark.sql import SparkSession
+
+    from usagemart.operators.publish import _fs
+    spark = SparkSession.getActiveSession()
+    day = dt.date.fromisoformat(first_night)
+    last = dt.date.fromisoformat(last_night)
+    while day <= last:
+        fs, p = _fs(spark, f"{dest.rstrip('/')}/run_date={day.isoformat()}/_SUCCESS")
+        if not fs.exists(p):
+            break
+        day += dt.timedelta(days=1)
+    if day > last:
+        return []
+    stop = last if nights_per_run is None else min(last, day + dt.timedelta(days=nights_per_run - 1))
+    # One row per night: computed once, then each night is written from the checkpoint.
+    rows = figures_for(day.isoformat(), stop.isoformat()).checkpoint(eager=True)
+    written = []
+    for r in rows.select("run_date").collect():
+        night = r.run_date.isoformat()
+        rows.filter(F.col("run_date") == F.lit(night).cast("date")).drop("run_date") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/run_date={night}")
+        written.append(night)
+    return written
