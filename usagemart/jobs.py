@@ -472,3 +472,14 @@ def churn_risk_scores(spark, root, as_of: str = "2026-01-01 00:00:00"):
 def model_latency_profile(spark, root):
     """Per model and day: response latency percentiles of message events that report a latency."""
     return live.model_latency_profile(ev.message_events(_changes(spark, root)))
+
+
+def conversation_abandonment(spark, root):
+    """Conversations per day and model of their last message, and the share that ended in an error."""
+    return reports.conversation_abandonment(_mart(spark, root).messages)
+
+
+def plan_upgrade_funnel(spark, root):
+    """Users moving between plan types on consecutive subscription terms, per month."""
+    m = _mart(spark, root)
+    return reports.plan_upgrade_funnel(m.subscriptions, m.plans)

@@ -293,3 +293,47 @@ def repricing_impact(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
           .agg(F.sum(row_cost()).cast(TOTAL).alias("historical_cost"),
                F.sum(now).cast(TOTAL).alias("current_cost")))
     return g.withColumn("difference", (F.col("current_cost") - F.col("historical_cost")).cast(TOTAL))
+
+
+def conversation_abandonment(staged_messages: DataFrame) -> DataFrame:
+    """Per (day, model) of each conversation's last message: conversations, and those that ended in an error.
+
+    The last message (greatest created_at, ties to the greatest id) comes from a
+    combining aggregation, so the conversation holding a tenth of all messages
+    costs one partial row per input partition.
+    """
+    from usagemart.operators.keys import latest_per_key
+    last = latest_per_key(staged_messages.select("conversation_id", "created_at", "id", "model_id", "is_error"),
+                          ["conversation_id"], ["created_at", "id"])
+    return (last.groupBy(F.to_date("created_at").alias("day"), "model_id")
+                .agg(F.count(F.lit(1)).alias("conversations"), F.count_if("is_error").alias("ended_in_error"))
+                .withColumn("abandonment_rate", safe_ratio(F.col("ended_in_error"), F.col("conversations"))))
+
+
+def plan_upgrade_funnel(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Moves between plan types on consecutive subscription terms, by month of the later term's start.
+
+    Consecutive terms come from the plan history (ordered by start time, then
+    id); unknown plan ids have a null type. ``move`` is 'upgrade', 'downgrade'
+    or 'same' by the order Free < Basic < Ultra, null when either type is unknown.
+    """
+    from usagemart.plans.users_dim import plan_history
+    types = plans.select(F.col("id").alias("_pid"), "plan_type")
+    h = plan_history(subscriptions).join(F.broadcast(types), F.col("plan_id") == F.col("_pid"), "left")
+    prev = h.select(F.col("user_id").alias("_u"), (F.col("version") + 1).alias("_v"),
+                    F.col("plan_type").alias("from_plan_type"))
+    pairs = h.join(prev, (F.col("user_id") == F.col("_u")) & (F.col("version") == F.col("_v")))
+    rank = {"Free": 1, "Basic": 2, "Ultra": 3}  # plan types from the smallest allowance to the largest
+
+    def level(c):
+        out = F.lit(None).cast("int")
+        for name, n in rank.items():
+            out = F.when(F.col(c) == name, n).otherwise(out)
+        return out
+
+    move = (F.when(level("from_plan_type").isNull() | level("plan_type").isNull(), F.lit(None))
+             .when(level("plan_type") > level("from_plan_type"), "upgrade")
+             .when(level("plan_type") < level("from_plan_type"), "downgrade").otherwise("same"))
+    return (pairs.groupBy(month_key("valid_from").alias("month"), "from_plan_type",
+                          F.col("plan_type").alias("to_plan_type"), move.alias("move"))
+                 .agg(F.count(F.lit(1)).alias("users")))
