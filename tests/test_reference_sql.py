@@ -1,4 +1,5 @@
-"""Every job that has reference SQL returns the same rows as that SQL, at two scales."""
+"""Every job that has reference SQL returns the same rows as that SQL, on the sample tables and on
+the small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ from usagemart.plans.reference_sql import all_reference_sql
 REFERENCE = all_reference_sql()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
@@ -23,14 +24,3 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert len(df.columns) == len(con.execute(REFERENCE[name]).description)
     problem = diff(got, want)
     assert not problem, f"{name}:\n{problem}"
-
-
-@pytest.mark.parametrize("name", ["load_fact_messages", "load_dim_users", "replay_model_history",
-                                  "stage_messages", "orphan_report", "check_star_integrity"])
-def test_odd_rows_match_reference_sql(spark, name):
-    """The small copy with nulls, repeated rows and repeated keys."""
-    root = data_dir("odd")
-    got = getattr(jobs, name)(spark, root).collect()
-    want = duck_tables(root).execute(REFERENCE[name]).fetchall()
-    problem = diff(got, want)
-    assert not problem, f"{name}:\n{problem}"
