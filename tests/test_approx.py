@@ -69,3 +69,12 @@ def test_sampled_cost_keeps_about_one_percent(spark):
     fact_rows = Mart(spark, root).fact.count()
     kept = jobs.sampled_cost_estimate(spark, root).agg(F.sum("sample_rows")).first()[0]
     assert abs(kept - 0.01 * fact_rows) <= 5 * (0.01 * fact_rows) ** 0.5 + 5
+
+
+def test_approx_sessions_within_five_percent(spark):
+    root = data_dir("sf0.1")
+    exact = jobs.active_sessions(spark, root)
+    est = jobs.approx_active_sessions_stream(spark, root)
+    j = exact.join(est, "bucket_start", "full")
+    assert j.filter(F.col("sessions").isNull() | F.col("approx_sessions").isNull()).count() == 0
+    assert j.filter(F.abs(F.col("approx_sessions") - F.col("sessions")) > 0.05 * F.col("sessions")).count() == 0
