@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -10,8 +11,9 @@ from usagemart.plans import approx
 from usagemart.plans.mart import Mart
 
 
-def test_daily_active_users_within_five_percent(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_daily_active_users_within_five_percent(spark, scale):
+    root = data_dir(scale)
     exact = jobs.daily_active_users(spark, root)
     est = jobs.approx_daily_active_users(spark, root)
     j = exact.join(est, "date_key", "full")
@@ -71,8 +73,9 @@ def test_sampled_cost_keeps_about_one_percent(spark):
     assert abs(kept - 0.01 * fact_rows) <= 5 * (0.01 * fact_rows) ** 0.5 + 5
 
 
-def test_approx_sessions_within_five_percent(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_sessions_within_five_percent(spark, scale):
+    root = data_dir(scale)
     exact = jobs.active_sessions(spark, root)
     est = jobs.approx_active_sessions_stream(spark, root)
     j = exact.join(est, "bucket_start", "full")

@@ -1,6 +1,7 @@
 """Approximate reports for very large histories.
 
-* distinct users per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct users per day: HyperLogLog sketches (``hll_sketch_agg``, exact coupon lists
+  at small counts, about 0.8% relative error at large ones);
 * token percentiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy users: mergeable Misra-Gries summaries, one per partition;
 * monthly cost: a Bernoulli sample of fact rows scaled back up.
@@ -22,10 +23,13 @@ from usagemart.functions.columns import month_key, row_cost
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_daily_active_users(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null user_sk per day (relative standard deviation ``rsd``)."""
+HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
+
+
+def approx_daily_active_users(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct non-null user_sk per day from one HyperLogLog sketch per day."""
     return (fact.groupBy("date_key")
-                .agg(F.approx_count_distinct("user_sk", rsd).cast("double").alias("approx_users")))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_sk", lg_k)).cast("double").alias("approx_users")))
 
 
 def approx_token_percentiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -184,7 +184,7 @@ def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now:
             msgs = ev.counting(ev.message_events(batch))
             b5 = floor_time("created_at", 300).alias("bucket_start")
             out(msgs.select(b5, "conversation_id").distinct(), "sessions")
-            out(msgs.groupBy(b5).agg(F.hll_sketch_agg("conversation_id").alias("sketch")), "session_sketches")
+            out(msgs.groupBy(b5).agg(F.hll_sketch_agg("conversation_id", 14).alias("sketch")), "session_sketches")
             out(live.live_model_mix(msgs), "model_hours")
             users = ev.counting(ev.user_events(batch), "created_at")
             subs = ev.counting(ev.subscription_events(batch), "start_time")
