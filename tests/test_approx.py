@@ -22,8 +22,9 @@ def test_daily_active_users_within_five_percent(spark, scale):
     assert bad.count() == 0
 
 
-def test_token_percentiles_within_rank_error(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_token_percentiles_within_rank_error(spark, scale):
+    root = data_dir(scale)
     fact = Mart(spark, root).fact.select("model_id", "prompt_tokens", "completion_tokens").toPandas()
     est = approx.approx_token_percentiles(Mart(spark, root).fact).toPandas()
     for _, row in est.iterrows():
@@ -40,8 +41,9 @@ def test_token_percentiles_within_rank_error(spark):
                 assert v in set(vals)
 
 
-def test_heavy_users_guarantee(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_heavy_users_guarantee(spark, scale):
+    root = data_dir(scale)
     m = Mart(spark, root)
     conv = m.conversations.select(F.col("id").alias("_cid"), "user_id")
     owned = m.messages.join(conv, F.col("conversation_id") == F.col("_cid"), "left")
