@@ -200,3 +200,50 @@ def test_raw_copy_keeps_rows_and_rejects_type_changes(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         ingest_raw(spark, str(bad), str(tmp_path / "raw2"), "2026-01-01")
     assert not (tmp_path / "raw2").exists()
+
+
+def python_fold(copies, null_safe_last: bool):
+    """Apply staged copies in order with plain Python; returns version tuples keyed 1..N by (copy, model)."""
+    import datetime as dt
+    versions, current = [], {}
+    order = sorted({c for c, *_ in copies})
+    by_copy = {c: sorted([r for r in copies if r[0] == c], key=lambda r: r[1]) for c in order}
+    for i, c in enumerate(order):
+        null_safe = null_safe_last and i == len(order) - 1
+        opened = []
+        for _, mid, prov, pp, cp, ctx, upd in by_copy[c]:
+            cur = current.get(mid)
+            if cur is not None:
+                if null_safe:
+                    differs = cur["pp"] != pp or cur["cp"] != cp
+                else:
+                    differs = ((cur["pp"] is not None and pp is not None and cur["pp"] != pp)
+                               or (cur["cp"] is not None and cp is not None and cur["cp"] != cp))
+                if differs:
+                    cur["end"] = upd.date() - dt.timedelta(days=1)
+                    cur["is_current"] = 0
+                    current.pop(mid)
+            if mid not in current:
+                opened.append(dict(mid=mid, prov=prov, pp=pp, cp=cp, ctx=ctx, start=upd.date(),
+                                   end=dt.date(9999, 12, 31), is_current=1))
+        for v in sorted(opened, key=lambda v: v["mid"]):
+            versions.append(v)
+            current[v["mid"]] = v
+    return {(k + 1, v["mid"], v["pp"], v["cp"], v["ctx"], v["start"], v["end"], v["is_current"])
+            for k, v in enumerate(versions)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_nightly_model_load_matches_python_fold(spark, scale, null_safe):
+    from tests.compare import duck_tables
+    from tests.conftest import data_dir
+    from usagemart import jobs
+    from usagemart.plans.reference_sql import _compose
+    con = duck_tables(data_dir(scale))
+    copies = con.execute(_compose("SELECT copied_at, id, provider, pp, cp, ctx, updated_at FROM staged_copies")).fetchall()
+    want = python_fold(copies, null_safe_last=null_safe)
+    job = jobs.load_dim_models_null_safe if null_safe else jobs.load_dim_models_scd2
+    got = {(r.model_sk, r.model_id, r.prompt_price_per_1k, r.completion_price_per_1k, r.max_context_window,
+            r.effective_start_date, r.effective_end_date, r.is_current) for r in job(spark, data_dir(scale)).collect()}
+    assert got == want
