@@ -288,40 +288,54 @@ def sampled_cost_estimate(spark, root):
 
 
 # ------------------------------------------------------------------ change feed (batch form)
-def _changes(spark, root) -> DataFrame:
-    return ev.distinct_changes(_src(spark, root).cdc_log)
+def _messages(spark, root, creates_only: bool = True) -> DataFrame:
+    """Message events of the stored feed, each lsn once.
+
+    The table and operation filters come before the de-duplication, so they
+    reach the Parquet scan; rows sharing an lsn are copies, so the order does
+    not change the result.
+    """
+    return ev.distinct_changes(ev.message_events(_src(spark, root).cdc_log, creates_only))
+
+
+def _users(spark, root) -> DataFrame:
+    return ev.distinct_changes(ev.user_events(_src(spark, root).cdc_log))
+
+
+def _subscriptions(spark, root, creates_only: bool = True) -> DataFrame:
+    return ev.distinct_changes(ev.subscription_events(_src(spark, root).cdc_log, creates_only))
 
 
 def _counting_messages(spark, root) -> DataFrame:
-    return ev.counting(ev.message_events(_changes(spark, root)))
+    return ev.counting(_messages(spark, root))
 
 
 def cdc_arrival_lag(spark, root):
-    return live.arrival_lag(ev.message_events(_changes(spark, root)))
+    return live.arrival_lag(_messages(spark, root))
 
 
 def cdc_upsert_subscriptions(spark, root):
-    return ev.current_subscriptions(ev.subscription_events(_changes(spark, root), creates_only=False))
+    return ev.current_subscriptions(_subscriptions(spark, root, creates_only=False))
 
 
 def messages_last_5m(spark, root, as_of: str = tiles.DEFAULT_AS_OF):
-    return tiles.messages_last_5m(ev.message_events(_changes(spark, root)), as_of)
+    return tiles.messages_last_5m(_messages(spark, root), as_of)
 
 
 def errors_last_5m(spark, root, as_of: str = tiles.DEFAULT_AS_OF):
-    return tiles.errors_last_5m(ev.message_events(_changes(spark, root)), as_of)
+    return tiles.errors_last_5m(_messages(spark, root), as_of)
 
 
 def new_users_last_1h(spark, root, as_of: str = tiles.DEFAULT_AS_OF):
-    return tiles.new_users_last_1h(ev.user_events(_changes(spark, root)), as_of)
+    return tiles.new_users_last_1h(_users(spark, root), as_of)
 
 
 def vip_subscriptions_last_1h(spark, root, as_of: str = tiles.DEFAULT_AS_OF):
-    return tiles.vip_subscriptions_last_1h(ev.subscription_events(_changes(spark, root)), as_of)
+    return tiles.vip_subscriptions_last_1h(_subscriptions(spark, root), as_of)
 
 
 def user_trend_24h(spark, root, as_of: str = tiles.DEFAULT_AS_OF):
-    return tiles.user_trend_24h(ev.user_events(_changes(spark, root)), as_of)
+    return tiles.user_trend_24h(_users(spark, root), as_of)
 
 
 def trailing_counts(spark, root):
@@ -367,9 +381,8 @@ def live_token_spend(spark, root):
 
 
 def signups_per_hour(spark, root):
-    changes = _changes(spark, root)
-    users = ev.counting(ev.user_events(changes), "created_at")
-    subs = ev.counting(ev.subscription_events(changes), "start_time")
+    users = ev.counting(_users(spark, root), "created_at")
+    subs = ev.counting(_subscriptions(spark, root), "start_time")
     return live.signups_per_hour(users, subs)
 
 
@@ -471,7 +484,7 @@ def churn_risk_scores(spark, root, as_of: str = "2026-01-01 00:00:00"):
 
 def model_latency_profile(spark, root):
     """Per model and day: response latency percentiles of message events that report a latency."""
-    return live.model_latency_profile(ev.message_events(_changes(spark, root)))
+    return live.model_latency_profile(_messages(spark, root))
 
 
 def conversation_abandonment(spark, root):
