@@ -2,13 +2,13 @@
 
 Lines are hashed. From each line on, and back from each line, the shortest
 window of lines with ``fewest_words`` words is taken; the smallest line hash in
-it is its fingerprint (winnowing). Two equal runs of lines with that many words
-are covered by windows they share, so no such run is missed. A fingerprint is
-joined to the first place in the corpus that has it within the same window: the
-same line alone may first stand in other company. There the two documents are
-laid over each other, equal lines are followed both ways, and every run of
-enough words that lies later is cut. The first place of a line has nothing
-earlier to match, so one copy stays.
+it is its fingerprint (winnowing). A passage that occurs twice has the same
+fingerprints in both places, so windows whose fingerprint stands in one place
+only, nearly all in most corpora, need no comparison. The others are compared as
+wholes, because a common line may first stand in other company: every window
+that has an earlier equal is cut. Windows that overlap extend a match both ways,
+and together they cover any repeated run of that many words, and nothing else.
+The first place of a run has nothing earlier to match, so one copy stays.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(lines, lambda x: x["n_words"] > 0)
 
 
-def _fingerprints(fewest_words: int) -> Column:
-    """The distinct (window, at): the hash of each window's lines, and the place of the smallest hash in it."""
-    def mark(window: Column) -> Column:
-        least = F.array_min(F.transform(window, lambda x: F.struct(x["hash"].alias("hash"), x["at"].alias("at"))))
-        n_words = F.element_at(window, -1)["upto"] - F.element_at(window, 1)["before"]
-        return F.when(n_words >= fewest_words,
-                      F.struct(F.xxhash64(F.transform(window, lambda x: x["hash"])).alias("window"), least["at"].alias("at")))
+def _windows(fewest_words: int) -> Column:
+    """The distinct windows of ``places``: fingerprint and its place, hash of all lines, first and last line number."""
+    def describe(window: Column) -> Column:
+        least = F.array_min(F.transform(window, lambda x: F.struct(x["hash"].alias("hash"), x["line"].alias("line"))))
+        first, last = F.element_at(window, 1), F.element_at(window, -1)
+        return F.when(last["upto"] - first["before"] >= fewest_words, F.struct(
+            least["hash"].alias("fingerprint"), least["line"].alias("at"),
+            F.xxhash64(F.transform(window, lambda x: x["hash"])).alias("window"), first["line"].alias("first"), last["line"].alias("last")))
 
     # Each line has a word, so no window has more than ``fewest_words`` lines.
     def onward(x: Column, i: Column) -> Column:
@@ -44,41 +45,33 @@ def _fingerprints(fewest_words: int) -> Column:
         return F.filter(F.slice("places", first, i + 2 - first), lambda y: y["upto"] > x["upto"] - fewest_words)
 
     windows = F.concat(F.transform("places", onward), F.transform("places", back))
-    return F.array_compact(F.array_distinct(F.transform(windows, mark)))
+    return F.array_compact(F.array_distinct(F.transform(windows, describe)))
 
 
-def repeated_runs(docs: DataFrame, fewest_words: int = 50) -> DataFrame:
-    """doc_id and runs: the line numbers (first, last) of passages that occur earlier; only documents with some."""
+def repeated_lines(docs: DataFrame, fewest_words: int = 50) -> DataFrame:
+    """doc_id and cut: the numbers of lines in passages that occur earlier; only documents with some."""
     shared_dir(docs.sparkSession)
-    lines = docs.select("doc_id", _hashed_lines(text_of()).alias("lines")).where(F.size("lines") > 0)
+    lines = docs.select("doc_id", _hashed_lines(text_of()).alias("lines"))
     counted = F.aggregate("lines", F.array(F.lit(0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x["n_words"])))
     placed = (lines.withColumn("before", counted)
-                   .withColumn("places", F.transform("lines", lambda x, i: F.struct(
-                       x["hash"].alias("hash"), i.alias("at"), F.get("before", i).alias("before"),
-                       F.get("before", i + 1).alias("upto")))))
-    known = placed.select("doc_id", "lines.hash", "lines.line", "before", _fingerprints(fewest_words).alias("marks")).checkpoint()
-
-    marks = known.select("doc_id", F.explode("marks").alias("mark")).select("doc_id", "mark.*")
-    first = (marks.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").select("window", "first"))
-    later = (marks.join(first, "window").where(F.struct("doc_id", "at") != F.col("first"))
-                  .select("doc_id", F.col("first.doc_id").alias("other_id"), (F.col("at") - F.col("first.at")).alias("shift"))
-                  .distinct())
-
-    other = known.select(F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"))
-    pairs = later.join(other, "other_id").join(known.select("doc_id", "hash", "line", "before"), "doc_id")
-    differs = F.filter(F.sequence(F.lit(0), F.size("hash") - 1),
-                       lambda i: ~F.get("hash", i).eqNullSafe(F.get("other_hash", i - F.col("shift"))))
-    ends = F.concat(F.array(F.lit(-1)), differs, F.array(F.size("hash")))
-    runs = F.transform("ends", lambda end, k: F.struct(
-        (end + 1).alias("first"), (F.get("ends", k + 1) - 1).alias("last")))
-    enough = F.filter(runs, lambda r: (r["last"] >= r["first"])
-                      & (F.get("before", r["last"] + 1) - F.get("before", r["first"]) >= fewest_words))
-    return (pairs.withColumn("ends", ends)
-                 .select("doc_id", F.transform(enough, lambda r: F.struct(
-                     F.get("line", r["first"]).alias("first"), F.get("line", r["last"]).alias("last"))).alias("runs"))
-                 .where(F.size("runs") > 0)
-                 .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
+                   .select("doc_id", F.transform("lines", lambda x, i: F.struct(
+                       x["hash"].alias("hash"), x["line"].alias("line"), F.get("before", i).alias("before"),
+                       F.get("before", i + 1).alias("upto"))).alias("places")))
+    # A filter here would be moved below the arrays and compute them again for each of their elements.
+    windows = (placed.select("doc_id", _windows(fewest_words).alias("windows")).checkpoint()
+                     .select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.*"))
+
+    def in_two_places(rows: DataFrame, key: str, place: str) -> DataFrame:
+        """Keys that more than one place has, with the earliest of them."""
+        where = F.struct("doc_id", place)
+        return (rows.groupBy(key).agg(F.min(where).alias("earliest"), F.max(where).alias("latest"))
+                    .where("earliest < latest").select(key, "earliest"))
+
+    shared = windows.join(in_two_places(windows, "fingerprint", "at"), "fingerprint", "left_semi")
+    later = (shared.join(in_two_places(shared, "window", "first"), "window")
+                   .where(F.struct("doc_id", "first") != F.col("earliest")))
+    return (later.select("doc_id", "first", "last").distinct().groupBy("doc_id")
+                 .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("cut")))
 
 
 def cut_repeated_lines(docs: DataFrame, fewest_words: int = 50) -> DataFrame:
@@ -88,11 +81,9 @@ def cut_repeated_lines(docs: DataFrame, fewest_words: int = 50) -> DataFrame:
     text. A text whose lines are all repeated becomes empty; null stays null.
     Rows that repeat a ``doc_id`` are treated alike, so none counts as earlier.
     """
-    runs = repeated_runs(docs, fewest_words).withColumnRenamed("doc_id", "of")
-    rows = docs.select(F.struct("*").alias("doc"))
-    inside = lambda i: F.exists("runs", lambda r: (i >= r["first"]) & (i <= r["last"]))
-    lines = F.split("doc.text", "\n")
-    kept = F.filter(lines, lambda line, i: ~inside(i))
-    return (rows.join(runs, F.col("doc.doc_id") == F.col("of"), "left")
-                .select("doc", F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("clean_text"),
-                        F.when(F.col("runs").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("n_cut_lines")))
+    cut = repeated_lines(docs, fewest_words).withColumnRenamed("doc_id", "of")
+    lines = docs.select(F.struct("*").alias("doc")).join(cut, F.col("doc.doc_id") == F.col("of"), "left")
+    lines = lines.select("doc", "cut", F.when(F.col("cut").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut"), lambda i: F.get("lines", i))
+    return lines.select("doc", F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("clean_text"),
+                        F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("n_cut_lines"))
