@@ -215,7 +215,7 @@ def test_toxicity(spark, documents, odd_texts):
             words[rng.randrange(80)] = rng.choice(["grobnik", "zhurvath", "blexomir"])
         return " ".join(words)
     labelled = spark.createDataFrame([(i, text(i % 8 == 0), int(i % 8 == 0)) for i in range(800)], "doc_id bigint, text string, toxic int")
-    model = toxicity.fit(labelled)
+    model = toxicity.fit(labelled.drop("toxic"), labelled)
     texts = [text(i % 2) for i in range(60)] + ["you grobnlk you zhurvat you blexomiir grobnik", *odd_texts]
     got = {r.doc_id: r for r in toxicity.score(documents(texts), model).collect()}
     assert [got[i].predicted for i in range(60)] == [i % 2 for i in range(60)]
@@ -224,4 +224,4 @@ def test_toxicity(spark, documents, odd_texts):
     reader = toxicity.Reader(model)
     assert reader.read('he was called "grobnik" there')[0] < reader.read("you are a grobnik there")[0]
     assert toxicity.score(documents([]), model).count() == 0
-    assert toxicity.fit(labelled.where("toxic = 0")).entries == ()
+    assert toxicity.fit(labelled.drop("toxic"), labelled.where("toxic = 0")).entries == ()

@@ -22,7 +22,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     docs = read_documents(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.fit(docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id").select("doc_id", "text", "toxic"))
+    model = toxicity.fit(docs.where(~held_out), labels)
     return toxicity.score(docs, model).withColumn("held_out", held_out)
 
 

@@ -63,16 +63,17 @@ def _entries(counts: dict[str, tuple[int, int]], toxic: int, clean: int, least_e
     return chosen
 
 
-def fit(labelled: DataFrame, sample_docs: int = 4000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (1 or 0) of labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> ToxicityModel:
+    """Learn from the texts of ``docs`` and the ``toxic`` mark (1 or another value) that ``labels`` gives by ``doc_id``.
 
-    At most ``sample_docs`` documents of each label are used, chosen by a hash
+    At most ``sample_docs`` documents of each kind are used, chosen by a hash
     of ``doc_id``. Without toxic documents the lexicon is empty.
     """
+    marked = docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")), "doc_id")
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("toxic is not null").select("doc_id", "toxic").withColumn("place", F.row_number().over(order))
-    sample = (labelled.select("doc_id", "text").join(chosen.where(F.col("place") <= sample_docs).select("doc_id", "toxic"), "doc_id")
-                      .checkpoint())
+    chosen = marked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("doc_id", "toxic")
+    # At most 2 * sample_docs ids, so texts are picked where they lie.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
     totals = {bool(r.toxic): r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
     if not toxic:
