@@ -19,14 +19,16 @@ from usagemart.streaming import live, runner
 
 @pytest.fixture(scope="module")
 def feed_parts():
-    """The sf0.01 change feed cut into five files by lsn, with some changes delivered twice."""
+    """The sf0.01 change feed cut into five files, delivered out of order and with late redeliveries."""
     table = pq.read_table(os.path.join(data_dir("sf0.01"), "cdc_log.parquet")).sort_by("lsn")
     n = table.num_rows
     cuts = [0, n // 5, 2 * n // 5, 3 * n // 5, 4 * n // 5, n]
     parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(5)]
-    # Redeliver the last 25 changes of part 2 at the start of part 3.
+    # Changes of the first part come again with the next one and, weeks later, with the last.
     import pyarrow as pa
-    parts[2] = pa.concat_tables([parts[1].slice(parts[1].num_rows - 25, 25), parts[2]])
+    parts[1] = pa.concat_tables([parts[0].slice(parts[0].num_rows - 25, 25), parts[1]])
+    parts[4] = pa.concat_tables([parts[4], parts[0].slice(0, 40)])
+    parts = [parts[i] for i in (3, 0, 4, 1, 2)]
     folder = tempfile.mkdtemp(prefix="usagemart-feed-")
     paths = []
     for i, p in enumerate(parts):
@@ -90,6 +92,30 @@ def test_minute_partials_give_batch_metrics(spark, feed_parts):
     assert worst <= 0.05
 
 
+def test_landed_deletes_keep_their_id(spark, feed_parts):
+    dest = tempfile.mkdtemp(prefix="usagemart-landdel-")
+    _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.land_changes(s, dest, c))
+    changes = _batch_changes(spark)
+    for table in ("messages", "users"):
+        landed = runner.read_batches(spark, dest, table).select("lsn", "op", "id")
+        want = changes.filter(F.col("source_table") == table).select("lsn", "op", F.col("row_id").alias("id"))
+        assert not diff(landed.collect(), want.collect())
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_feed_is_read_as_file_or_folder(spark, feed_parts, as_folder, tmp_path):
+    from usagemart import jobs
+    target = tmp_path / "cdc_log.parquet"
+    if as_folder:
+        target.mkdir()
+        for p in feed_parts:
+            shutil.copy(p, target)
+    else:
+        shutil.copy(os.path.join(data_dir("sf0.01"), "cdc_log.parquet"), target)
+    want = ev.message_events(_batch_changes(spark))
+    assert jobs.cdc_land_changes(spark, str(tmp_path)).count() == want.count()
+
+
 def test_subscription_state_equals_batch(spark, feed_parts):
     state = tempfile.mkdtemp(prefix="usagemart-state-")
     _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.merge_subscriptions(s, state, c))

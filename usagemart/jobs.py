@@ -397,9 +397,8 @@ def ingest_raw_snapshot(spark, root, load_date: str | None = None):
     from usagemart.plans.nightly import ingest_raw
     from usagemart.session import scratch_path
     configure(spark)
-    raw_root = scratch_path(spark, "raw")
-    ingest_raw(spark, root, raw_root, _load_date(load_date))
-    d = _load_date(load_date)
+    raw_root, d = scratch_path(spark, "raw"), _load_date(load_date)
+    ingest_raw(spark, root, raw_root, d)
     from usagemart.schemas import RAW_TABLES
     counts = [(n, spark.read.parquet(f"{raw_root}/load_date={d}/{n}").count()) for n in RAW_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -450,7 +449,8 @@ def cdc_land_changes(spark, root):
     from usagemart.streaming import runner
     configure(spark)
     dest, ckpt = scratch_path(spark, "landed"), scratch_path(spark, "landed-ckpt")
-    runner.land_changes(runner.change_stream(spark, root, glob="cdc_log.parquet"), dest, ckpt)
+    feed = runner.change_stream(spark, f"{root.rstrip('/')}/cdc_log.parquet", max_files_per_trigger=200)
+    runner.land_changes(feed, dest, ckpt)
     return runner.landed_messages(spark, dest)
 
 
@@ -466,7 +466,8 @@ def backfill_nightly_marts(spark, root, first_night: str = "2025-07-01", last_ni
 def forecast_daily_token_cost(spark, root, as_of: str = "2026-01-01", horizon_days: int = 30):
     """Daily priced cost per model for the next horizon_days, from trend and weekday pattern."""
     from usagemart.plans.scoring import forecast_daily_cost
-    return forecast_daily_cost(_mart(spark, root).fact, as_of, horizon_days)
+    m = _mart(spark, root, "day")  # prices the last day of every version too
+    return forecast_daily_cost(m.fact, m.src.model_snapshots, as_of, horizon_days)
 
 
 def error_anomaly_scores(spark, root):

@@ -1,23 +1,10 @@
-"""Join helpers: size-checked broadcasts and the point-in-time (interval) join."""
+"""The point-in-time (interval) join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` it joins by shuffle.
-
-    Use on inputs that are checkpointed or cheap to recompute: the count runs
-    the plan once.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def version_match(ts: Column, start: Column, end: Column, boundary: str = "midnight") -> Column:
     """Whether a timestamp falls in a version's inclusive [start, end] date range.
 
@@ -37,11 +24,10 @@ def join_point_in_time(facts: DataFrame, versions: DataFrame, fact_key: str, ver
                        ts: str, start: str, end: str, boundary: str = "midnight") -> DataFrame:
     """Left join each fact to every version of its key whose date range holds ``ts``.
 
-    The versions side is broadcast when its counted size allows, so the join is
-    a hash lookup with a residual range test and the (possibly skewed) fact
-    side never shuffles.
+    Versions grow with the number of members and days, not with the facts, so
+    they are broadcast: the join is a hash lookup with a residual range test and
+    the facts, most of them on a few keys, are never shuffled.
     """
-    v = bounded_broadcast(versions)
     cond = (F.col(fact_key) == F.col(version_key)) & version_match(
         F.col(ts), F.col(start), F.col(end), boundary)
-    return facts.join(v, cond, "left")
+    return facts.join(F.broadcast(versions), cond, "left")

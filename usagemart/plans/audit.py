@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemart.functions.columns import seconds_between
-from usagemart.schemas import MAX_LENGTHS, PIPELINE_LOGS
+from usagemart.schemas import PIPELINE_LOGS
 
 
 def now() -> dt.datetime:
@@ -24,10 +24,7 @@ def now() -> dt.datetime:
 def audit_row(spark: SparkSession, proc_name: str, status: str, start: dt.datetime,
               end: dt.datetime | None = None, rows: int | None = None,
               error: str | None = None) -> DataFrame:
-    limits = MAX_LENGTHS["pipeline_logs"]
-    return spark.createDataFrame(
-        [(proc_name[: limits["proc_name"]], status[: limits["status"]], start, end, rows, error)],
-        PIPELINE_LOGS)
+    return spark.createDataFrame([(proc_name, status, start, end, rows, error)], PIPELINE_LOGS)
 
 
 class AuditLog:
@@ -56,7 +53,7 @@ class AuditLog:
             rows = int(step())
         except Exception as exc:
             self.append(audit_row(self.spark, proc_name, "FAILED", start, self.clock(), None,
-                                  f"{type(exc).__name__}: {exc}"[:4000]))
+                                  f"{type(exc).__name__}: {exc}"))
             raise
         self.append(audit_row(self.spark, proc_name, "SUCCESS", start, self.clock(), rows))
         return rows

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagemart.functions.columns import plus_seconds, rtrim_id, token_cost
-from usagemart.operators.joins import bounded_broadcast, version_match
+from usagemart.operators.joins import version_match
 from usagemart.plans.staging import consistent_messages
 from usagemart.schemas import TOTAL
 
@@ -54,7 +54,7 @@ def nightly_figures(staged_messages: DataFrame, raw_subscriptions: DataFrame, ve
                         "opened_by", "closed_by")
     start_ok = (F.col("effective_start_date").cast("timestamp_ntz") <= F.col("created_at")) if boundary == "midnight" \
         else (F.col("effective_start_date") <= F.to_date("created_at"))
-    pairs = m.join(bounded_broadcast(v), (F.col("_mm") == F.col("_vm")) & start_ok)
+    pairs = m.join(F.broadcast(v), (F.col("_mm") == F.col("_vm")) & start_ok)
     inside = version_match(F.col("created_at"), F.col("effective_start_date"), F.col("effective_end_date"), boundary)
     pairs = pairs.select(
         "id",

@@ -27,18 +27,17 @@ def overlapping_version_pairs(dim_models: DataFrame) -> DataFrame:
     """Unordered pairs of versions of one model whose inclusive date ranges share a day.
 
     A self-join per model, but only versions that can overlap meet: the join
-    is on model_id plus range intersection. The dimension is small (checked
-    by the broadcast helper) and versions per model grow with price changes.
+    is on model_id plus range intersection. The dimension is small and its
+    versions per model grow with price changes only.
     """
     a = dim_models.select(F.col("model_id").alias("m"), F.col("model_sk").alias("a_sk"),
                           F.col("effective_start_date").alias("a_s"), F.col("effective_end_date").alias("a_e"))
     b = dim_models.select(F.col("model_id").alias("m2"), F.col("model_sk").alias("b_sk"),
                           F.col("effective_start_date").alias("b_s"), F.col("effective_end_date").alias("b_e"))
-    from usagemart.operators.joins import bounded_broadcast
     cond = ((F.col("m") == F.col("m2")) & (F.col("a_sk") < F.col("b_sk"))
             & (F.col("a_s") <= F.col("b_e")) & (F.col("b_s") <= F.col("a_e"))
             & (F.col("a_s") <= F.col("a_e")) & (F.col("b_s") <= F.col("b_e")))
-    return a.join(bounded_broadcast(b), cond)
+    return a.join(F.broadcast(b), cond)
 
 
 def star_integrity(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame,

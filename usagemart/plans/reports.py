@@ -21,15 +21,14 @@ def star_join(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame, dim_
     """The fact with the attributes of its three dimensions, so any of them can slice a measure.
 
     Left joins keep facts with null keys in every total. The price versions and
-    the calendar are small and broadcast after a size check; the user
+    the calendar grow with models and days only and are broadcast; the user
     dimension grows with the data and joins by shuffle.
     """
-    from usagemart.operators.joins import bounded_broadcast
     users = dim_users.select("user_sk", "user_id", "plan_type", "active_status", "monthly_token_limit")
     models = dim_models.select("model_sk", "provider", "max_context_window")
     dates = dim_date.select("date_key", "full_date", "year", "quarter", "month", "day_of_week", "is_weekend")
-    return (fact.join(bounded_broadcast(models), "model_sk", "left")
-                .join(bounded_broadcast(dates), "date_key", "left")
+    return (fact.join(F.broadcast(models), "model_sk", "left")
+                .join(F.broadcast(dates), "date_key", "left")
                 .join(users, "user_sk", "left"))
 
 
@@ -336,4 +335,4 @@ def plan_upgrade_funnel(subscriptions: DataFrame, plans: DataFrame) -> DataFrame
              .when(level("plan_type") < level("from_plan_type"), "downgrade").otherwise("same"))
     return (pairs.groupBy(month_key("valid_from").alias("month"), "from_plan_type",
                           F.col("plan_type").alias("to_plan_type"), move.alias("move"))
-                 .agg(F.count(F.lit(1)).alias("users")))
+                 .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("moves")))

@@ -13,15 +13,21 @@ from usagemart.functions.columns import floor_time, rating_value, row_cost
 
 
 # ------------------------------------------------------------------ cost forecast
-def forecast_daily_cost(fact: DataFrame, as_of: str = "2026-01-01", horizon_days: int = 30) -> DataFrame:
+def forecast_daily_cost(fact: DataFrame, snapshots: DataFrame, as_of: str = "2026-01-01", horizon_days: int = 30) -> DataFrame:
     """Per model: least-squares linear trend of daily priced cost times a weekday factor, horizon days ahead.
 
     History is the priced fact before ``as_of``, with every day from the
     model's first priced day filled (no cost = 0). The fit uses closed-form
     sums per model, so it is one aggregation regardless of history length.
+    Models that the last copy of the price list (``snapshots``) before ``as_of``
+    no longer offers get no forecast.
     """
     cut = F.lit(as_of).cast("date")
+    listed = snapshots.filter(F.col("copied_at") < cut.cast("timestamp_ntz"))
+    last = listed.agg(F.max("copied_at").alias("copied_at"))
+    offered = listed.join(F.broadcast(last), "copied_at", "left_semi").select(F.rtrim("id").alias("model_id"))
     daily = (fact.filter(F.col("model_sk").isNotNull() & (F.to_date("message_created_at") < cut))
+                 .join(F.broadcast(offered), "model_id", "left_semi")
                  .groupBy("model_id", F.to_date("message_created_at").alias("day"))
                  .agg(F.sum(row_cost()).cast("double").alias("cost")))
     span = daily.groupBy("model_id").agg(F.min("day").alias("first_day"))
@@ -54,25 +60,36 @@ def forecast_daily_cost(fact: DataFrame, as_of: str = "2026-01-01", horizon_days
 
 
 # ------------------------------------------------------------------ error anomalies
-def error_anomalies(events: DataFrame, z_threshold: float = 3.0) -> DataFrame:
+def error_anomalies(events: DataFrame, least_probability: float = 1e-6) -> DataFrame:
     """Score every minute between the first and last event: errors vs the same weekday-and-hour slot.
 
-    Expected level and spread are the mean and population standard deviation
-    of per-minute errors in the slot, empty minutes included as 0. The minute
-    range is calendar-sized; the slot table (168 rows) is broadcast.
+    ``expected`` is the mean number of errors per minute in the slot, minutes
+    without events included, and outages left out: minutes far above the plain
+    mean do not count. ``tail_probability`` is the chance of at least so many
+    errors at that level (Poisson); minutes below ``least_probability`` are
+    anomalies. The minute range is calendar-sized; the slot table (168 rows)
+    is broadcast.
     """
     per = (events.groupBy(floor_time("created_at", 60).alias("bucket_start"))
                  .agg(F.count_if(F.col("is_error")).alias("errors")))
     bounds = per.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
     minutes = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("bucket_start"))
+    slot = ["dow", "hour"]
     filled = (minutes.join(per, "bucket_start", "left").fillna(0, ["errors"])
                      .withColumn("dow", F.dayofweek("bucket_start")).withColumn("hour", F.hour("bucket_start")))
-    slots = filled.groupBy("dow", "hour").agg(F.avg("errors").alias("expected"),
-                                              F.stddev_pop("errors").alias("spread"))
-    scored = filled.join(F.broadcast(slots), ["dow", "hour"])
-    z = F.when(F.col("spread") > 0, (F.col("errors") - F.col("expected")) / F.col("spread"))
-    return scored.select("bucket_start", F.col("errors").cast("bigint"), "expected", "spread",
-                         z.alias("z_score"), F.coalesce(z > z_threshold, F.lit(False)).alias("is_anomaly"))
+    plain = filled.groupBy(*slot).agg(F.avg("errors").alias("mean"))
+    usual = F.col("errors") <= F.col("mean") + 5 * F.sqrt("mean") + 1
+    level = filled.join(F.broadcast(plain), slot).groupBy(*slot).agg(F.avg(F.when(usual, F.col("errors"))).alias("expected"))
+    # The sum of the probabilities of fewer errors; each term is the one before times expected / count.
+    fewer = F.aggregate(
+        F.when(F.col("errors") > 0, F.sequence(F.lit(1), F.col("errors"))).otherwise(F.array().cast("array<bigint>")),
+        F.struct(F.exp(-F.col("expected")).alias("term"), F.lit(0.0).alias("sum")),
+        lambda s, k: F.struct((s["term"] * F.col("expected") / k).alias("term"), (s["sum"] + s["term"]).alias("sum")),
+        lambda s: s["sum"])
+    return (filled.join(F.broadcast(level), slot)
+                  .select("bucket_start", F.col("errors").cast("bigint").alias("errors"), "expected",
+                          F.greatest(F.lit(0.0), 1 - fewer).alias("tail_probability"))
+                  .withColumn("is_anomaly", F.col("tail_probability") < least_probability))
 
 
 # ------------------------------------------------------------------ churn risk
@@ -127,11 +144,13 @@ def churn_risk(subscriptions: DataFrame, plans: DataFrame, messages: DataFrame,
     conv = conversations.select(F.col("id").alias("_cid"), F.col("user_id"))
     msg = (messages.join(conv, F.col("conversation_id") == F.col("_cid"))
                    .filter(F.col("user_id").isNotNull() & (F.col("created_at") < cut)))
-    rv = reviews.select(F.col("message_id"), rating_value("rating").alias("r")).filter(F.col("r").isNotNull())
+    rv = (reviews.filter(F.col("created_at") < cut).select("message_id", rating_value("rating").alias("r"))
+                 .groupBy("message_id").agg(F.count("r").alias("n_rated"), F.sum("r").alias("ratings")))
     msg = msg.join(rv, msg["id"] == rv["message_id"], "left")
     activity = (msg.groupBy("user_id", F.to_date("created_at").alias("day"))
                    .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_error").alias("errors"),
-                        F.count("r").alias("rated"), F.sum("r").alias("rating_sum")))
+                        F.sum("n_rated").alias("rated"), F.sum("ratings").alias("rating_sum"))
+                   .checkpoint())  # read by every pass of the fit and by the scoring
     ptypes = plans.select(F.col("id").alias("plan_id"), "plan_type")
     terms = (subscriptions.filter(F.col("user_id").isNotNull())
                           .select(F.col("id").alias("term_id"), "user_id", "plan_id", "start_time", "end_time")

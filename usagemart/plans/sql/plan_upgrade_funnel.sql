@@ -5,6 +5,6 @@ lv AS (SELECT *, CASE plan_type WHEN 'Free' THEN 1 WHEN 'Basic' THEN 2 WHEN 'Ult
 SELECT strftime(b.start_time, '%Y-%m') AS month, a.plan_type AS from_plan_type, b.plan_type AS to_plan_type,
        CASE WHEN a.lvl IS NULL OR b.lvl IS NULL THEN NULL WHEN b.lvl > a.lvl THEN 'upgrade'
             WHEN b.lvl < a.lvl THEN 'downgrade' ELSE 'same' END AS move,
-       count(*) AS users
+       count(DISTINCT b.user_id) AS users, count(*) AS moves
 FROM lv a JOIN lv b ON a.user_id = b.user_id AND b.version = a.version + 1
 GROUP BY 1, 2, 3, 4

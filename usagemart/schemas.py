@@ -140,7 +140,6 @@ PIPELINE_LOGS = struct(
 # Declared lengths of the varchar columns that carry one.
 MAX_LENGTHS = {
     "dim_models": {"model_id": 50, "provider": 100},
-    "pipeline_logs": {"proc_name": 100, "status": 20},
 }
 
 # ---------------------------------------------------------------- change feed payloads

@@ -2,9 +2,9 @@
 
 Source: Parquet files of change events in one folder, read with the declared
 ``cdc_log`` schema (new files are picked up as they land). Redelivered
-changes share their ``lsn`` and are dropped with
-``dropDuplicatesWithinWatermark`` on the commit time, so the de-duplication
-state stays bounded by the watermark delay.
+changes share their ``lsn`` and commit time: each batch drops those that an
+earlier batch brought, looking only at the commit dates it holds. Nothing is
+dropped for being late.
 
 Sinks are written with ``foreachBatch`` into one folder per batch id,
 overwritten on replay: after a restart from the checkpoint, a batch that was
@@ -37,19 +37,36 @@ from usagemart.streaming.events import MAX_LAG_SECONDS
 
 def change_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Change events as a stream, declared schema, one file or more per micro-batch."""
+    """Change events as a stream, declared schema, one file or more per micro-batch; ``folder`` may be one file."""
+    from usagemart.operators.publish import _fs
+    fs, path = _fs(spark, folder)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():  # a streaming source needs the folder
+        folder, glob = path.getParent().toString(), path.getName()
     r = spark.readStream.schema(SOURCE["cdc_log"]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
 
 
-def without_redeliveries(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop changes whose lsn was already seen within ``delay`` of commit time."""
-    return (stream.withColumn("_commit", F.col("commit_ts").cast("timestamp"))
-                  .withWatermark("_commit", delay)
-                  .dropDuplicatesWithinWatermark(["lsn"])
-                  .drop("_commit"))
+def first_deliveries(batch: DataFrame, dest: str, batch_id: int) -> DataFrame:
+    """The changes of a batch that no earlier batch has brought, each lsn once, however late or out of order.
+
+    Copies of a change share its commit time, so the lsns seen are kept by
+    commit date under ``dest/seen`` and a batch is compared only with those of
+    its own dates. A batch that is run again ignores what it wrote before.
+    """
+    from usagemart.operators.publish import _fs
+    spark, seen = batch.sparkSession, f"{dest.rstrip('/')}/seen"
+    changes = batch.dropDuplicates(["lsn"]).withColumn("commit_date", F.to_date("commit_ts"))
+    fs, p = _fs(spark, seen)
+    if fs.exists(p):
+        dates = [r[0] for r in changes.select("commit_date").distinct().collect()]
+        before = (spark.read.schema("lsn bigint, batch_id long, commit_date date").parquet(seen)
+                       .filter((F.col("batch_id") < batch_id) & F.col("commit_date").isin(dates)))
+        changes = changes.join(before.select("commit_date", "lsn"), ["commit_date", "lsn"], "left_anti")
+    changes.select("lsn", "commit_date").write.mode("overwrite").partitionBy("commit_date") \
+        .parquet(_batch_path(dest, "seen", batch_id))
+    return changes.select(*batch.columns)
 
 
 def _run(df: DataFrame, fn, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -81,9 +98,9 @@ LANDED_MESSAGES = ("lsn bigint, commit_ts timestamp_ntz, id string, conversation
 
 def land_batch(batch: DataFrame, dest: str, batch_id: int) -> None:
     """Write one batch of changes; message and user rows are partitioned by the date of created_at."""
-    batch.persist()
+    batch = first_deliveries(batch, dest, batch_id).persist()
     try:
-        ev.message_events(batch).withColumn("created_date", F.to_date("created_at")) \
+        ev.message_events(batch, creates_only=False).withColumn("created_date", F.to_date("created_at")) \
           .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "messages", batch_id))
         ev.user_events(batch, creates_only=False).withColumn("created_date", F.to_date("created_at")) \
           .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "users", batch_id))
@@ -94,26 +111,26 @@ def land_batch(batch: DataFrame, dest: str, batch_id: int) -> None:
 
 
 def land_changes(stream: DataFrame, dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Land de-duplicated changes as typed tables ``dest/{messages,users,user_subscriptions}``."""
-    return _run(without_redeliveries(stream), lambda b, i: land_batch(b, dest, i), checkpoint, available_now)
+    """Land creations, updates and deletes, each once, as typed tables ``dest/{messages,users,user_subscriptions}``."""
+    return _run(stream, lambda b, i: land_batch(b, dest, i), checkpoint, available_now)
 
 
 def landed_messages(spark: SparkSession, dest: str) -> DataFrame:
-    """The landed message table (every batch), in its declared column order."""
-    return read_batches(spark, dest, "messages", LANDED_MESSAGES + ", created_date date") \
+    """The message creations that landed (every batch), in their declared column order."""
+    return read_batches(spark, dest, "messages", LANDED_MESSAGES + ", op string, created_date date").filter("op = 'c'") \
         .select(*[c.strip().split(" ")[0] for c in LANDED_MESSAGES.split(",")])
 
 
 def landed_since(spark: SparkSession, dest: str, table: str, as_of: str, seconds: int) -> DataFrame:
-    """Landed rows created at or after ``as_of`` minus ``seconds`` (no upper bound).
+    """Landed creations dated at or after ``as_of`` minus ``seconds`` (no upper bound).
 
     The bound is applied to the created_date partition column as well, so only
     the partitions of the look-back days (and any later ones) are read.
     """
     start = plus_seconds(F.lit(as_of).cast("timestamp_ntz"), -seconds)
     rows = spark.read.parquet(f"{dest.rstrip('/')}/{table}")
-    return rows.filter((F.col("created_date") >= F.to_date(start)) & (F.col("created_at") >= start)) \
-               .drop("batch_id", "created_date")
+    return rows.filter((F.col("created_date") >= F.to_date(start)) & (F.col("created_at") >= start)
+                       & (F.col("op") == "c")).drop("batch_id", "created_date", "op")
 
 
 # ------------------------------------------------------------------ current state
@@ -137,7 +154,7 @@ def merge_subscriptions(stream: DataFrame, state_root: str, checkpoint: str,
         state = latest_per_key(changes, ["row_id"], ["lsn"])
         store.publish(state.select(*cols), "subscriptions_state")
 
-    return _run(without_redeliveries(stream), merge, checkpoint, available_now)
+    return _run(stream, merge, checkpoint, available_now)
 
 
 def current_subscriptions_table(spark: SparkSession, state_root: str) -> DataFrame:
@@ -175,7 +192,7 @@ def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now:
     from usagemart.streaming import live
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = first_deliveries(batch, dest, batch_id).persist()
         try:
             def out(df: DataFrame, table: str) -> None:
                 df.write.mode("overwrite").parquet(_batch_path(dest, table, batch_id))
@@ -197,7 +214,7 @@ def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now:
         finally:
             batch.unpersist()
 
-    return _run(without_redeliveries(stream), write, checkpoint, available_now)
+    return _run(stream, write, checkpoint, available_now)
 
 
 def model_hour_totals(spark: SparkSession, dest: str) -> DataFrame:
@@ -285,12 +302,13 @@ def alert_stream(stream: DataFrame, dest: str, checkpoint: str, threshold: int =
                  available_now: bool = True, slide_seconds: int | None = None) -> StreamingQuery:
     """Count minutes per batch, then send the alerts that became final (tumbling, or sliding by ``slide_seconds``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(batch, dest, batch_id)
         minute_partials(batch).write.mode("overwrite").parquet(_batch_path(dest, "minutes", batch_id))
         batch.agg(F.max("commit_ts").alias("max_commit")).write.mode("overwrite") \
              .parquet(_batch_path(dest, "progress", batch_id))
         emit_alerts(batch.sparkSession, dest, batch_id, threshold, slide_seconds=slide_seconds)
 
-    return _run(without_redeliveries(stream), write, checkpoint, available_now)
+    return _run(stream, write, checkpoint, available_now)
 
 
 def sent_alerts(spark: SparkSession, dest: str) -> DataFrame:
