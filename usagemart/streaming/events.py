@@ -42,7 +42,7 @@ def message_events(changes: DataFrame, creates_only: bool = True) -> DataFrame:
     """Message creations with typed payload fields; or all message changes, with their op (deletes have only an id)."""
     p = _parsed(changes, "messages", MESSAGE_PAYLOAD, creates_only)
     return p.select(
-        "lsn", "commit_ts", *([] if creates_only else ["op"]), F.coalesce("p.id", "row_id").alias("id"), F.col("p.conversation_id").alias("conversation_id"),
+        "lsn", "commit_ts", *([] if creates_only else ["op"]), F.when(F.col("op") == "d", F.col("row_id")).otherwise(F.col("p.id")).alias("id"), F.col("p.conversation_id").alias("conversation_id"),
         F.col("p.model_id").alias("model_id"), F.col("p.prompt_tokens").alias("prompt_tokens"),
         F.col("p.completion_tokens").alias("completion_tokens"), F.col("p.is_error").alias("is_error"),
         F.col("p.is_attached_file").alias("is_attached_file"),
@@ -53,7 +53,7 @@ def message_events(changes: DataFrame, creates_only: bool = True) -> DataFrame:
 def user_events(changes: DataFrame, creates_only: bool = True) -> DataFrame:
     """User sign-ups with typed payload fields (a deleted user has only its id)."""
     p = _parsed(changes, "users", USER_PAYLOAD, creates_only)
-    return p.select("lsn", "commit_ts", "op", F.coalesce("p.id", "row_id").alias("id"), F.col("p.handle").alias("handle"),
+    return p.select("lsn", "commit_ts", "op", F.when(F.col("op") == "d", F.col("row_id")).otherwise(F.col("p.id")).alias("id"), F.col("p.handle").alias("handle"),
                     F.col("p.grade").alias("grade"), F.col("p.signup_source").alias("signup_source"),
                     _ts(F.col("p.created_at")).alias("created_at"), _ts(F.col("p.updated_at")).alias("updated_at"))
 
