@@ -59,13 +59,14 @@ def test_heavy_users_guarantee(spark, scale):
         assert abs(est - exact[u]) <= 0.001 * total
 
 
-def test_heavy_users_small_partitions_keep_the_bound(spark):
-    """With few counters per partition the summaries must still under-count by at most total / (k + 1)."""
-    rows = [("u%d" % (i % 7),) for i in range(700)] + [("hot",)] * 300  # invented user ids
-    df = spark.createDataFrame(rows, "user_id string").repartition(4)
-    summaries = df.mapInPandas(approx._misra_gries(3), "user_id string, count long")
-    est = {r.user_id: r.c for r in summaries.groupBy("user_id").agg(F.sum("count").alias("c")).collect()}
-    assert 300 - est.get("hot", 0) <= 1000 / 4
+def test_heavy_users_with_more_users_than_the_sketch_tracks(spark):
+    """The sketch drops rare users, and misses a frequent one's count by no more than its bound."""
+    rows = [("hot", "hot")] * 300 + [(f"c{i}", f"u{i}") for i in range(650)] + [("nobody", None)] * 50  # made-up ids
+    sent = spark.createDataFrame(rows, "conversation_id string, user_id string").repartition(4)
+    conversations = sent.select(F.col("conversation_id").alias("id"), "user_id").distinct()
+    found = approx.approx_heavy_users(sent, conversations, report_share=0.1, tracked=64).collect()
+    assert [r.user_id for r in found] == ["hot"]
+    assert abs(found[0].approx_messages - 300) <= 3.5 * 1000 / 64
 
 
 def test_sampled_cost_keeps_about_one_percent(spark):

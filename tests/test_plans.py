@@ -10,7 +10,6 @@ from usagemart import jobs
 # Jobs that write tables or train a model are checked elsewhere; their plans are not one DataFrame.
 WRITERS = {"ingest_raw_snapshot", "nightly_mart_refresh", "audited_mart_load", "refresh_reports",
            "cdc_land_changes", "churn_risk_scores"}
-PYTHON_ALLOWED = {"approx_heavy_users"}  # per-partition Misra-Gries summaries (mapInPandas)
 
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
@@ -23,6 +22,15 @@ def test_no_cartesian_nested_loop_or_python(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    if name not in PYTHON_ALLOWED:
-        for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-            assert op not in plan, op
+    for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert op not in plan, op
+
+
+def test_reports_read_only_their_columns_of_the_fact(spark):
+    plan = jobs.total_token_cost(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "prompt_token_prices" in plan and "last_category" not in plan and "conversation_id" not in plan
+
+
+def test_integrity_check_reads_the_fact_once(spark):
+    plan = jobs.check_star_integrity(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("usagemart-fact-") == 1

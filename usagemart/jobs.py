@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.plans import approx, checks, models_dim, reports, staging, users_dim
+from usagemart.plans import approx, checks, models_dim, reconcile, reports, spend, staging, users_dim
 from usagemart.plans import audit as audit_plans
 from usagemart.plans.mart import Mart
 from usagemart.session import configure
@@ -19,7 +19,7 @@ from usagemart.streaming import events as ev
 from usagemart.streaming import live, tiles
 
 
-_MARTS: dict[tuple, Mart] = {}
+_MARTS: dict[tuple, tuple[tuple, Mart]] = {}
 
 
 def _mart(spark: SparkSession, root: str, boundary: str = "midnight") -> Mart:
@@ -27,14 +27,14 @@ def _mart(spark: SparkSession, root: str, boundary: str = "midnight") -> Mart:
 
     Jobs in one session share it, as reports share the published mart of a
     nightly load: dimensions are built (and checkpointed) once per snapshot
-    of the sources. The key includes the size and modification time of every
-    source file, so any change to the sources builds a new one.
+    of the sources. A change in the size or modification time of any source
+    file builds a new one in its place.
     """
     configure(spark)
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), boundary, source_fingerprint(spark, root))
-    if key not in _MARTS:
-        _MARTS[key] = Mart(spark, root, boundary)
-    return _MARTS[key]
+    key, state = (spark.sparkContext.applicationId, root.rstrip("/"), boundary), source_fingerprint(spark, root)
+    if key not in _MARTS or _MARTS[key][0] != state:
+        _MARTS[key] = (state, Mart(spark, root, boundary))
+    return _MARTS[key][1]
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> tuple:
@@ -79,6 +79,12 @@ def stage_app_reviews(spark, root):
     return _mart(spark, root).app_reviews
 
 
+def typed_feedback(spark, root):
+    """All reviews with whole-number ratings; those whose rating is something else are marked."""
+    src = _src(spark, root)
+    return staging.typed_feedback(src.message_reviews, src.app_reviews)
+
+
 def stage_users(spark, root):
     return _mart(spark, root).users
 
@@ -234,7 +240,31 @@ def repricing_impact(spark, root):
     return reports.repricing_impact(m.fact, m.dim_models)
 
 
+def slice_star_measures(spark, root, by: tuple[str, ...] = ("active_status", "provider", "day_name")):
+    """Messages, errors, users and cost by every combination of the given user, model and calendar attributes."""
+    m = _mart(spark, root)
+    return reports.slice_measures(m.fact, m.dim_users, m.dim_models, m.dim_date, by)
+
+
+def model_switch_costs(spark, root):
+    """What each month's messages would have cost on the other models on offer."""
+    m = _mart(spark, root)
+    return spend.model_switch_costs(staging.consistent_messages(m.messages), m.src.model_snapshots)
+
+
+def quota_breaches(spark, root):
+    """When users went past their plan's monthly tokens, and what they were served afterwards."""
+    m = _mart(spark, root)
+    return spend.quota_breaches(staging.consistent_messages(m.messages), m.conversations, m.subscriptions, m.plans)
+
+
 # ------------------------------------------------------------------ checks
+def reconcile_live_with_mart(spark, root):
+    """How far, and why, the live messages and the fact disagree on each day."""
+    m = _mart(spark, root)
+    return reconcile.reconcile(reconcile.live_messages(m.src.landed_messages, m.src.cdc_log), m.messages)
+
+
 def check_star_integrity(spark, root):
     m = _mart(spark, root)
     return checks.star_integrity(m.fact, m.dim_users, m.dim_models, m.dim_date)
@@ -380,6 +410,14 @@ def live_token_spend(spark, root):
     return live.live_token_spend(_counting_messages(spark, root), prices)
 
 
+def live_cost_alerts(spark, root, factor: int = 3):
+    """Hours whose token spend exceeds a multiple of the same hour a week before."""
+    m = _mart(spark, root)
+    landed = ev.distinct_changes(m.src.landed_messages.where("op = 'c'"))
+    created = landed.unionByName(_messages(spark, root), allowMissingColumns=True)
+    return live.cost_alerts(live.live_token_spend(ev.counting(created), reports.current_prices(m.dim_models)), factor)
+
+
 def signups_per_hour(spark, root):
     users = ev.counting(_users(spark, root), "created_at")
     subs = ev.counting(_subscriptions(spark, root), "start_time")

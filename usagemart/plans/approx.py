@@ -3,7 +3,7 @@
 * distinct users per day: HyperLogLog sketches (``hll_sketch_agg``, exact coupon lists
   at small counts, about 0.8% relative error at large ones);
 * token percentiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy users: mergeable Misra-Gries summaries, one per partition;
+* heavy users: a frequent-items sketch (``approx_top_k``);
 * monthly cost: a Bernoulli sample of fact rows scaled back up.
 
 All of them are single-pass aggregations with bounded per-group state.
@@ -11,18 +11,11 @@ All of them are single-pass aggregations with bounded per-group state.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemart.functions.columns import month_key, row_cost
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 
 
@@ -44,45 +37,21 @@ def approx_token_percentiles(fact: DataFrame, accuracy: int = 10_000) -> DataFra
         *[F.col("c")[i].cast("int").alias(f"completion_p{int(q * 100)}") for i, q in enumerate(qs)])
 
 
-def _misra_gries(k: int):
-    """Per partition: exact counts of each batch, merged and pruned to k counters.
-
-    Pruning subtracts the (k+1)-th largest count from every counter and keeps
-    the positive ones, so each key is under-counted by at most rows / (k + 1).
-    """
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        kept = counts[counts > cut] - cut
-        return kept
-
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            keys = pdf["user_id"].dropna()
-            if keys.empty:
-                continue
-            acc = prune(acc.add(keys.value_counts(), fill_value=0).astype("int64"))
-        yield pd.DataFrame({"user_id": acc.index.astype(str), "count": acc.values.astype("int64")})
-
-    return summarize
-
-
-def approx_heavy_users(messages: DataFrame, conversations: DataFrame, k: int = 2_000,
-                       report_share: float = 0.0075) -> DataFrame:
-    """Users behind at least ``report_share`` of all messages, estimated with Misra-Gries.
+def approx_heavy_users(messages: DataFrame, conversations: DataFrame, report_share: float = 0.0075,
+                       tracked: int = 10_000) -> DataFrame:
+    """Users behind at least ``report_share`` of all messages, estimated with a frequent-items sketch.
 
-    With k counters per partition the summed estimates under-count by at most
-    total / (k + 1) (0.05% of all messages for k = 2000), so reporting at
-    0.75% returns every user above 1% and none below 0.5%.
+    A sketch of ``tracked`` items misses a count by a few hundredths of a percent
+    of all messages, so reporting at 0.75% returns every user above 1% and none
+    below 0.5%. One pass gives the sketch and the total.
     """
     conv = conversations.select(F.col("id").alias("_cid"), "user_id")
     owned = messages.select("conversation_id").join(conv, F.col("conversation_id") == F.col("_cid"), "left")
-    summaries = owned.select("user_id").mapInPandas(_misra_gries(k), "user_id string, count long")
-    estimates = summaries.groupBy("user_id").agg(F.sum("count").cast("double").alias("approx_messages"))
-    total = messages.count()
-    return estimates.filter(F.col("approx_messages") >= F.lit(report_share * total))
+    most = int(1 / report_share) + 2  # more users cannot have that share, with one place for messages of nobody
+    top = owned.agg(F.call_function("approx_top_k", F.col("user_id"), F.lit(most), F.lit(tracked)).alias("top"),
+                    F.count(F.lit(1)).alias("total"))
+    return (top.select("total", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= report_share * F.col("total")))
+               .select(F.col("item").alias("user_id"), F.col("count").cast("double").alias("approx_messages")))
 
 
 def sampled_cost_estimate(fact: DataFrame, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:

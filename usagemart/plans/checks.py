@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _named_counts(pairs: list[tuple[str, DataFrame]], value: str) -> DataFrame:
-    """Stack one single-row count per check into (check_name, value) rows."""
-    parts = [df.select(F.lit(name).alias("check_name"), F.col("n").cast("bigint").alias(value))
-             for name, df in pairs]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
+def _as_rows(counts: list[DataFrame], value: str) -> DataFrame:
+    """One (check_name, value) row per column of these single-row frames of counts."""
+    return reduce(DataFrame.unionByName, [
+        c.select(*[F.col(n).cast("bigint").alias(n) for n in c.columns]).unpivot([], c.columns, "check_name", value)
+        for c in counts])
 
 
 def overlapping_version_pairs(dim_models: DataFrame) -> DataFrame:
@@ -43,26 +39,25 @@ def overlapping_version_pairs(dim_models: DataFrame) -> DataFrame:
 def star_integrity(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame,
                    dim_date: DataFrame) -> DataFrame:
     """Duplicate keys, null keys, orphan dates and bad price intervals, one row per check."""
-    dup_ids = fact.groupBy("id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    orphan_dates = fact.join(dim_date.select("date_key"), "date_key", "left_anti")
-    multi_current = (dim_models.filter(F.col("is_current") == 1).groupBy("model_id")
-                               .agg(F.count(F.lit(1)).alias("c")).filter("c > 1"))
-    dup_users = dim_users.groupBy("user_id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    # Fact null-key counts share one scan of the fact.
-    fact_nulls = fact.agg(F.count_if(F.col("user_sk").isNull()).alias("u"),
-                          F.count_if(F.col("model_sk").isNull()).alias("m"))
-    pairs = [
-        ("fact_duplicate_id", _count(dup_ids)),
-        ("fact_null_user_sk", fact_nulls.select(F.col("u").alias("n"))),
-        ("fact_null_model_sk", fact_nulls.select(F.col("m").alias("n"))),
-        ("fact_orphan_date_key", _count(orphan_dates)),
-        ("models_inverted_interval",
-         _count(dim_models.filter(F.col("effective_end_date") < F.col("effective_start_date")))),
-        ("models_overlapping_pair", _count(overlapping_version_pairs(dim_models))),
-        ("models_multiple_current", _count(multi_current)),
-        ("users_duplicate_id", _count(dup_users)),
-    ]
-    return _named_counts(pairs, "violations")
+    # The calendar has one row per day. One grouping by id answers all questions about the fact.
+    dates = dim_date.select(F.col("date_key").alias("_date")).distinct()
+    per_id = (fact.select("id", "user_sk", "model_sk", "date_key")
+                  .join(F.broadcast(dates), F.col("date_key") == F.col("_date"), "left").groupBy("id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("user_sk").isNull()).alias("no_user"),
+                       F.count_if(F.col("model_sk").isNull()).alias("no_model"), F.count_if(F.col("_date").isNull()).alias("no_date")))
+    of_fact = per_id.agg(F.count_if(F.col("n") > 1).alias("fact_duplicate_id"),
+                         F.coalesce(F.sum("no_user"), F.lit(0)).alias("fact_null_user_sk"),
+                         F.coalesce(F.sum("no_model"), F.lit(0)).alias("fact_null_model_sk"),
+                         F.coalesce(F.sum("no_date"), F.lit(0)).alias("fact_orphan_date_key"))
+    current = (dim_models.groupBy("model_id")
+                         .agg(F.count_if(F.col("effective_end_date") < F.col("effective_start_date")).alias("inverted"),
+                              F.count_if(F.col("is_current") == 1).alias("current")))
+    of_models = current.agg(F.coalesce(F.sum("inverted"), F.lit(0)).alias("models_inverted_interval"),
+                            F.count_if(F.col("current") > 1).alias("models_multiple_current"))
+    overlaps = overlapping_version_pairs(dim_models).agg(F.count(F.lit(1)).alias("models_overlapping_pair"))
+    of_users = (dim_users.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                         .agg(F.count_if(F.col("n") > 1).alias("users_duplicate_id")))
+    return _as_rows([of_fact, of_models, overlaps, of_users], "violations")
 
 
 STANDARD_TERM_MONTHS = {"Basic": 3, "Ultra": 12, "Free": 18}  # documented plan lengths
@@ -94,37 +89,25 @@ def orphan_counts(messages: DataFrame, conversations: DataFrame, users: DataFram
                   app_reviews: DataFrame) -> DataFrame:
     """Rows whose references or times break the source relationships, one row per check."""
     conv = conversations.select(F.col("id").alias("_cid"), F.col("created_at").alias("_cat"))
-    m_conv = messages.join(conv, messages["conversation_id"] == conv["_cid"], "left")
-    msg_checks = m_conv.agg(
-        F.count_if(F.col("_cid").isNull()).alias("unknown"),
-        F.count_if(F.col("_cat") > F.col("created_at")).alias("before"))
+    of_messages = messages.join(conv, F.col("conversation_id") == F.col("_cid"), "left").agg(
+        F.count_if(F.col("_cid").isNull()).alias("message_unknown_conversation"),
+        F.count_if(F.col("_cat") > F.col("created_at")).alias("message_before_conversation"))
     user_ids = users.select(F.col("id").alias("_uid")).distinct()
-    conv_users = conversations.join(user_ids, conversations["user_id"] == user_ids["_uid"], "left")
-    conv_checks = conv_users.agg(
-        F.count_if(F.col("user_id").isNotNull() & F.col("_uid").isNull()).alias("unknown"),
-        F.count_if(F.col("user_id").isNull()).alias("nulls"))
-    sub_unknown_user = subscriptions.join(user_ids, subscriptions["user_id"] == user_ids["_uid"], "left_anti")
+    of_conversations = conversations.join(user_ids, F.col("user_id") == F.col("_uid"), "left").agg(
+        F.count_if(F.col("user_id").isNotNull() & F.col("_uid").isNull()).alias("conversation_unknown_user"),
+        F.count_if(F.col("user_id").isNull()).alias("conversation_null_user"))
     plan_ids = plans.select(F.col("id").alias("_pid"))
-    sub_unknown_plan = subscriptions.join(F.broadcast(plan_ids), subscriptions["plan_id"] == plan_ids["_pid"],
-                                          "left_anti")
-    msg_times = messages.select(F.col("id").alias("_mid"), F.col("created_at").alias("_mat")).distinct()
-    r_msg = reviews.join(msg_times, reviews["message_id"] == msg_times["_mid"], "left")
-    review_checks = r_msg.agg(
-        F.count_if(F.col("_mid").isNull()).alias("unknown"),
-        F.count_if(F.col("created_at") < F.col("_mat")).alias("before"))
-    app_unknown = app_reviews.join(user_ids, app_reviews["user_id"] == user_ids["_uid"], "left_anti")
-    pairs = [
-        ("message_unknown_conversation", msg_checks.select(F.col("unknown").alias("n"))),
-        ("message_before_conversation", msg_checks.select(F.col("before").alias("n"))),
-        ("conversation_unknown_user", conv_checks.select(F.col("unknown").alias("n"))),
-        ("conversation_null_user", conv_checks.select(F.col("nulls").alias("n"))),
-        ("subscription_unknown_user", _count(sub_unknown_user)),
-        ("subscription_unknown_plan", _count(sub_unknown_plan)),
-        ("review_unknown_message", review_checks.select(F.col("unknown").alias("n"))),
-        ("review_before_message", review_checks.select(F.col("before").alias("n"))),
-        ("app_review_unknown_user", _count(app_unknown)),
-    ]
-    return _named_counts(pairs, "rows")
+    of_subscriptions = (subscriptions.join(user_ids, F.col("user_id") == F.col("_uid"), "left")
+                        .join(F.broadcast(plan_ids), F.col("plan_id") == F.col("_pid"), "left").agg(
+        F.count_if(F.col("_uid").isNull()).alias("subscription_unknown_user"),
+        F.count_if(F.col("_pid").isNull()).alias("subscription_unknown_plan")))
+    times = messages.select(F.col("id").alias("_mid"), F.col("created_at").alias("_mat"))
+    of_reviews = reviews.join(times, F.col("message_id") == F.col("_mid"), "left").agg(
+        F.count_if(F.col("_mid").isNull()).alias("review_unknown_message"),
+        F.count_if(F.col("created_at") < F.col("_mat")).alias("review_before_message"))
+    of_app_reviews = (app_reviews.join(user_ids, F.col("user_id") == F.col("_uid"), "left_anti")
+                                 .agg(F.count(F.lit(1)).alias("app_review_unknown_user")))
+    return _as_rows([of_messages, of_conversations, of_subscriptions, of_reviews, of_app_reviews], "rows")
 
 
 def users_without_subscription(users: DataFrame, subscriptions: DataFrame, conversations: DataFrame,

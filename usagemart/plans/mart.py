@@ -2,10 +2,10 @@
 
 ``Mart`` wires the staging, dimension and fact builders together and builds
 each piece lazily, at most once per object, so a report asks for ``mart.fact``
-and gets exactly the plan it needs and nothing more. The price versions and
-the fact are materialized with a reliable checkpoint when first built, like
-the mart tables a nightly load publishes: every report then reads them
-instead of recomputing the joins.
+and gets exactly the plan it needs and nothing more. The price versions are
+checkpointed and the fact is written as Parquet when first built, like the
+mart tables a nightly load publishes: every report then reads the columns it
+needs instead of recomputing the joins.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from usagemart.plans import calendar, fact, models_dim, staging, users_dim
+from usagemart.schemas import FACT_MESSAGES
+from usagemart.session import scratch_path
 from usagemart.sources.tables import Sources
 
 
@@ -70,7 +72,9 @@ class Mart:
     # ---------------------------------------------------------- fact
     @cached_property
     def fact(self) -> DataFrame:
-        """The message fact, materialized once (reliable checkpoint) and read by every report."""
+        """The message fact, written once to the shared folder as Parquet and read by every report."""
         built = fact.build_fact(self.messages, self.conversations, self.message_reviews,
                                 self.dim_users, self.dim_models, self.boundary)
-        return built.checkpoint(eager=True)
+        path = scratch_path(self.spark, "fact")
+        built.write.parquet(path)
+        return self.spark.read.schema(FACT_MESSAGES).parquet(path)

@@ -115,6 +115,9 @@ class NightlyLoad:
     def stage(self, raw: dict[str, DataFrame]) -> None:
         for name, fn in STAGERS.items():
             self.staging.publish(fn(raw[name]), name)
+        feedback = staging.typed_feedback(raw["message_reviews"], raw["app_reviews"])
+        self.staging.publish(feedback.where("not rejected").drop("rejected"), "feedback")
+        self.staging.publish(feedback.where("rejected").drop("rejected", "rating"), "feedback_rejects")
         self.staging.publish(raw["plans"], "plans")
         self.staging.publish(raw["model_snapshots"], "model_snapshots")
 

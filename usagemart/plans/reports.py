@@ -8,6 +8,8 @@ month or group), never on fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,45 @@ from usagemart.functions.columns import (
 from usagemart.schemas import TOTAL
 
 
-def star_join(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The fact with the attributes of its three dimensions, so any of them can slice a measure.
+STAR_ATTRIBUTES = ("user_id", "plan_type", "active_status", "monthly_token_limit", "provider", "max_context_window",
+                   "full_date", "year", "quarter", "month", "day_of_week", "is_weekend")
+
+
+def star_join(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame, dim_date: DataFrame,
+              attributes: Sequence[str] = STAR_ATTRIBUTES) -> DataFrame:
+    """The fact, or sums of it by its keys, with attributes of its three dimensions, so any of them can slice a measure.
 
     Left joins keep facts with null keys in every total. The price versions and
     the calendar grow with models and days only and are broadcast; the user
     dimension grows with the data and joins by shuffle.
     """
-    users = dim_users.select("user_sk", "user_id", "plan_type", "active_status", "monthly_token_limit")
-    models = dim_models.select("model_sk", "provider", "max_context_window")
-    dates = dim_date.select("date_key", "full_date", "year", "quarter", "month", "day_of_week", "is_weekend")
-    return (fact.join(F.broadcast(models), "model_sk", "left")
-                .join(F.broadcast(dates), "date_key", "left")
-                .join(users, "user_sk", "left"))
+    dims = {"model_sk": dim_models, "date_key": dim_date, "user_sk": dim_users}
+    if unknown := set(attributes) - {c for dim in dims.values() for c in dim.columns}:
+        raise ValueError(f"no dimension has {sorted(unknown)}")
+    for key, dim in dims.items():
+        wanted = dim.select(key, *[c for c in attributes if c in dim.columns and c != key])
+        fact = fact.join(wanted if key == "user_sk" else F.broadcast(wanted), key, "left")
+    return fact
+
+
+def slice_measures(fact: DataFrame, dim_users: DataFrame, dim_models: DataFrame, dim_date: DataFrame,
+                   by: Sequence[str]) -> DataFrame:
+    """Messages, errors, active users and cost for every subset of the attributes ``by`` of the three dimensions.
+
+    ``sliced_by`` names the subset; the other attributes are null there. The
+    fact is summed by its keys before users are joined, so a user with many
+    messages brings few rows to the join and to the subsets.
+    """
+    sums = (fact.groupBy("user_sk", "model_sk", "date_key")
+                .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_error").alias("_errors"), F.sum(row_cost()).alias("_cost"))
+                .withColumn("_user", F.col("user_sk")))
+    sliced = star_join(sums, dim_users, dim_models, dim_date, by)
+    name = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    out = (sliced.cube(*by) if by else sliced.groupBy()).agg(
+        name.alias("sliced_by"), F.sum("_n").alias("messages"), F.sum("_errors").alias("errors"),
+        F.count_distinct("_user").alias("active_users"), F.sum("_cost").cast(TOTAL).alias("total_cost"))
+    rate = 100.0 * safe_ratio(F.col("errors"), F.col("messages"))
+    return out.select("sliced_by", *by, "messages", "errors", rate.alias("error_rate_pct"), "active_users", "total_cost")
 
 
 def _running(order: str):
@@ -169,12 +197,15 @@ def monthly_token_usage_vs_limit(fact: DataFrame, dim_users: DataFrame) -> DataF
 
 
 def cost_by_plan_type(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Messages, distinct users and cost per (month, plan_type of the user)."""
-    du = dim_users.select("user_sk", "plan_type")
-    j = fact.join(du, "user_sk", "left")
-    return (j.groupBy(month_key("message_created_at").alias("month"), "plan_type")
-             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("user_sk").alias("users"),
-                  F.sum(row_cost()).cast(TOTAL).alias("total_cost")))
+    """Messages, distinct users and cost per (month, plan_type of the user).
+
+    The fact is summed per month and user first, so users are joined to those sums only.
+    """
+    per_user = (fact.groupBy(month_key("message_created_at").alias("month"), "user_sk")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(row_cost()).alias("cost")))
+    return (per_user.join(dim_users.select("user_sk", "plan_type"), "user_sk", "left").groupBy("month", "plan_type")
+                    .agg(F.sum("n").alias("messages"), F.count("user_sk").alias("users"),
+                         F.sum("cost").cast(TOTAL).alias("total_cost")))
 
 
 def model_usage_mix(staged_messages: DataFrame) -> DataFrame:
@@ -238,20 +269,27 @@ def top_users_by_cost(fact: DataFrame, dim_users: DataFrame, n: int = 100) -> Da
 def dau_mau_stickiness(fact: DataFrame, window_days: int = 30) -> DataFrame:
     """Per day, distinct users that day and over the trailing window, and their ratio.
 
-    Each (user, active day) pair is spread over the window_days days it
-    counts toward, so the trailing distinct count is an ordinary grouped
-    distinct count; the expansion is bounded by window_days per pair.
+    A user enters the trailing count on an active day and leaves it
+    ``window_days`` after the last one, unless active again by then. Entries
+    and exits are summed per day, and their running total is the count.
     """
-    pairs = (fact.filter(F.col("user_sk").isNotNull())
-                 .select("user_sk", F.to_date("message_created_at").alias("d")).distinct())
-    bounds = pairs.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    dau = pairs.groupBy(F.col("d").alias("day")).agg(F.count(F.lit(1)).alias("dau"))
-    spread = pairs.select("user_sk", F.explode(F.sequence("d", F.date_add("d", window_days - 1))).alias("day"))
-    mau = spread.groupBy("day").agg(F.count_distinct("user_sk").alias("mau"))
-    out = days.join(dau, "day", "left").join(mau, "day", "left").fillna(0, ["dau", "mau"])
-    return out.select("day", F.col("dau").cast("bigint"), F.col("mau").cast("bigint"),
-                      safe_ratio(F.col("dau"), F.col("mau")).alias("stickiness"))
+    active = (fact.filter(F.col("user_sk").isNotNull())
+                  .select("user_sk", F.to_date("message_created_at").alias("d")).distinct())
+    of_user = Window.partitionBy("user_sk").orderBy("d")
+    enters = F.coalesce(F.date_diff("d", F.lag("d").over(of_user)) >= window_days, F.lit(True))
+    leaves = F.coalesce(F.date_diff(F.lead("d").over(of_user), "d") >= window_days, F.lit(True))
+    moves = active.select("d", enters.alias("enters"), leaves.alias("leaves"))
+    events = F.array(F.struct(F.col("d").alias("day"), F.lit(1).alias("dau"), F.col("enters").cast("int").alias("change")),
+                     F.when(F.col("leaves"), F.struct(F.date_add("d", window_days).alias("day"), F.lit(0).alias("dau"),
+                                                      F.lit(-1).alias("change"))))
+    per_day = (moves.select(F.inline(F.array_compact(events))).groupBy("day")
+                    .agg(F.sum("dau").alias("dau"), F.sum("change").alias("change")))
+    # One row per day from here on.
+    days = (per_day.where("dau > 0").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+                   .select(F.explode(F.sequence("lo", "hi")).alias("day")))
+    out = (days.join(per_day, "day", "left").fillna(0, ["dau", "change"])
+               .withColumn("mau", F.sum("change").over(_running("day"))))
+    return out.select("day", "dau", "mau", safe_ratio(F.col("dau"), F.col("mau")).alias("stickiness"))
 
 
 def hourly_load_profile(staged_messages: DataFrame) -> DataFrame:

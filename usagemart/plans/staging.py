@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagemart.functions.columns import has_text, rtrim_id
+from usagemart.functions.columns import WHITE_SPACE, has_text, rtrim_id
 
 
 def stage_users(users: DataFrame) -> DataFrame:
@@ -85,6 +85,21 @@ def stage_types(df: DataFrame, schema, on_error: str = "fail") -> tuple[DataFram
     return good, rejects
 
 
+def typed_feedback(message_reviews: DataFrame, app_reviews: DataFrame) -> DataFrame:
+    """Every review with its rating as an integer, or marked as rejected when the text is not a whole number.
+
+    White space around the number and zeros after a decimal point are accepted;
+    a missing rating is no error. ``rating_text`` keeps what was given.
+    """
+    def of(name: str, reviews: DataFrame) -> DataFrame:
+        return reviews.select(F.lit(name).alias("source_table"), rtrim_id("id").alias("id"), F.col("rating").alias("rating_text"))
+
+    number = F.regexp_extract(F.trim("rating_text", F.lit(WHITE_SPACE)), r"^([+-]?[0-9]+)(\.0+)?$", 1)
+    rows = of("message_reviews", message_reviews).unionByName(of("app_reviews", app_reviews))
+    return (rows.withColumn("rating", number.try_cast("int"))
+                .withColumn("rejected", F.col("rating_text").isNotNull() & F.col("rating").isNull()))
+
+
 def consistency_reason(is_error: str = "is_error", completion: str = "completion_tokens"):
     """Why a staged message fails the token rule, or null when it is consistent.
 

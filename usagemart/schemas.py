@@ -66,6 +66,11 @@ SOURCE = {
         ("lsn", L), ("commit_ts", TS), ("source_table", S), ("op", S),
         ("row_id", S), ("payload", S), ("schema_version", I),
     ),
+    "landed_messages": struct(
+        ("lsn", L), ("commit_ts", TS), ("op", S), ("id", S), ("conversation_id", S), ("model_id", S),
+        ("prompt_tokens", I), ("completion_tokens", I), ("is_error", B), ("is_attached_file", B),
+        ("is_ai_generated_file", B), ("created_at", TS),
+    ),
 }
 
 # The eight operational tables copied nightly into the raw layer.
