@@ -150,6 +150,18 @@ def test_license_notices(documents, odd_texts):
     assert all(got[i] == ([], 0.0) for i in range(3, len(texts)))
 
 
+def test_license_notices_that_share_their_line(documents):
+    # Made-up sentences around notices.
+    texts = ["Copyright 2024 Foo Inc. All rights reserved.", "This package is released under the MIT License. See LICENSE for details.",
+             "This project is licensed under CC BY 4.0 unless noted otherwise.",
+             "Foo is released under the\nMIT License. Copyright Foo, all rights reserved, since 2024.\nThe end.",
+             "She kept all rights of way. They reserved a table under the old licence."]
+    got = {r.doc_id: r for r in licenses.find_notices(documents(texts)).collect()}
+    assert [got[i].licenses for i in range(5)] == [["All-rights-reserved"], ["MIT"], ["CC-BY-4.0"], ["All-rights-reserved", "MIT"], []]
+    assert [n.passage for n in got[3].notices] == ["released under the\nMIT License.", "all rights reserved,"]
+    assert all(got[i].best_dice == 1 for i in range(4))
+
+
 def test_license_dice_is_that_of_the_whole_pair_sets(documents):
     notice, passage = "a b c d e f g h", "a b c d e f g x"
     pairs = lambda s: set(zip(s.split(), s.split()[1:]))

@@ -1,18 +1,23 @@
 """Finding licence notices in documents by their likeness to known notices.
 
-Each line and each paragraph of a text is normalised (lower case, letters and
-digits only) and compared with every template by the Dice coefficient of their
-sets of word pairs. A coefficient of at least t needs sets whose sizes differ
-by no more than a factor of (2 - t) / t, so a passage is compared only with
-templates of about its length, and most passages with none.
+Texts are normalised to words (lower case, letters and digits only). Any run of
+words, also one that shares its line with others, is compared with a template
+by the Dice coefficient of their sets of word pairs. A coefficient of at least
+t needs t / (2 - t) of the template's pairs, so most texts are compared with no
+template at all. The best run starts and ends where an unbroken stretch of the
+template's pairs does, since a pair more of these only raises the coefficient;
+only such runs are tried.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagemart.llm.text import text_of
+from usagemart.llm.text import BLANKS, text_of
 
 #: Notices by which texts state their licence, by SPDX identifier.
 TEMPLATES = {
@@ -42,27 +47,109 @@ TEMPLATES = {
 }
 
 
-def _pairs(passage: Column) -> Column:
-    """The set of word pairs of a passage, as hashes."""
-    tokens = F.filter(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
 
-    def pairs(t: Column) -> Column:
-        n = F.greatest(F.size(t) - 1, F.lit(0))
-        return F.array_distinct(F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.xxhash64(a, b)))
+def _pairs(words: Column) -> Column:
+    """The word pairs of a text in order, as hashes."""
+    def pairs(w: Column) -> Column:
+        n = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.xxhash64(a, b))
 
-    return F.transform(F.array(tokens), pairs)[0]
+    return _let(words, pairs)
 
 
 def _template_pairs(notice: str) -> list[tuple[str, str]]:
     tokens = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
-    return sorted(set(zip(tokens, tokens[1:])))
+    return list(zip(tokens, tokens[1:]))
+
+
+def _hashes(pairs: Iterable[tuple[str, str]]) -> Column:
+    return F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted(set(pairs))])
+
+
+def _literal(least: float, known: list[tuple[str, list[tuple[str, str]]]]) -> Column:
+    """Templates with the fewest pairs a run must share with them and the most pairs, repeated ones too, it can have."""
+    return F.array(*[F.struct(F.lit(name).alias("license"), _hashes(pairs).alias("pairs"),
+                              F.lit(math.ceil(len(set(pairs)) * least / (2 - least) - 1e-9)).alias("fewest"),
+                              F.lit(math.floor(len(pairs) * (2 - least) / least + 1e-9)).alias("most")) for name, pairs in known])
+
+
+def _compare(run: Column, template: Column) -> Column:
+    """Dice coefficient of a run's pairs and a template's, and by how much the pairs they share outnumber the others."""
+    def measures(of: Column) -> Column:
+        both = F.size(of) + F.size(template)
+        return _let(F.size(F.array_intersect(of, template)),
+                    lambda shared: F.struct((2 * shared / both).alias("dice"), (3 * shared - both).alias("surplus")))
+
+    return _let(F.array_distinct(run), measures)
+
+
+def _runs(of: Column, template: Column, least: float) -> Column:
+    """Runs of the text's pairs ``of`` that are like the template."""
+    def between_stretches(hits: Column) -> Column:
+        marked = F.transform(hits, lambda at, i: F.struct(at.alias("at"), i.alias("rank")))
+        firsts = F.filter(marked, lambda m: F.coalesce(F.get(hits, m["rank"] - 1), F.lit(-2)) != m["at"] - 1)
+        lasts = F.filter(marked, lambda m: F.coalesce(F.get(hits, m["rank"] + 1), F.lit(-2)) != m["at"] + 1)
+
+        def from_first(first: Column, ends: Column) -> Column:
+            fitting = F.filter(ends, lambda last: (last["rank"] - first["rank"] + 1 >= template["fewest"])
+                               & (last["at"] - first["at"] < template["most"]))
+            return F.transform(fitting, lambda last: _let(
+                _compare(F.slice(of, first["at"] + 1, last["at"] - first["at"] + 1), template["pairs"]),
+                lambda m: F.struct(m["surplus"].alias("surplus"), m["dice"].alias("dice"), first["at"].alias("first"),
+                                   last["at"].alias("last"), template.alias("template"))))
+
+        # Stretches lie at least one pair apart, which bounds how many begin within a run.
+        return _let(lasts, lambda ends: F.flatten(F.transform(firsts, lambda first, i: from_first(
+            first, F.slice(ends, i + 1, F.floor(template["most"] / 2).cast("int") + 1)))))
+
+    hits = F.filter(F.transform(of, lambda pair, i: F.when(F.array_contains(template["pairs"], pair), i)), lambda i: i.isNotNull())
+    return F.filter(_let(hits, between_stretches), lambda run: run["dice"] >= least)
+
+
+def _best(runs: Column) -> Column:
+    """Of runs that overlap, the one with the largest surplus."""
+    def add(kept: Column, run: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["first"] <= run["last"]) & (run["first"] <= k["last"]))
+        return F.when(taken, kept).otherwise(F.array_append(kept, run))
+
+    return _let(F.sort_array(runs, asc=False), lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), add))
+
+
+def _notices(text: Column, near: Column, least: float) -> Column:
+    """Notices of a text in order, compared with the templates ``near``."""
+    def of_pieces(pieces: Column) -> Column:
+        words = F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, r"[^\p{L}\p{N}]+$", "")))
+        ends = F.filter(F.transform(pieces, lambda p, i: F.when(F.contains(p, F.lit("\n")), i)), lambda i: i.isNotNull())
+
+        def notice(run: Column, of: Column, ends: Column) -> Column:
+            """The run, or the whole of its lines if they are like the template too."""
+            def passage(dice: Column, first: Column, last: Column) -> Column:
+                words = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+                return F.struct(run["template"]["license"].alias("license"), dice.alias("dice"), F.btrim(words, F.lit(BLANKS)).alias("passage"))
+
+            def of_lines(lines: Column) -> Column:
+                length = lines["last"] - lines["first"]
+                whole = F.when(length <= run["template"]["most"],
+                               _compare(F.slice(of, lines["first"] + 1, length), run["template"]["pairs"])["dice"])
+                return _let(whole, lambda dice: F.when(dice >= least, passage(dice, lines["first"], lines["last"]))
+                            .otherwise(passage(run["dice"], run["first"], run["last"] + 1)))
+
+            before = F.array_max(F.filter(ends, lambda e: e < run["first"]))
+            after = F.array_min(F.filter(ends, lambda e: e > run["last"]))
+            return _let(F.struct(F.coalesce(before + 1, F.lit(0)).alias("first"), F.coalesce(after, F.size(pieces) - 1).alias("last")), of_lines)
+
+        def of_pairs(of: Column) -> Column:
+            best = _best(F.flatten(F.transform(near, lambda t: _runs(of, t, least))))
+            in_order = F.array_sort(best, lambda a, b: a["first"] - b["first"])
+            return _let(ends, lambda e: F.array_distinct(F.transform(in_order, lambda run: notice(run, of, e))))
 
+        return _let(_pairs(words), of_pairs)
 
-def _literal(least: float, templates: dict[str, list[str]]) -> Column:
-    known = [(name, _template_pairs(notice)) for name, notices in templates.items() for notice in notices]
-    return F.array(*[F.struct(F.lit(name).alias("license"), F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in pairs]).alias("pairs"),
-                              F.lit(len(pairs) * least / (2 - least)).alias("fewest"),
-                              F.lit(len(pairs) * (2 - least) / least).alias("most")) for name, pairs in known])
+    return _let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0)), of_pieces)
 
 
 def find_notices(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] | None = None) -> DataFrame:
@@ -71,22 +158,14 @@ def find_notices(docs: DataFrame, least: float = 0.8, templates: dict[str, list[
     One row per row of ``docs``; without notices, and for null or empty texts,
     the arrays are empty and best_dice is 0.
     """
-    known = _literal(least, TEMPLATES if templates is None else templates)
-    lines = F.split(text_of(), "\n")
-    paragraphs = F.split(text_of(), r"\n[\x20\x09]*\n")
-    passages = F.filter(F.array_distinct(F.concat(lines, paragraphs)), lambda p: p != "")
-
-    def compare(passage: Column) -> Column:
-        of = passage["pairs"]
-        near = F.filter("known", lambda t: (F.size(of) >= t["fewest"]) & (F.size(of) <= t["most"]))
-        return F.transform(near, lambda t: F.struct(
-            t["license"].alias("license"),
-            (2 * F.size(F.array_intersect(of, t["pairs"])) / (F.size(of) + F.size(t["pairs"]))).alias("dice"),
-            passage["passage"].alias("passage")))
-
-    cut = docs.select("doc_id", known.alias("known"),
-                      F.transform(passages, lambda p: F.struct(p.alias("passage"), _pairs(p).alias("pairs"))).alias("passages"))
-    found = cut.select("doc_id", F.filter(F.flatten(F.transform("passages", compare)), lambda n: n["dice"] >= least)
-                       .alias("notices"))
+    known = [(name, _template_pairs(notice)) for name, notices in (TEMPLATES if templates is None else templates).items() for notice in notices]
+    words = F.filter(F.split(F.lower(text_of()), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    shared = F.array_intersect(_pairs(words), _hashes(pair for _, pairs in known for pair in pairs))
+    near = _let(shared, lambda s: F.filter(_literal(least, known), lambda t: (F.size(s) >= t["fewest"]) & (t["fewest"] > 0)
+                                           & (F.size(F.array_intersect(t["pairs"], s)) >= t["fewest"])))
+    found = docs.select("doc_id", text_of().alias("text"), near.alias("near"))
+    # Without a template nothing is searched.
+    found = found.select("doc_id", F.when(F.size("near") > 0, _notices(F.col("text"), F.col("near"), least)).alias("notices"))
+    found = found.select("doc_id", F.coalesce("notices", F.array().cast(found.schema["notices"].dataType)).alias("notices"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
                         F.coalesce(F.array_max("notices.dice"), F.lit(0.0)).alias("best_dice"), "notices")
