@@ -162,6 +162,26 @@ def test_license_notices_that_share_their_line(documents):
     assert all(got[i].best_dice == 1 for i in range(4))
 
 
+def test_license_names_tell_like_notices_apart(documents):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n")
+    source = "* Redistributions of source code must retain the above copyright notice, this\n  list of conditions and the following disclaimer.\n\n"
+    binary = ("* Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions and the following disclaimer "
+              "in the documentation\n  and/or other materials provided with the distribution.\n\n")
+    names = ("* Neither the name of Foo nor the names of its\n  contributors may be used to endorse or promote products derived from\n"
+             "  this software without specific prior written permission.\n")
+    want = [(gnu.format("program", "General", "2"), "GPL-2.0"), (gnu.format("program", "General", "3"), "GPL-3.0"),
+            (gnu.format("library", "Lesser General", "2.1"), "LGPL-2.1"), (gnu.format("library", "Lesser General", "3"), "LGPL-3.0"),
+            (gnu.format("program", "Affero General", "3"), "AGPL-3.0"), ("Foo is licensed under the GNU General Public License.", "GPL"),
+            (bsd, "BSD"), (bsd + source + binary, "BSD-2-Clause"), (bsd + source + binary + names, "BSD-3-Clause"),
+            ("Our pictures are licensed under CC BY-NC-SA 3.0, our code is not.", "CC-BY-NC-SA-3.0")]
+    want += [(f"Some words before. {notice} Some words after.", name) for name, notices in licenses.TEMPLATES.items() for notice in notices]
+    got = {r.doc_id: r.licenses for r in licenses.find_notices(documents([text for text, _ in want])).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(want)] == [(text, [name]) for text, name in want]
+
+
 def test_license_dice_is_that_of_the_whole_pair_sets(documents):
     notice, passage = "a b c d e f g h", "a b c d e f g x"
     pairs = lambda s: set(zip(s.split(), s.split()[1:]))

@@ -19,30 +19,83 @@ from pyspark.sql import functions as F
 
 from usagemart.llm.text import BLANKS, text_of
 
-#: Notices by which texts state their licence, by SPDX identifier.
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met:")
+_BSD_2 = (_BSD + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_NO_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                   "products derived from this software without specific prior written permission.")
+_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following "
+                "acknowledgement: This product includes software developed by the organization.")
+
+
+def _gnu(short: str, name: str, versions: list[str]) -> dict[str, list[str]]:
+    """Notices of a GNU licence, with each version and with none."""
+    work = f"This work is licensed under the GNU {name}"
+    program = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+    published = "as published by the Free Software Foundation"
+    found = {short: [f"{work}.", f"{program} {published}."]}
+    for v in versions:
+        of = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+        found[of] = [f"{work}, version {v}.", f"{work} v{v}.", f"Released under the {of} License.", f"{program} version {v} {published}.",
+                     f"{program} {published}, either version {v} of the License, or (at your option) any later version."]
+    return found
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the Creative Commons licences, with each version and with none."""
+    words = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    scopes = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    found = {}
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        work = f"This work is licensed under a Creative Commons {'-'.join(words[t] for t in terms.split('-'))}"
+        found[f"CC-{terms}"] = [f"Licensed under CC {terms}.", f"{work} License."]
+        for v, scope in scopes.items():
+            found[f"CC-{terms}-{v}"] = [f"Licensed under CC {terms} {v}.", f"{work} {v} {scope} License."]
+    return found
+
+
+#: Notices by which texts state their licence, by SPDX identifier. Where a notice leaves the version open, so does the name.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+    "Apache": ["Licensed under the Apache License."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1.", "Licensed under the Apache License 1.1."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License 2.0.",
                    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
                    "in compliance with the License."],
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
+    "MIT": ["Released under the MIT License.", f"{_MIT}, subject to the following conditions:"],
+    "MIT-0": [f"{_MIT}."],
+    "ISC": ["Released under the ISC License.",
+            f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [f"{_ISC}."],
+    "BSD": ["Released under the BSD License.", _BSD],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_2],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", f"{_BSD_2} 3. {_NO_ENDORSEMENT}"],
+    "BSD-4-Clause": ["Released under the BSD 4-Clause License.", f"{_BSD_2} 3. {_ADVERTISING} 4. {_NO_ENDORSEMENT}"],
+    "MPL": ["Licensed under the Mozilla Public License."],
+    "MPL-1.1": ["Licensed under the Mozilla Public License, version 1.1.",
+                'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use '
+                "this file except in compliance with the License."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL": ["Licensed under the Eclipse Public License."],
+    **{f"EPL-{v}": [f"Licensed under the Eclipse Public License, version {v}.",
+                    *[f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {mark}{v}"
+                      for mark in ("", "v", "v. ")]] for v in ("1.0", "2.0")},
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    **_gnu("GPL", "General Public License", ["1", "2", "3"]),
+    **_gnu("LGPL", "Lesser General Public License", ["2.1", "3"]),
+    "LGPL-2.0": _gnu("LGPL", "Library General Public License", ["2"])["LGPL-2.0"],
+    **_gnu("AGPL", "Affero General Public License", ["3"]),
+    **_creative_commons(),
+    "CC0-1.0": ["Licensed under CC0 1.0.",
+                "To the extent possible under law, the author has waived all copyright and related rights to this work."],
     "All-rights-reserved": ["All rights reserved."],
 }
 
@@ -66,15 +119,21 @@ def _template_pairs(notice: str) -> list[tuple[str, str]]:
     return list(zip(tokens, tokens[1:]))
 
 
-def _hashes(pairs: Iterable[tuple[str, str]]) -> Column:
-    return F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted(set(pairs))])
+def _hashes(pairs: Iterable[tuple[str, str]]) -> str:
+    """The set of word pairs as a SQL array of hashes; words are letters and digits only."""
+    return "array(" + ", ".join(f"xxhash64('{a}', '{b}')" for a, b in sorted(set(pairs))) + ")"
 
 
 def _literal(least: float, known: list[tuple[str, list[tuple[str, str]]]]) -> Column:
     """Templates with the fewest pairs a run must share with them and the most pairs, repeated ones too, it can have."""
-    return F.array(*[F.struct(F.lit(name).alias("license"), _hashes(pairs).alias("pairs"),
-                              F.lit(math.ceil(len(set(pairs)) * least / (2 - least) - 1e-9)).alias("fewest"),
-                              F.lit(math.floor(len(pairs) * (2 - least) / least + 1e-9)).alias("most")) for name, pairs in known])
+    def template(name: str, pairs: list[tuple[str, str]]) -> str:
+        quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+        fewest = math.ceil(len(set(pairs)) * least / (2 - least) - 1e-9)
+        most = math.floor(len(pairs) * (2 - least) / least + 1e-9)
+        return f"named_struct('license', '{quoted}', 'pairs', {_hashes(pairs)}, 'fewest', {fewest}, 'most', {most})"
+
+    # One expression for all: thousands of single columns take seconds to build.
+    return F.expr("array(" + ", ".join(template(name, pairs) for name, pairs in known) + ")")
 
 
 def _compare(run: Column, template: Column) -> Column:
@@ -160,7 +219,7 @@ def find_notices(docs: DataFrame, least: float = 0.8, templates: dict[str, list[
     """
     known = [(name, _template_pairs(notice)) for name, notices in (TEMPLATES if templates is None else templates).items() for notice in notices]
     words = F.filter(F.split(F.lower(text_of()), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    shared = F.array_intersect(_pairs(words), _hashes(pair for _, pairs in known for pair in pairs))
+    shared = F.array_intersect(_pairs(words), F.expr(_hashes(pair for _, pairs in known for pair in pairs)))
     near = _let(shared, lambda s: F.filter(_literal(least, known), lambda t: (F.size(s) >= t["fewest"]) & (t["fewest"] > 0)
                                            & (F.size(F.array_intersect(t["pairs"], s)) >= t["fewest"])))
     found = docs.select("doc_id", text_of().alias("text"), near.alias("near"))
