@@ -225,3 +225,12 @@ def test_toxicity(spark, documents, odd_texts):
     assert reader.read('he was called "grobnik" there')[0] < reader.read("you are a grobnik there")[0]
     assert toxicity.score(documents([]), model).count() == 0
     assert toxicity.fit(labelled.drop("toxic"), labelled.where("toxic = 0")).entries == ()
+
+
+def test_toxicity_keeps_to_the_share_of_toxic_documents(spark, documents):
+    # An invented word stands for abuse; half of the toxic documents do without it, as 60 of 1,140 documents without it are toxic.
+    rows = [(i, "quiet words" + " grobnik" * (i < 60), int(i < 120)) for i in range(1200)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    for sample_docs in (120, 4000):
+        model = toxicity.fit(labelled.drop("toxic"), labelled, sample_docs)
+        assert toxicity.score(documents(["quiet words"]), model).first().score == pytest.approx(60 / 1140, abs=0.01)

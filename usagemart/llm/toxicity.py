@@ -67,7 +67,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> Toxicity
     """Learn from the texts of ``docs`` and the ``toxic`` mark (1 or another value) that ``labels`` gives by ``doc_id``.
 
     At most ``sample_docs`` documents of each kind are used, chosen by a hash
-    of ``doc_id``. Without toxic documents the lexicon is empty.
+    of ``doc_id``; in the regression they stand for all labelled documents of
+    their kind, so scores keep to the true share of toxic ones. Without toxic
+    documents the lexicon is empty.
     """
     marked = docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")), "doc_id")
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -92,15 +94,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> Toxicity
     bare = ToxicityModel(tuple(entries), tuple(entries.values()), (0.0, 0.0, 0.0))
     seen = _evidence(sample, bare).join(sample.select("doc_id", "toxic"), "doc_id").select("exact", "fuzzy", "toxic").collect()
     x = np.array([[1.0, r.exact, r.fuzzy] for r in seen])
-    return ToxicityModel(bare.entries, bare.weights, tuple(_logistic(x, np.array([float(r.toxic == 1) for r in seen]))))
+    labelled = {bool(r.toxic): r["count"] for r in marked.groupBy("toxic").count().collect()}
+    stands_for = np.array([labelled[bool(r.toxic)] / totals[bool(r.toxic)] for r in seen])
+    return ToxicityModel(bare.entries, bare.weights, tuple(_logistic(x, np.array([float(r.toxic == 1) for r in seen]), stands_for)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> list[float]:
-    """Coefficients of a logistic regression, by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 0.05) -> list[float]:
+    """Coefficients of a logistic regression on weighted rows, by Newton's method."""
     w, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ w)
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (weights * (y - p)) - penalty @ w)
         w += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
