@@ -34,3 +34,18 @@ def test_reports_read_only_their_columns_of_the_fact(spark):
 def test_integrity_check_reads_the_fact_once(spark):
     plan = jobs.check_star_integrity(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("usagemart-fact-") == 1
+
+
+def test_quota_breaches_order_messages_by_day_only(spark):
+    from usagemart.plans import spend
+    # Made-up usage: 60 tokens on the first day, 30 and 30 on the second, 5 on the third, of 100 allowed.
+    messages = spark.sql("""SELECT id, 1L AS conversation_id, CAST(at AS timestamp) AS created_at, tokens AS prompt_tokens, 0 AS completion_tokens
+        FROM VALUES (1L, '2024-03-01 10:00:00', 60), (2L, '2024-03-02 09:00:00', 30), (3L, '2024-03-02 11:00:00', 30),
+                    (4L, '2024-03-03 08:00:00', 5), (5L, '2024-04-01 08:00:00', 90) AS t(id, at, tokens)""")
+    conversations = spark.sql("SELECT 1L AS id, 7L AS user_id, timestamp'2024-03-01 00:00:00' AS created_at")
+    subscriptions = spark.sql("SELECT 1L AS id, 7L AS user_id, 1L AS plan_id, timestamp'2024-01-01 00:00:00' AS start_time")
+    found = spend.quota_breaches(messages, conversations, subscriptions, spark.sql("SELECT 1L AS id, 100 AS monthly_token_limit"))
+    assert [(r.month, r.message_id, r.tokens_used, r.tokens_after) for r in found.collect()] == [("2024-03", 3, 120, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    ordered = [line for line in plan.splitlines() if "Window [" in line and "created_at" in line]
+    assert ordered and all("day#" in line for line in ordered)

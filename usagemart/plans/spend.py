@@ -86,21 +86,29 @@ def quota_breaches(messages: DataFrame, conversations: DataFrame, subscriptions:
     """The first message of each user and month that went past the plan's monthly tokens, and the tokens served after it.
 
     A message is held against the plan of the user's newest subscription that
-    had started by then. The running sum reads one user's month in order and
-    keeps one row at a time, so its length costs disk, not memory.
+    had started by then. Tokens are summed by day first; only the messages of
+    one user and day are read in order, on top of the total of the days before.
     """
     conv = conversations.where("user_id is not null").select(F.col("id").alias("_cid"), "user_id", F.col("created_at").alias("_cat"))
     owned = (messages.join(conv, (F.col("conversation_id") == F.col("_cid")) & (F.col("_cat") <= F.col("created_at")))
                      .select("user_id", "id", "created_at", _tokens().alias("tokens")))
+    owned = owned.withColumn("day", F.to_date("created_at"))
     limits = plans.select(F.col("id").alias("plan_id"), "monthly_token_limit")
     until = F.lead("start_time").over(Window.partitionBy("user_id").orderBy("start_time", "id"))
     terms = (subscriptions.withColumn("until", until).join(F.broadcast(limits), "plan_id", "left")
-                          .select(F.col("user_id").alias("_su"), "start_time", "until", "monthly_token_limit"))
-    held = owned.join(terms, (F.col("user_id") == F.col("_su")) & (F.col("start_time") <= F.col("created_at"))
-                      & (F.col("until").isNull() | (F.col("created_at") < F.col("until"))), "left")
-    month = Window.partitionBy("user_id", "month").orderBy("created_at", "id")
-    running = F.sum("tokens").over(month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = held.withColumn("month", month_key("created_at")).withColumn("used", running)
+                          .select(F.col("user_id").alias("_su"), F.struct("start_time", "until", "monthly_token_limit").alias("term")))
+    earlier = Window.partitionBy("user_id", "month").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (owned.groupBy("user_id", "day").agg(F.sum("tokens").alias("of_day")).withColumn("month", month_key("day"))
+                 .withColumn("before", F.coalesce(F.sum("of_day").over(earlier), F.lit(0))))
+    in_force = (F.to_date("term.start_time") <= F.col("day")) & (F.col("term.until").isNull() | (F.to_date("term.until") >= F.col("day")))
+    # Terms meet days, not messages, so no task gets all messages of a user.
+    days = (days.join(terms, (F.col("user_id") == F.col("_su")) & in_force, "left")
+                .groupBy("user_id", "day", "month", "before").agg(F.collect_list("term").alias("terms")))
+    in_order = Window.partitionBy("user_id", "day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    term = F.get(F.filter("terms", lambda t: (t["start_time"] <= F.col("created_at"))
+                          & (t["until"].isNull() | (F.col("created_at") < t["until"]))), F.lit(0))
+    summed = (owned.join(days, ["user_id", "day"]).withColumn("monthly_token_limit", term["monthly_token_limit"])
+                   .withColumn("used", F.col("before") + F.sum("tokens").over(in_order)))
     breach = F.when(F.col("used") > F.col("monthly_token_limit"), F.struct("created_at", "id", "monthly_token_limit", "used"))
     return (summed.groupBy("user_id", "month").agg(F.min(breach).alias("first"), F.sum("tokens").alias("all"))
                   .where("first is not null")
