@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemart.llm import exact_dedup, language, licenses, line_dedup, mixing, packing, quality, simhash, token_files, toxicity
+from usagemart.llm import (exact_dedup, language, licenses, line_dedup, minhash, mixing, packing, quality, simhash, token_files,
+                           toxicity, whitening)
 from usagemart.llm.text import read_documents
 from usagemart.session import scratch_path
 
@@ -69,3 +70,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the one that stays of those with an equal text."""
     return exact_dedup.find_copies(read_documents(spark, root))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the group of those that share most of its five-word shingles."""
+    return minhash.find_near_copies(read_documents(spark, root))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every embedding on the four components of largest variance."""
+    return whitening.whiten(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"))
