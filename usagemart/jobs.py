@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from usagemart.plans import approx, checks, models_dim, reconcile, reports, spend, staging, users_dim
 from usagemart.plans import audit as audit_plans
 from usagemart.plans.mart import Mart
+from usagemart.schemas import RAW_TABLES
 from usagemart.session import configure
 from usagemart.sources.tables import Sources
 from usagemart.streaming import events as ev
@@ -90,7 +91,10 @@ def stage_users(spark, root):
 
 
 def stage_model_snapshot(spark, root, copied_at: str | None = None):
-    return models_dim.stage_copy(_src(spark, root).model_snapshots, copied_at)
+    """Publish one staged copy of the models table, and the ids that a copy lists twice; returns the staged copy."""
+    load = _load(spark, "models")
+    load.stage_models(_src(spark, root).model_snapshots, copied_at)
+    return load.staging.read("models")
 
 
 def quarantine_inconsistent_messages(spark, root):
@@ -99,24 +103,50 @@ def quarantine_inconsistent_messages(spark, root):
 
 # ------------------------------------------------------------------ model dimension
 def build_dim_models_initial(spark, root):
-    snaps = _src(spark, root).model_snapshots
+    """Publish the first model dimension, from the earliest daily copy."""
+    snaps, load = _src(spark, root).model_snapshots, _load(spark, "models")
     first = snaps.agg(F.min("copied_at").alias("copied_at"))
     staged = models_dim.stage_all_copies(snaps.join(F.broadcast(first), "copied_at", "left_semi"))
-    return models_dim.initial_dimension(staged)
+    load.publish_models(models_dim.initial_dimension(staged))
+    return load.mart.read("dim_models")
 
 
 def replay_model_history(spark, root):
-    return _mart(spark, root).dim_models
+    """Publish the model dimension as every daily copy left it, log each copy, and return the last state."""
+    from usagemart.plans.model_history import replay
+    load = _load(spark, "models")
+    replay(load, _src(spark, root).model_snapshots)
+    return load.mart.read("dim_models")
+
+
+def _load(spark, label: str, **options):
+    """A nightly load on a new, empty mart folder."""
+    from usagemart.plans.nightly import NightlyLoad
+    from usagemart.session import scratch_path
+    configure(spark)
+    return NightlyLoad(spark, scratch_path(spark, label), **options)
+
+
+def _before_last_copy(load, snapshots: DataFrame) -> None:
+    """Publish the model dimension after all copies but the last."""
+    load.publish_models(models_dim.replay_history(models_dim.split_last_copy(snapshots)[0]))
+
+
+def _apply_last_copy(spark, root, null_safe: bool) -> DataFrame:
+    """The audited nightly update of the model dimension by the last copy."""
+    load, snaps = _load(spark, "models", null_safe=null_safe), _src(spark, root).model_snapshots
+    _before_last_copy(load, snaps)
+    load.stage_models(snaps)
+    load.run_step("sp_load_dim_models", load.load_dim_models)
+    return load.mart.read("dim_models")
 
 
 def load_dim_models_scd2(spark, root):
-    dim, _ = models_dim.load_latest_copy(_src(spark, root).model_snapshots)
-    return dim
+    return _apply_last_copy(spark, root, null_safe=False)
 
 
 def load_dim_models_null_safe(spark, root):
-    dim, _ = models_dim.load_latest_copy(_src(spark, root).model_snapshots, null_safe=True)
-    return dim
+    return _apply_last_copy(spark, root, null_safe=True)
 
 
 def model_price_changes(spark, root):
@@ -437,42 +467,39 @@ def ingest_raw_snapshot(spark, root, load_date: str | None = None):
     configure(spark)
     raw_root, d = scratch_path(spark, "raw"), _load_date(load_date)
     ingest_raw(spark, root, raw_root, d)
-    from usagemart.schemas import RAW_TABLES
     counts = [(n, spark.read.parquet(f"{raw_root}/load_date={d}/{n}").count()) for n in RAW_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def nightly_mart_refresh(spark, root, load_date: str | None = None):
     """Run the nightly load end to end into a fresh mart folder; returns rows per mart table."""
-    from usagemart.plans.nightly import NightlyLoad
-    from usagemart.session import scratch_path
-    configure(spark)
-    return NightlyLoad(spark, scratch_path(spark, "mart")).run(root, _load_date(load_date))
+    return _load(spark, "mart").run(root, _load_date(load_date))
 
 
 def audited_mart_load(spark, root):
     """The audit rows of one nightly load on a model dimension that holds every earlier copy."""
-    from usagemart.plans.nightly import STAGERS, NightlyLoad
-    from usagemart.session import scratch_path
-    configure(spark)
-    load = NightlyLoad(spark, scratch_path(spark, "audited"))
-    src = Sources(spark, root)
-    for name, fn in STAGERS.items():
-        load.staging.publish(fn(src.table(name)), name)
-    load.staging.publish(src.plans, "plans")
-    load.staging.publish(src.model_snapshots, "model_snapshots")
-    earlier, _ = models_dim.split_last_copy(src.model_snapshots)
-    load.mart.publish(models_dim.replay_history(earlier), "dim_models")
+    load, src = _load(spark, "audited"), _src(spark, root)
+    _before_last_copy(load, src.model_snapshots)
+    load.stage({name: src.table(name) for name in RAW_TABLES})
     load.run_mart_steps()
     return load.audit.read()
 
 
+def nightly_failure_drill(spark, root, error_text: str = "drill", load_date: str | None = None):
+    """Rehearse a night in which every activity fails once; returns what was logged and announced for each."""
+    from usagemart.plans.drill import drill_report, fail_once, rehearse
+    from usagemart.streaming import runner
+    load = _load(spark, "drill", before_step=fail_once(error_text))
+    _before_last_copy(load, _src(spark, root).model_snapshots)
+    notices = f"{load.root}/notices"
+    rehearse(load, root, _load_date(load_date),
+             lambda: runner.failure_alert_stream(spark, load.audit.path, notices, f"{load.root}/notices-checkpoint"))
+    return drill_report(spark, load.audit.read(), runner.sent_alerts(spark, notices))
+
+
 def refresh_reports(spark, root, load_date: str | None = None):
     """After a successful nightly load, the report tables written and their row counts."""
-    from usagemart.plans.nightly import NightlyLoad
-    from usagemart.session import scratch_path
-    configure(spark)
-    load = NightlyLoad(spark, scratch_path(spark, "reports"))
+    load = _load(spark, "reports")
     load.run(root, _load_date(load_date))
     names = ["total_token_cost", "cumulative_token_cost", "error_rate", "error_distribution",
              "daily_active_users", "subscription_churn", "user_retention", "platform_adoption",

@@ -13,6 +13,8 @@ holds the row count of every row group, so the count reads no data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,10 +102,14 @@ class TableSetStore(TableStore):
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         base = f"{self.root}/{name}/v={nxt}"
-        counts = {}
-        for table, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            table, df = item
             df.write.mode("errorifexists").parquet(f"{base}/{table}")
-            counts[table] = written_rows(self.spark, f"{base}/{table}")
+            return table, written_rows(self.spark, f"{base}/{table}")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            counts = dict(pool.map(write, tables.items()))
         fs, p = _fs(self.spark, f"{base}/_SUCCESS")
         fs.create(p, False).close()
         return counts

@@ -209,14 +209,6 @@ def split_last_copy(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return earlier, latest
 
 
-def load_latest_copy(snapshots: DataFrame, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Nightly update: replay every earlier copy, then apply the latest one as the nightly step."""
-    earlier, latest = split_last_copy(snapshots)
-    dim = replay_history(earlier).checkpoint(eager=True)
-    staged = stage_all_copies(latest).select("id", *MODEL_ATTRS, "updated_at")
-    return apply_copy(dim, staged, null_safe)
-
-
 # ------------------------------------------------------------------ change log
 def price_change_log(snapshots: DataFrame) -> DataFrame:
     """Per copy (except the first), models that are new, removed, repriced or edited vs the previous copy."""

@@ -1,21 +1,26 @@
 """The nightly load: raw copy, staging, dimensions, fact, integrity report and report tables.
 
-Each mart step runs inside the audit log (RUNNING, then SUCCESS with its row
-count or FAILED with the error, re-raised), and publishes a complete new
-version of its table; a failure stops the run, leaving the tables of earlier
-steps new and those of later steps as they were. Rerunning after a stop, or
-twice, yields the same tables as one clean run: every step rebuilds from the
-staged sources, and the model step applies the latest copy idempotently.
+Each of the seven activities runs inside the audit log (RUNNING, then SUCCESS
+with its row count or FAILED with the error, re-raised), and publishes complete
+new versions of its tables; a failure stops the night, leaving the tables of
+earlier activities new and those of later ones as they were. Started again for the
+same date, the night goes on at the activity that the log shows as not completed.
+A night that was complete runs anew and yields the same tables: every step
+rebuilds from the staged sources, and the model step applies the latest copy
+idempotently.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from usagemart.operators.publish import TableSetStore, TableStore, enforce_schema, written_rows
+from usagemart.operators.publish import TableSetStore, TableStore, _fs, enforce_schema, written_rows
 from usagemart.plans import calendar, fact, models_dim, reports, staging, users_dim
 from usagemart.plans.audit import AuditLog, now
 from usagemart.schemas import DIM_DATE, DIM_MODELS, DIM_USERS, FACT_MESSAGES, MAX_LENGTHS, RAW_TABLES, SOURCE
@@ -30,7 +35,9 @@ STAGERS = {
     "app_reviews": staging.stage_app_reviews,
 }
 
-MART_STEPS = ("sp_load_dim_models", "sp_load_dim_users", "sp_load_dim_date", "sp_load_fact_messages")
+#: The activities of a night, in order.
+ACTIVITIES = ("ingest_raw", "staging", "sp_load_dim_models", "sp_load_dim_users", "sp_load_dim_date", "sp_load_fact_messages",
+              "refresh_reports")
 
 
 def ingest_raw(spark: SparkSession, source_root: str, raw_root: str, load_date: str,
@@ -40,20 +47,18 @@ def ingest_raw(spark: SparkSession, source_root: str, raw_root: str, load_date:
     Every table's schema is checked first, so a changed column type fails the
     whole load before anything is written. The copies then run as concurrent
     Spark jobs (small tables alone would leave most of the cluster idle). The
-    run writes a ``_RUNNING`` marker first and ``_SUCCESS`` only when all tables
-    are copied (``_FAILED`` otherwise, and the error is re-raised); a load date
-    is complete when its ``_SUCCESS`` is newer than its ``_RUNNING``. A rerun for
+    run writes its own id to a ``_RUNNING`` marker first and to ``_SUCCESS`` only
+    when all tables are copied (``_FAILED`` otherwise, and the error is re-raised);
+    a load date is complete when both markers name the same run. A rerun for
     the same load date replaces that date's folders. Returns (table_name, row_count).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     frames = {}
     for name in tables:
         df = spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet")
         check_schema(df.schema, SOURCE[name], name)
         frames[name] = df.select(*SOURCE[name].fieldNames())
-    base = f"{raw_root.rstrip('/')}/load_date={load_date}"
-    _mark(spark, base, "_RUNNING")
+    base, run_id = f"{raw_root.rstrip('/')}/load_date={load_date}", uuid.uuid4().hex
+    _mark(spark, f"{base}/_RUNNING", run_id)
 
     def copy(item):
         name, df = item
@@ -64,30 +69,30 @@ def ingest_raw(spark: SparkSession, source_root: str, raw_root: str, load_date:
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
             counts = list(pool.map(copy, frames.items()))
     except Exception:
-        _mark(spark, base, "_FAILED")
+        _mark(spark, f"{base}/_FAILED", run_id)
         raise
-    _mark(spark, base, "_SUCCESS")
+    _mark(spark, f"{base}/_SUCCESS", run_id)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _mark(spark: SparkSession, base: str, name: str) -> None:
-    import time
-
-    from usagemart.operators.publish import _fs
-    fs, p = _fs(spark, f"{base}/{name}")
-    fs.create(p, True).close()
-    time.sleep(0.01)  # markers of one run get distinct modification times
+def _mark(spark: SparkSession, path: str, run_id: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.writeUTF(run_id)
+    out.close()
 
 
 def raw_copy_complete(spark: SparkSession, raw_root: str, load_date: str) -> bool:
-    """Whether the latest raw copy of a load date finished (its _SUCCESS is newer than its _RUNNING)."""
-    from usagemart.operators.publish import _fs
-    base = f"{raw_root.rstrip('/')}/load_date={load_date}"
-    times = {}
+    """Whether the latest raw copy of a load date finished (its _SUCCESS names the run that its _RUNNING names)."""
+    runs = []
     for name in ("_RUNNING", "_SUCCESS"):
-        fs, p = _fs(spark, f"{base}/{name}")
-        times[name] = fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
-    return times["_SUCCESS"] is not None and (times["_RUNNING"] is None or times["_SUCCESS"] > times["_RUNNING"])
+        fs, p = _fs(spark, f"{raw_root.rstrip('/')}/load_date={load_date}/{name}")
+        if not fs.exists(p):
+            return False
+        marker = fs.open(p)
+        runs.append(marker.readUTF())
+        marker.close()
+    return runs[0] == runs[1]
 
 
 def raw_sources(spark: SparkSession, raw_root: str, load_date: str) -> dict[str, DataFrame]:
@@ -99,10 +104,15 @@ def raw_sources(spark: SparkSession, raw_root: str, load_date: str) -> dict[str,
 
 
 class NightlyLoad:
-    """One nightly run against a mart folder (``<mart_root>/{staging,mart,reports,pipeline_logs}``)."""
+    """One nightly run against a mart folder (``<mart_root>/{raw,staging,mart,reports,pipeline_logs}``).
+
+    ``null_safe`` makes a price moving to or from null open a model version.
+    ``before_step`` is called with each activity's name when it starts, inside
+    the audit: what it raises fails the activity before it publishes anything.
+    """
 
     def __init__(self, spark: SparkSession, mart_root: str, clock: Callable[[], dt.datetime] = now,
-                 boundary: str = "midnight"):
+                 boundary: str = "midnight", null_safe: bool = False, before_step: Callable[[str], None] | None = None):
         self.spark = spark
         self.root = mart_root.rstrip("/")
         self.staging = TableStore(spark, f"{self.root}/staging")
@@ -110,31 +120,44 @@ class NightlyLoad:
         self.reports = TableSetStore(spark, f"{self.root}/reports")
         self.audit = AuditLog(spark, f"{self.root}/pipeline_logs", clock)
         self.boundary = boundary
+        self.null_safe = null_safe
+        self.before_step = before_step or (lambda name: None)
+        self.mart_steps = {"sp_load_dim_models": self.load_dim_models, "sp_load_dim_users": self.load_dim_users,
+                           "sp_load_dim_date": self.load_dim_date, "sp_load_fact_messages": self.load_fact}
 
     # ---------------------------------------------------------------- steps
-    def stage(self, raw: dict[str, DataFrame]) -> None:
-        for name, fn in STAGERS.items():
-            self.staging.publish(fn(raw[name]), name)
+    def stage(self, raw: dict[str, DataFrame]) -> int:
+        """Publish the staged tables side by side; returns the rows of the seven staged sources."""
         feedback = staging.typed_feedback(raw["message_reviews"], raw["app_reviews"])
-        self.staging.publish(feedback.where("not rejected").drop("rejected"), "feedback")
-        self.staging.publish(feedback.where("rejected").drop("rejected", "rating"), "feedback_rejects")
-        self.staging.publish(raw["plans"], "plans")
-        self.staging.publish(raw["model_snapshots"], "model_snapshots")
+        beside = {"feedback": feedback.where("not rejected").drop("rejected"),
+                  "feedback_rejects": feedback.where("rejected").drop("rejected", "rating"), "plans": raw["plans"]}
+        staged = {name: fn(raw[name]) for name, fn in STAGERS.items()}
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            counts = dict(zip([*staged, *beside], pool.map(lambda item: self.staging.publish(item[1], item[0]),
+                                                           [*staged.items(), *beside.items()])))
+        return sum(counts[name] for name in staged) + self.stage_models(raw["model_snapshots"])
+
+    def stage_models(self, snapshots: DataFrame, copied_at: str | None = None) -> int:
+        """Publish one staged copy of the models table (default: the latest), every copy staged, and the ids a copy lists twice.
+
+        All copies together are bounded by models and days.
+        """
+        self.staging.publish(models_dim.stage_all_copies(snapshots), "model_copies")
+        self.staging.publish(models_dim.duplicate_ids(snapshots), "duplicate_models")
+        return self.staging.publish(models_dim.stage_copy(snapshots, copied_at), "models")
+
+    def publish_models(self, dim: DataFrame) -> int:
+        """Publish a whole model dimension; a null in a column that must have a value stops the write."""
+        return self.mart.publish(enforce_schema(dim, DIM_MODELS, MAX_LENGTHS["dim_models"]), "dim_models")
 
     def load_dim_models(self) -> int:
-        snaps = self.staging.read("model_snapshots")
+        """Apply the staged copy to the dimension, or every copy where there is none yet; returns the versions opened."""
         if not self.mart.exists("dim_models"):
-            dim = models_dim.replay_history(snaps)
-            return self._publish_dim_models(dim, count_all=True)
-        current = self.mart.read("dim_models")
-        dim, inserted = models_dim.apply_copy(current, models_dim.stage_copy(snaps))
-        inserted_rows = inserted.count()
-        self._publish_dim_models(dim, count_all=False)
-        return inserted_rows
-
-    def _publish_dim_models(self, dim: DataFrame, count_all: bool) -> int:
-        rows = self.mart.publish(enforce_schema(dim, DIM_MODELS, MAX_LENGTHS["dim_models"]), "dim_models")
-        return rows if count_all else 0
+            return self.publish_models(models_dim.replay_history(self.staging.read("model_copies"), self.null_safe))
+        dim, inserted = models_dim.apply_copy(self.mart.read("dim_models"), self.staging.read("models"), self.null_safe)
+        opened = inserted.count()
+        self.publish_models(dim)
+        return opened
 
     def load_dim_users(self) -> int:
         dim = users_dim.build_dim_users(self.staging.read("user_subscriptions"),
@@ -185,20 +208,35 @@ class NightlyLoad:
         return self.spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
 
     # ---------------------------------------------------------------- the run
-    def run_mart_steps(self) -> None:
-        self.audit.run("sp_load_dim_models", self.load_dim_models)
-        self.audit.run("sp_load_dim_users", self.load_dim_users)
-        self.audit.run("sp_load_dim_date", self.load_dim_date)
-        self.audit.run("sp_load_fact_messages", self.load_fact)
+    def run_step(self, name: str, step: Callable[[], int], load_date: str | None = None) -> None:
+        def started() -> int:
+            self.before_step(name)
+            return step()
+
+        self.audit.run(name, started, load_date)
+
+    def run_mart_steps(self, load_date: str | None = None) -> None:
+        for name, step in self.mart_steps.items():
+            self.run_step(name, step, load_date)
 
     def run(self, source_root: str, load_date: str) -> DataFrame:
-        """Raw copy, staging, the four audited mart steps, then the reports; stops at a failure."""
+        """Run the night of ``load_date``, or what is left of it after a failure; stops at the first failure.
+
+        Returns the rows of each mart table.
+        """
         raw_root = f"{self.root}/raw"
-        ingest_raw(self.spark, source_root, raw_root, load_date)
-        self.stage(raw_sources(self.spark, raw_root, load_date))
-        self.run_mart_steps()
-        self.check_integrity()
-        self.refresh_reports()
+
+        def copy() -> int:
+            return ingest_raw(self.spark, source_root, raw_root, load_date).agg(F.sum("row_count")).first()[0]
+
+        def report() -> int:
+            self.check_integrity()
+            return self.refresh_reports().agg(F.sum("row_count")).first()[0]
+
+        steps = {"ingest_raw": copy, "staging": lambda: self.stage(raw_sources(self.spark, raw_root, load_date)),
+                 **self.mart_steps, "refresh_reports": report}
+        for name in ACTIVITIES[len(self.audit.finished(load_date, ACTIVITIES)):]:
+            self.run_step(name, steps[name], load_date)
         return self.table_counts()
 
     def table_counts(self) -> DataFrame:

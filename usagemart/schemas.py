@@ -142,6 +142,9 @@ PIPELINE_LOGS = struct(
     ("rows_affected", I), ("error_message", S),
 )
 
+# The audit log as the nightly load keeps it: each row also names the night it belongs to.
+AUDIT_LOG = T.StructType([*PIPELINE_LOGS.fields, T.StructField("load_date", D, True)])
+
 # Declared lengths of the varchar columns that carry one.
 MAX_LENGTHS = {
     "dim_models": {"model_id": 50, "provider": 100},
