@@ -519,12 +519,31 @@ def cdc_land_changes(spark, root):
     return runner.landed_messages(spark, dest)
 
 
-def backfill_nightly_marts(spark, root, first_night: str = "2025-07-01", last_night: str = "2025-12-31"):
-    """Nightly mart figures for every past night, as each night would have seen the sources."""
-    from usagemart.plans.backfill import nightly_figures
+def _night_tables(spark, root, nights) -> dict[str, DataFrame]:
+    """The rows of the model and user dimensions and the fact, with the nights they begin and end."""
+    from usagemart.plans import backfill
     m = _mart(spark, root)
     versions = models_dim.replay_with_copy_times(m.src.model_snapshots).checkpoint(eager=True)
-    return nightly_figures(m.messages, m.src.user_subscriptions, versions, first_night, last_night)
+    return {"dim_models": backfill.model_rows(versions, nights),
+            "dim_users": backfill.user_rows(m.src.user_subscriptions, m.src.app_reviews, m.plans, nights),
+            "fact_messages": backfill.fact_rows(m.messages, m.conversations, m.src.message_reviews, versions, nights)}
+
+
+def backfill_nightly_marts(spark, root, first_night: str = "2025-07-01", last_night: str = "2025-12-31"):
+    """Write the marts of every past night, as each would have built them; returns the figures of each night."""
+    from usagemart.plans.backfill import NightMarts, Nights
+    from usagemart.session import scratch_path
+    configure(spark)
+    marts, nights = NightMarts(spark, scratch_path(spark, "nights")), Nights(first_night, last_night)
+    marts.write(_night_tables(spark, root, nights), nights)
+    return marts.figures()
+
+
+def closed_month_changes(spark, root, first_night: str = "2025-07-01", last_night: str = "2025-12-31"):
+    """How far each closed month's messages and cost per plan have moved since its closing night."""
+    from usagemart.plans.backfill import Nights
+    tables = _night_tables(spark, root, Nights(first_night, last_night))
+    return spend.closed_month_changes(tables["fact_messages"], tables["dim_users"], first_night, last_night)
 
 
 # ------------------------------------------------------------------ forecasts and scores

@@ -1,147 +1,235 @@
-"""Nightly mart figures for every past night, as each night would have seen the sources.
+"""The marts of every past night, as each night would have built them, stored as changes.
 
 Night d sees rows created before its cut (d at ``cut_hour``:00) and the model
-dimension after every copy taken before the cut. Instead of rebuilding the
-marts once per night, each contribution is turned into the interval of
-nights on which it is present, and nightly totals are running sums of
-"+x from night a, -x from night b" events:
-
-* a message counts from the first night after it was created;
-* a (message, price version) pair matches from the night both exist until
-  the night the version is closed - unless the message falls inside the
-  closed version's final date range, in which case it keeps matching;
-* a message with no matching version still gives one fact row, so
-  fact rows = messages + matching pairs - messages with at least one match
-  (the last term from the union of each message's pair intervals).
-
-Only per-night event sums (a few hundred rows) meet in one window; every
-per-message step is a broadcast join against the price versions and a
-window per message id.
+dimension after every copy taken before the cut. Most rows of a night's mart are
+those of the night before, so each row is worked out once, with the nights on
+which it begins and ends:
+
+* a price version changes when the copy that closes it arrives;
+* a user changes when a later subscription or a newer app review arrives;
+* a message's fact row changes when a price version opens or closes for it, or a
+  newer review arrives. It names the user, not the user's key, which is
+  numbered anew every night.
+
+A night's folder holds the rows that begin with it, and beside them the keys of
+those that end. ``NightMarts`` puts any night together again. Nights are written in
+runs; the figures of a night are written last and mark it as complete, so a run
+that stopped is taken up at the first night without figures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagemart.functions.columns import plus_seconds, rtrim_id, token_cost
+from usagemart.functions.columns import open_end, plus_seconds, row_cost, rtrim_id
 from usagemart.operators.joins import version_match
-from usagemart.plans.staging import consistent_messages
-from usagemart.schemas import TOTAL
-
-
-def night_after(ts, cut_hour: int) -> F.Column:
-    """The first night whose cut (that day at cut_hour:00) is later than ts."""
-    return F.to_date(plus_seconds(ts, (24 - cut_hour) * 3600))
-
-
-def _events(df: DataFrame, night, **values) -> DataFrame:
-    return df.select(night.alias("night"), *[v.alias(k) for k, v in values.items()])
-
-
-def nightly_figures(staged_messages: DataFrame, raw_subscriptions: DataFrame, versions: DataFrame,
-                    first_night: str = "2025-07-01", last_night: str = "2025-12-31",
-                    cut_hour: int = 22, boundary: str = "midnight") -> DataFrame:
-    """One row per night: model_versions, dim_users, fact_rows and total_cost as of that night's cut.
-
-    ``versions`` is the replayed dimension with ``opened_by`` and ``closed_by`` copy times.
-    """
-    zero = F.lit(0).cast("bigint")
-    m = consistent_messages(staged_messages).select(
-        "id", F.col("model_id").alias("_mm"), "created_at", "prompt_tokens", "completion_tokens")
-    v = versions.select(F.col("model_id").alias("_vm"), "effective_start_date", "effective_end_date",
-                        F.col("prompt_price_per_1k").alias("_pp"), F.col("completion_price_per_1k").alias("_cp"),
-                        "opened_by", "closed_by")
-    start_ok = (F.col("effective_start_date").cast("timestamp_ntz") <= F.col("created_at")) if boundary == "midnight" \
-        else (F.col("effective_start_date") <= F.to_date("created_at"))
-    pairs = m.join(F.broadcast(v), (F.col("_mm") == F.col("_vm")) & start_ok)
-    inside = version_match(F.col("created_at"), F.col("effective_start_date"), F.col("effective_end_date"), boundary)
-    pairs = pairs.select(
-        "id",
-        F.greatest(night_after(F.col("created_at"), cut_hour), night_after(F.col("opened_by"), cut_hour)).alias("lo"),
-        F.when(inside, F.lit(None).cast("date")).otherwise(night_after(F.col("closed_by"), cut_hour)).alias("hi"),
-        (F.coalesce(token_cost("prompt_tokens", "_pp"), F.lit(0))
-         + F.coalesce(token_cost("completion_tokens", "_cp"), F.lit(0))).alias("cost"))
-    pairs = pairs.filter(F.col("hi").isNull() | (F.col("lo") < F.col("hi")))
-
-    # Union of each message's pair intervals: the nights on which it has a match.
-    w = Window.partitionBy("id").orderBy("lo", "hi")
-    far = F.lit("9999-12-31").cast("date")
-    reach = F.max(F.coalesce("hi", far)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    segs = (pairs.withColumn("_new", F.when(reach.isNull() | (F.col("lo") > reach), 1).otherwise(0))
-                 .withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                 .groupBy("id", "_seg").agg(F.min("lo").alias("lo"), F.max(F.coalesce("hi", far)).alias("hi")))
-
-    subs_first = (raw_subscriptions.groupBy(rtrim_id("user_id").alias("u"))
-                                   .agg(F.min("created_at").alias("first_at")))
-    events = [
-        _events(m, night_after(F.col("created_at"), cut_hour), n=F.lit(1), p=zero, c=zero, cost=F.lit(0)),
-        _events(pairs, F.col("lo"), n=zero, p=F.lit(1), c=zero, cost=F.col("cost")),
-        _events(pairs.filter(F.col("hi").isNotNull()), F.col("hi"), n=zero, p=F.lit(-1), c=zero,
-                cost=-F.col("cost")),
-        _events(segs, F.col("lo"), n=zero, p=zero, c=F.lit(1), cost=F.lit(0)),
-        _events(segs.filter(F.col("hi") < far), F.col("hi"), n=zero, p=zero, c=F.lit(-1), cost=F.lit(0)),
-    ]
-    typed = [e.select("night", F.col("n").cast("bigint"), F.col("p").cast("bigint"), F.col("c").cast("bigint"),
-                      F.col("cost").cast(TOTAL), F.lit(0).cast("bigint").alias("mv"),
-                      F.lit(0).cast("bigint").alias("du")) for e in events]
-    typed.append(versions.select(night_after(F.col("opened_by"), cut_hour).alias("night"), zero.alias("n"),
-                                 zero.alias("p"), zero.alias("c"), F.lit(0).cast(TOTAL).alias("cost"),
-                                 F.lit(1).cast("bigint").alias("mv"), zero.alias("du")))
-    typed.append(subs_first.select(night_after(F.col("first_at"), cut_hour).alias("night"), zero.alias("n"),
-                                   zero.alias("p"), zero.alias("c"), F.lit(0).cast(TOTAL).alias("cost"),
-                                   zero.alias("mv"), F.lit(1).cast("bigint").alias("du")))
-    from functools import reduce
-    allev = reduce(DataFrame.unionByName, typed)
-    lo_n, hi_n = F.lit(first_night).cast("date"), F.lit(last_night).cast("date")
-    per_night = (allev.filter(F.col("night") <= hi_n)
-                      .groupBy(F.greatest("night", lo_n).alias("run_date"))
-                      .agg(*[F.sum(c).alias(c) for c in ["n", "p", "c", "cost", "mv", "du"]]))
-    nights = per_night.sparkSession.range(1).select(F.explode(F.sequence(lo_n, hi_n)).alias("run_date"))
-    # One row per night: a calendar-sized table, so a running window over it is cheap.
-    run = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    j = nights.join(per_night, "run_date", "left").fillna(0)
-    cum = {c: F.sum(F.coalesce(F.col(c), F.lit(0))).over(run) for c in ["n", "p", "c", "cost", "mv", "du"]}
-    return j.select(
-        "run_date",
-        cum["mv"].cast("bigint").alias("model_versions"),
-        cum["du"].cast("bigint").alias("dim_users"),
-        (cum["n"] + cum["p"] - cum["c"]).cast("bigint").alias("fact_rows"),
-        cum["cost"].cast(TOTAL).alias("total_cost"))
-
-
-def write_nightly_figures(figures_for, dest: str, first_night: str, last_night: str,
-                          nights_per_run: int | None = None) -> list[str]:
-    """Write each night's figures under ``dest/run_date=<d>``, resuming after the last written night.
-
-    ``figures_for(first, last)`` returns the figures for nights ``first``..``last``
-    (``nightly_figures`` with those bounds: events before ``first`` are folded
-    into its running totals, so a resumed range gives the same rows). A night
-    is complete once its folder holds ``_SUCCESS``; ``nights_per_run`` caps how
-    many nights one call writes (a stop after that many). Returns the nights written.
+from usagemart.operators.keys import dense_key
+from usagemart.plans import staging
+from usagemart.plans.fact import fact_columns
+from usagemart.plans.models_dim import DIM_COLUMNS
+from usagemart.plans.users_dim import plan_lookup
+from usagemart.schemas import DIM_USERS, FACT_MESSAGES, TOTAL
+
+#: What tells the rows of each table apart that begin on one night.
+KEYS = {"dim_models": ["model_sk"], "dim_users": ["user_id"], "fact_messages": ["id", "model_sk"]}
+
+
+def _date(day: str) -> Column:
+    return F.lit(day).cast("date")
+
+
+@dataclass(frozen=True)
+class Nights:
+    """The nights to rebuild; what happened before the first one counts as its own."""
+    first: str = "2025-07-01"
+    last: str = "2025-12-31"
+    cut_hour: int = 22
+
+    def seeing(self, ts: str | Column) -> Column:
+        """The first of the nights whose cut is later than ``ts``; null for null."""
+        night = F.to_date(plus_seconds(ts, (24 - self.cut_hour) * 3600))
+        return F.when(night.isNotNull(), F.greatest(night, _date(self.first)))
+
+
+# ------------------------------------------------------------------ rows with the nights they begin and end
+def model_rows(versions: DataFrame, nights: Nights) -> DataFrame:
+    """Price versions, current until the night that sees them closed; ``versions`` has the copy times of both."""
+    opened, closed = nights.seeing("opened_by"), nights.seeing("closed_by")
+    current = versions.withColumn("effective_end_date", open_end()).withColumn("is_current", F.lit(1))
+    rows = (current.select(*DIM_COLUMNS, opened.alias("began"), closed.alias("ended"))
+                   .union(versions.where("closed_by is not null").select(*DIM_COLUMNS, closed, F.lit(None).cast("date"))))
+    return rows.where("ended is null or began < ended")
+
+
+def user_rows(subscriptions: DataFrame, app_reviews: DataFrame, plans: DataFrame, nights: Nights) -> DataFrame:
+    """Subscribed users with their latest subscription and app rating, from the source tables."""
+    term = F.struct("start_time", rtrim_id("id").alias("id"), rtrim_id("plan_id").alias("plan_id"), "end_time", "active_status")
+    seen = subscriptions.select(rtrim_id("user_id").alias("user_id"), nights.seeing("created_at").alias("began"), term.alias("term"))
+    reviews = app_reviews.select(rtrim_id("user_id").alias("user_id"), nights.seeing("created_at").alias("began"),
+                                 F.struct("created_at", rtrim_id("id").alias("id"), "rating").alias("review")).where("user_id is not null")
+    daily = (seen.unionByName(reviews, allowMissingColumns=True).groupBy("user_id", "began")
+                 .agg(F.max("term").alias("term"), F.max("review").alias("review")))
+    by_night = Window.partitionBy("user_id").orderBy("began")  # a row for each night on which something arrived
+    so_far = by_night.rowsBetween(Window.unboundedPreceding, 0)
+    state = daily.select("user_id", "began", F.max("term").over(so_far).alias("term"), F.max("review").over(so_far).alias("review"))
+    changed = state.withColumn("same", F.lag("term").over(by_night).eqNullSafe(F.col("term"))
+                               & F.lag("review").over(by_night).eqNullSafe(F.col("review"))).where("term is not null and not same")
+    rows = changed.select("user_id", "term.plan_id", F.col("review.rating").alias("user_last_rating"), "term.start_time", "term.end_time",
+                          "term.active_status", "began", F.lead("began").over(by_night).alias("ended"))
+    return rows.join(plan_lookup(plans), "plan_id", "left")
+
+
+def _price_states(nights: Nights, boundary: str) -> Column:
+    """The prices of a message over the nights, from its model's ``versions``: matching ones, and none where none matches."""
+    created, far, begins = F.col("created_at"), open_end(), nights.seeing("created_at")
+    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("model_sk", "bigint"), ("_v_model_id", "string"),
+                                                         ("_v_pp", "decimal(18,6)"), ("_v_cp", "decimal(18,6)"))]
+
+    def state(v: Column) -> Column:
+        lasts = v["closed_by"].isNull() | version_match(created, v["effective_start_date"], v["effective_end_date"], boundary)
+        return F.struct(F.greatest(begins, nights.seeing(v["opened_by"])).alias("began"),
+                        F.when(lasts, far).otherwise(nights.seeing(v["closed_by"])).alias("ended"),
+                        *[v[c].alias(c) for c in ("model_sk", "_v_model_id", "_v_pp", "_v_cp")])
+
+    started = F.filter("versions", lambda v: version_match(created, v["effective_start_date"], far, boundary))
+    priced = F.array_sort(F.filter(F.transform(started, state), lambda x: x["began"] < x["ended"]))
+    priced = F.coalesce(priced, F.array().cast(f"array<struct<began:date,ended:date,model_sk:bigint,_v_model_id:string,_v_pp:decimal(18,6),_v_cp:decimal(18,6)>>"))
+
+    # Nights before each version that no earlier one reaches, and those after all versions.
+    reaches = F.transform(priced, lambda x, i: F.greatest(begins, F.array_max(F.transform(F.slice(priced, 1, i), lambda y: y["ended"]))))
+    gaps = F.transform(priced, lambda x, i: F.struct(F.get(reaches, i).alias("began"), x["began"].alias("ended"), *nothing))
+    last = F.greatest(begins, F.array_max(F.transform(priced, lambda x: x["ended"])))
+    return F.filter(F.concat(priced, gaps, F.array(F.struct(last.alias("began"), far.alias("ended"), *nothing))),
+                    lambda x: x["began"] < x["ended"])
+
+
+def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame, versions: DataFrame, nights: Nights,
+              boundary: str = "midnight") -> DataFrame:
+    """Fact rows with ``user_id`` for the user key; ``messages`` and ``convos`` are staged, reviews as in the source.
+
+    Versions are gathered by model, whose number of versions is bounded by the
+    days, and looked up by each message; a message is shuffled twice, to its
+    reviews and to its conversation.
     """
-    import datetime as dt
-
-    from pyspark.sql import SparkSession
-
-    from usagemart.operators.publish import _fs
-    spark = SparkSession.getActiveSession()
-    day = dt.date.fromisoformat(first_night)
-    last = dt.date.fromisoformat(last_night)
-    while day <= last:
-        fs, p = _fs(spark, f"{dest.rstrip('/')}/run_date={day.isoformat()}/_SUCCESS")
+    prices = versions.select("model_sk", F.col("model_id").alias("_v_model_id"), F.col("prompt_price_per_1k").alias("_v_pp"),
+                             F.col("completion_price_per_1k").alias("_v_cp"), "effective_start_date", "effective_end_date", "opened_by", "closed_by")
+    by_model = prices.groupBy(F.col("_v_model_id").alias("model_id")).agg(F.collect_list(F.struct("*")).alias("versions"))
+    priced = (staging.consistent_messages(messages).join(F.broadcast(by_model), "model_id", "left")
+                     .withColumn("prices", _price_states(nights, boundary)).drop("versions", "model_id"))
+
+    review = F.struct("created_at", rtrim_id("id").alias("id"), "rating", "category")
+    daily = (message_reviews.groupBy(rtrim_id("message_id").alias("_message_id"), nights.seeing("created_at").alias("_from"))
+                            .agg(F.max(review).alias("_review")))
+    by_night = Window.partitionBy("_message_id").orderBy("_from")  # a row for each night with a review
+    latest = daily.select("*", F.lead("_from").over(by_night).alias("_to"), F.lag("_review.created_at").over(by_night).alias("_before"))
+    reviewed = priced.join(latest, (F.col("id") == F.col("_message_id")) & (F.col("_review.created_at") >= F.col("created_at")), "left")
+    begins, far, no_text = nights.seeing("created_at"), open_end(), F.lit(None).cast("string")
+    unreviewed_until = (F.when(F.col("_from").isNull(), far)
+                         .when(F.col("_before").isNull() | (F.col("_before") < F.col("created_at")), F.col("_from")))
+    states = F.array(
+        F.struct(F.greatest("_from", begins).alias("from"), F.coalesce("_to", far).alias("to"), F.col("_review.rating").alias("last_rating"),
+                 F.col("_review.category").alias("last_category")),
+        F.struct(begins.alias("from"), unreviewed_until.alias("to"), no_text.alias("last_rating"), no_text.alias("last_category")))
+    states = F.filter(states, lambda x: F.coalesce(x["from"] < x["to"], F.lit(False)) & x["from"].isNotNull())
+    # The first state exists only with a review; without one its end alone would be open.
+    states = F.when(F.col("_from").isNull(), F.slice(states, -1, 1)).otherwise(states)
+
+    talks = convos.select(F.col("id").alias("_c_id"), F.col("user_id"), F.col("created_at").alias("_c_at"))
+    known = reviewed.join(talks, (F.col("conversation_id") == F.col("_c_id")) & (F.col("_c_at") <= F.col("created_at")), "left")
+    rows = known.select("*", F.explode(states).alias("_state")).select("*", F.explode("prices").alias("_price"))
+    return (rows.withColumn("began", F.greatest("_price.began", "_state.from")).withColumn("ended", F.least("_price.ended", "_state.to"))
+                .where("began < ended").select("*", "_price.model_sk", "_price._v_model_id", "_price._v_pp", "_price._v_cp",
+                                               "_state.last_rating", "_state.last_category")
+                .select("user_id", *fact_columns(), "began", F.when(F.col("ended") < far, F.col("ended")).alias("ended")))
+
+
+# ------------------------------------------------------------------ storing and reading nights
+class NightMarts:
+    """The marts of past nights under one folder: ``<table>/run_date=<d>``, ``<table>_ended/run_date=<d>`` and ``figures``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def complete_nights(self) -> list[str]:
+        """The nights that can be read, in order."""
+        from usagemart.operators.publish import _fs
+        fs, p = _fs(self.spark, f"{self.path}/figures")
         if not fs.exists(p):
-            break
-        day += dt.timedelta(days=1)
-    if day > last:
-        return []
-    stop = last if nights_per_run is None else min(last, day + dt.timedelta(days=nights_per_run - 1))
-    # One row per night: computed once, then each night is written from the checkpoint.
-    rows = figures_for(day.isoformat(), stop.isoformat()).checkpoint(eager=True)
-    written = []
-    for r in rows.select("run_date").collect():
-        night = r.run_date.isoformat()
-        rows.filter(F.col("run_date") == F.lit(night).cast("date")).drop("run_date") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/run_date={night}")
-        written.append(night)
-    return written
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(n.removeprefix("run_date=") for n in names if n.startswith("run_date="))
+
+    def write(self, tables: dict[str, DataFrame], nights: Nights, most: int | None = None) -> list[str]:
+        """Write the nights that are missing, at most ``most`` of them; returns those written.
+
+        ``tables`` has the rows of each table with the nights they begin and end
+        (``model_rows``, ``user_rows``, ``fact_rows``).
+        """
+        day, last = dt.date.fromisoformat(nights.first), dt.date.fromisoformat(nights.last)
+        complete = set(self.complete_nights())
+        while day <= last and day.isoformat() in complete:
+            day += dt.timedelta(days=1)
+        if most:
+            last = min(last, day + dt.timedelta(days=most - 1))
+        if day > last:
+            return []
+        here = F.col("run_date").between(_date(day.isoformat()), _date(last.isoformat()))
+        for name, rows in tables.items():
+            cost = row_cost().alias("cost") if name == "fact_messages" else F.lit(0).cast(TOTAL).alias("cost")
+            changes = rows.select("*", F.explode(F.array("began", "ended")).alias("run_date"), cost).where(here).persist()
+            self._put(changes.where("run_date = began").drop("ended"), name)
+            self._put(changes.where("run_date = ended").select(*KEYS[name], "began", "cost", "run_date"), f"{name}_ended")
+            changes.unpersist()
+        self._put(self._figures(day, last), "figures")
+        return [(day + dt.timedelta(days=i)).isoformat() for i in range((last - day).days + 1)]
+
+    def _put(self, rows: DataFrame, name: str) -> None:
+        """Write rows by night; nights that a stopped run left behind are replaced."""
+        (rows.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_date").parquet(f"{self.path}/{name}"))
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def _figures(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Rows of each table and total cost by night: those of the night before, plus what began, less what ended."""
+        here, changes = F.col("run_date").between(F.lit(first), F.lit(last)), None
+        for name in KEYS:
+            for stored, sign in ((name, 1), (f"{name}_ended", -1)):
+                one = self._table(stored).where(here).groupBy("run_date").agg((F.count(F.lit(1)) * sign).alias(name), (F.sum("cost") * sign).alias("cost"))
+                changes = one if changes is None else changes.unionByName(one, allowMissingColumns=True)
+        names = [*KEYS, "cost"]
+        if self.complete_nights():
+            before = self._table("figures").where(F.col("run_date") == F.date_sub(F.lit(first), 1))
+            changes = changes.unionByName(before.select(F.lit(first).alias("run_date"), *names))
+        nights = self.spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
+        daily = nights.join(changes.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in names]), "run_date", "left")
+        so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per night
+        return daily.select("run_date", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint" if c != "cost" else TOTAL).alias(c) for c in names])
+
+    def figures(self) -> DataFrame:
+        """One row per night: model_versions, dim_users, fact_rows and total_cost."""
+        return self._table("figures").select("run_date", F.col("dim_models").alias("model_versions"), "dim_users",
+                                             F.col("fact_messages").alias("fact_rows"), F.col("cost").alias("total_cost"))
+
+    def _as_of(self, name: str, night: str) -> DataFrame:
+        if night not in self.complete_nights():
+            raise FileNotFoundError(f"no complete night {night} under {self.path}")
+        seen = F.col("run_date") <= _date(night)
+        rows, ended = self._table(name).where(seen), self._table(f"{name}_ended").where(seen)
+        same = [rows[c].eqNullSafe(ended[c]) for c in (*KEYS[name], "began")]
+        return rows.join(ended, same, "left_anti")
+
+    def dim_models(self, night: str) -> DataFrame:
+        return self._as_of("dim_models", night).select(*DIM_COLUMNS)
+
+    def dim_users(self, night: str) -> DataFrame:
+        return dense_key(self._as_of("dim_users", night), ["user_id"], "user_sk").select(*DIM_USERS.fieldNames())
+
+    def fact_messages(self, night: str) -> DataFrame:
+        rows = self._as_of("fact_messages", night)
+        return rows.join(self.dim_users(night).select("user_id", "user_sk"), "user_id", "left").select(*FACT_MESSAGES.fieldNames())

@@ -17,7 +17,7 @@ Plan shape (two shuffles of the message side, none for the dimensions):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemart.functions.columns import date_key, token_cost
@@ -69,11 +69,14 @@ def build_fact(messages: DataFrame, convos: DataFrame, reviews: DataFrame, dim_u
         F.col("prompt_price_per_1k").alias("_v_pp"), F.col("completion_price_per_1k").alias("_v_cp"))
     priced = join_point_in_time(with_users, versions, "model_id", "_v_model_id", "created_at",
                                 "effective_start_date", "effective_end_date", boundary)
-    out = priced.select(
-        "user_sk", date_key("created_at").alias("date_key"), "model_sk", "id", "conversation_id",
-        F.col("_v_model_id").alias("model_id"), "prompt_tokens", "completion_tokens", "is_error",
-        "is_attached_file", "is_ai_generated_file",
-        token_cost("prompt_tokens", "_v_pp").alias("prompt_token_prices"),
-        token_cost("completion_tokens", "_v_cp").alias("completion_token_prices"),
-        "last_rating", "last_category", F.col("created_at").alias("message_created_at"))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in FACT_MESSAGES.fields])
+    return priced.select("user_sk", *fact_columns()).select(*[F.col(f.name).cast(f.dataType) for f in FACT_MESSAGES.fields])
+
+
+def fact_columns() -> list[Column]:
+    """The fact's columns but the user key, from messages with their review and their price version (``_v_`` columns)."""
+    return [date_key("created_at").alias("date_key"), F.col("model_sk"), F.col("id"), F.col("conversation_id"),
+            F.col("_v_model_id").alias("model_id"), F.col("prompt_tokens"), F.col("completion_tokens"), F.col("is_error"),
+            F.col("is_attached_file"), F.col("is_ai_generated_file"),
+            token_cost("prompt_tokens", "_v_pp").alias("prompt_token_prices"),
+            token_cost("completion_tokens", "_v_cp").alias("completion_token_prices"),
+            F.col("last_rating"), F.col("last_category"), F.col("created_at").alias("message_created_at")]

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemart.functions.columns import month_key
+from usagemart.functions.columns import money_sum, month_key, row_cost
 from usagemart.plans.models_dim import stage_all_copies
 from usagemart.schemas import TOTAL
 
@@ -115,3 +115,26 @@ def quota_breaches(messages: DataFrame, conversations: DataFrame, subscriptions:
                   .select("user_id", "month", F.col("first.id").alias("message_id"), F.col("first.created_at").alias("breached_at"),
                           "first.monthly_token_limit", F.col("first.used").alias("tokens_used"),
                           (F.col("all") - F.col("first.used")).alias("tokens_after")))
+
+
+def closed_month_changes(fact_rows: DataFrame, user_rows: DataFrame, first_night: str, last_night: str) -> DataFrame:
+    """Messages and cost of each month and plan, as its closing night had them and as the last night has them.
+
+    A month closes with the first night of the next one; months count whose
+    closing night is one of the nights. The rows come with the nights they begin
+    and end (see ``backfill``), so both nights are read in one pass.
+    """
+    closing = F.to_date(F.add_months(F.trunc("message_created_at", "month"), 1))
+    states = F.explode(F.array(F.struct(closing.alias("night"), F.lit(True).alias("closed")),
+                               F.struct(F.lit(last_night).cast("date").alias("night"), F.lit(False).alias("closed"))))
+    rows = (fact_rows.where(closing.between(F.lit(first_night).cast("date"), F.lit(last_night).cast("date")))
+                     .select(month_key("message_created_at").alias("month"), "user_id", row_cost().alias("cost"), "began", "ended",
+                             states.alias("state"))
+                     .where("began <= state.night and coalesce(ended > state.night, true)").select("month", "user_id", "cost", "state.*"))
+    plans = user_rows.select(F.col("user_id").alias("_user_id"), "plan_type", "began", "ended")
+    here = (F.col("user_id") == F.col("_user_id")) & (F.col("began") <= F.col("night")) & F.coalesce(F.col("ended") > F.col("night"), F.lit(True))
+    sums = [f(c).alias(f"{when}_{name}") for when, is_closed in (("closed", F.col("closed")), ("latest", ~F.col("closed")))
+            for name, f, c in (("messages", F.count, F.when(is_closed, 1)), ("cost", money_sum, F.when(is_closed, F.col("cost"))))]
+    found = rows.join(plans, here, "left").groupBy("month", "plan_type").agg(*sums)
+    return found.select("month", "plan_type", "closed_messages", "latest_messages", "closed_cost", "latest_cost",
+                        (F.col("latest_cost") - F.col("closed_cost")).cast(TOTAL).alias("change"))
