@@ -14,7 +14,7 @@ from tests.compare import diff
 from tests.conftest import data_dir
 from usagemart.sources.tables import read_table
 from usagemart.streaming import events as ev
-from usagemart.streaming import live, runner
+from usagemart.streaming import alerts, live, runner
 
 
 @pytest.fixture(scope="module")
@@ -124,27 +124,68 @@ def test_subscription_state_equals_batch(spark, feed_parts):
     assert not diff(got.collect(), want.collect())
 
 
-def test_sliding_alerts_sent_once(spark, feed_parts):
-    dest = tempfile.mkdtemp(prefix="usagemart-salerts-")
-    _stream_in_two_runs(spark, feed_parts,
-                        lambda s, c: runner.alert_stream(s, dest, c, threshold=3, slide_seconds=60))
-    sent = runner.sent_alerts(spark, dest)
-    assert sent.count() == sent.select("window_start").distinct().count()
-    events = ev.counting(ev.message_events(_batch_changes(spark)))
-    every = live.error_alerts_sliding(events, threshold=3)
-    assert sent.select("window_start", "errors").join(every, ["window_start", "errors"], "left_anti").count() == 0
+def test_subscription_state_survives_compaction(spark, feed_parts):
+    state = tempfile.mkdtemp(prefix="usagemart-state-")
+    merged = []
+
+    def run(stream, checkpoint):
+        runner.merge_subscriptions(stream, state, checkpoint)
+        merged.append(runner.compact_subscriptions(spark, state))
+
+    _stream_in_two_runs(spark, feed_parts, run)
+    assert merged == [1, 4] and runner.compact_subscriptions(spark, state) == 4
+    os.remove(f"{state}/state/upto=4/_SUCCESS")  # as if the last compaction had stopped
+    want = ev.current_subscriptions(ev.subscription_events(_batch_changes(spark), creates_only=False))
+    assert not diff(runner.current_subscriptions_table(spark, state).collect(), want.collect())
+
+
+def _in_order(paths):
+    """The feed's files in order of their changes, as a feed without delays brings them."""
+    return [paths[i] for i in (1, 3, 4, 0, 2)]
 
 
-def test_alerts_sent_once_and_only_when_final(spark, feed_parts):
-    dest = tempfile.mkdtemp(prefix="usagemart-alerts-")
-    _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.alert_stream(s, dest, c, threshold=2))
-    sent = runner.sent_alerts(spark, dest)
-    assert sent.count() == sent.select("window_start").distinct().count()
+@pytest.mark.parametrize("slide", [None, 60])
+def test_error_alerts_sent_once(spark, feed_parts, slide):
     events = ev.counting(ev.message_events(_batch_changes(spark)))
-    every = live.error_alerts(events, threshold=2)
-    # Every alert sent is a true alert; windows too close to the end of the feed may still be pending.
-    assert sent.join(every, ["window_start", "window_end", "errors"], "left_anti").count() == 0
-    assert sent.count() >= every.count() - 2 or every.count() == 0
+    every = (live.error_alerts_sliding(events, 0) if slide else live.error_alerts(events, 0)).select("window_start", "errors")
+    high = _batch_changes(spark).agg(F.max("commit_ts")).first()[0]
+    final = every.where(F.col("window_start") + F.expr("interval 370 minutes") <= F.lit(high).cast("timestamp_ntz"))
+    for paths in (_in_order(feed_parts), feed_parts):  # in order, and with most changes late
+        dest = tempfile.mkdtemp(prefix="usagemart-alerts-")
+        rule = alerts.error_rule(0, slide_seconds=slide)
+        _stream_in_two_runs(spark, paths, lambda s, c: alerts.send_alerts(s, rule, dest, c))
+        sent = alerts.sent_alerts(spark, dest)
+        assert sent.count() == sent.select("window_start").distinct().count() == final.count() > 0
+        if paths is not feed_parts:
+            assert not diff(sent.select("window_start", "errors").collect(), final.collect())
+
+
+def test_cost_alerts_sent_once(spark, feed_parts):
+    from usagemart.plans import models_dim, reports
+    prices = reports.current_prices(models_dim.replay_history(
+        read_table(spark, data_dir("sf0.01"), "model_snapshots"))).checkpoint(eager=True)
+    events = ev.counting(ev.message_events(_batch_changes(spark)))
+    high = _batch_changes(spark).agg(F.max("commit_ts")).first()[0]
+    want = live.cost_alerts(live.live_token_spend(events, prices)).where(
+        F.col("hour_start") + F.expr("interval 7 hours") <= F.lit(high).cast("timestamp_ntz"))
+    dest = tempfile.mkdtemp(prefix="usagemart-calerts-")
+    _stream_in_two_runs(spark, _in_order(feed_parts), lambda s, c: alerts.send_alerts(s, alerts.cost_rule(prices), dest, c))
+    sent = alerts.sent_alerts(spark, dest, alerts.COST_ALERTS)
+    assert want.count() > 0 and not diff(sent.collect(), want.collect())
+
+
+def test_a_late_batch_reads_no_more_than_an_early_one(spark, tmp_path):
+    import datetime as dt
+    totals = alerts.DayTotals(spark, str(tmp_path), "b", {"errors": "bigint"})
+    day, read = dt.date(2025, 12, 1), []
+    for i in range(20):
+        one = spark.createDataFrame([(dt.datetime(2025, 12, 1, 0, i % 3), 1)], "b timestamp_ntz, errors bigint")
+        read.append(len(totals.read([day], i).inputFiles()))
+        totals.add(one, i)
+        if i == 7:
+            totals.add(one, i)  # run again after a stop
+    assert read == [0] + [1] * 19
+    assert sorted(r.errors for r in totals.read([day], 99).collect()) == [6, 7, 7]
 
 
 def test_failure_notices_sent_once(spark):

@@ -494,7 +494,7 @@ def nightly_failure_drill(spark, root, error_text: str = "drill", load_date: str
     notices = f"{load.root}/notices"
     rehearse(load, root, _load_date(load_date),
              lambda: runner.failure_alert_stream(spark, load.audit.path, notices, f"{load.root}/notices-checkpoint"))
-    return drill_report(spark, load.audit.read(), runner.sent_alerts(spark, notices))
+    return drill_report(spark, load.audit.read(), runner.sent_notices(spark, notices))
 
 
 def refresh_reports(spark, root, load_date: str | None = None):

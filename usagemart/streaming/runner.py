@@ -3,7 +3,7 @@
 Source: Parquet files of change events in one folder, read with the declared
 ``cdc_log`` schema (new files are picked up as they land). Redelivered
 changes share their ``lsn`` and commit time: each batch drops those that an
-earlier batch brought, looking only at the commit dates it holds. Nothing is
+earlier batch brought, looking only at the hours of commit it holds. Nothing is
 dropped for being late.
 
 Sinks are written with ``foreachBatch`` into one folder per batch id,
@@ -17,8 +17,6 @@ split into batches.
 * ``count_minutes`` - per-minute message and error partials (plus distinct
   conversations per 5-minute bucket, exact and as HLL sketches) from which
   every live metric is derived;
-* ``emit_alerts`` / ``alert_stream`` - error alerts (tumbling or sliding windows)
-  sent once, when their window can no longer change;
 * ``failure_alert_stream`` - load failure notices from the audit log, sent once.
 """
 
@@ -32,7 +30,6 @@ from usagemart.functions.columns import floor_time, plus_seconds
 from usagemart.operators.keys import latest_per_key
 from usagemart.schemas import SOURCE
 from usagemart.streaming import events as ev
-from usagemart.streaming.events import MAX_LAG_SECONDS
 
 
 def change_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -51,21 +48,24 @@ def change_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 def first_deliveries(batch: DataFrame, dest: str, batch_id: int) -> DataFrame:
     """The changes of a batch that no earlier batch has brought, each lsn once, however late or out of order.
 
-    Copies of a change share its commit time, so the lsns seen are kept by
-    commit date under ``dest/seen`` and a batch is compared only with those of
-    its own dates. A batch that is run again ignores what it wrote before.
+    Copies of a change share its commit time, so the lsns seen are kept by hour
+    of commit under ``dest/seen`` and a batch is compared only with those of its
+    own hours, whose folders alone it reads. A batch that is run again ignores
+    and replaces what it wrote before.
     """
     from usagemart.operators.publish import _fs
     spark, seen = batch.sparkSession, f"{dest.rstrip('/')}/seen"
-    changes = batch.dropDuplicates(["lsn"]).withColumn("commit_date", F.to_date("commit_ts"))
+    changes = batch.dropDuplicates(["lsn"]).withColumn("commit_hour", F.date_format("commit_ts", "yyyyMMdd'h'HH"))
+    hours = [r[0] for r in changes.select("commit_hour").distinct().collect()]
     fs, p = _fs(spark, seen)
-    if fs.exists(p):
-        dates = [r[0] for r in changes.select("commit_date").distinct().collect()]
-        before = (spark.read.schema("lsn bigint, batch_id long, commit_date date").parquet(seen)
-                       .filter((F.col("batch_id") < batch_id) & F.col("commit_date").isin(dates)))
-        changes = changes.join(before.select("commit_date", "lsn"), ["commit_date", "lsn"], "left_anti")
-    changes.select("lsn", "commit_date").write.mode("overwrite").partitionBy("commit_date") \
-        .parquet(_batch_path(dest, "seen", batch_id))
+    known = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+    paths = [f"{seen}/commit_hour={h}" for h in hours if f"commit_hour={h}" in known]
+    if paths:
+        before = (spark.read.option("basePath", seen).schema("lsn bigint, commit_hour string, batch_id long").parquet(*paths)
+                       .filter(F.col("batch_id") < batch_id).select("commit_hour", "lsn"))
+        changes = changes.join(before, ["commit_hour", "lsn"], "left_anti")
+    (changes.select("lsn", "commit_hour", F.lit(batch_id).alias("batch_id")).repartition("commit_hour")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit_hour", "batch_id").parquet(seen))
     return changes.select(*batch.columns)
 
 
@@ -134,33 +134,62 @@ def landed_since(spark: SparkSession, dest: str, table: str, as_of: str, seconds
 
 
 # ------------------------------------------------------------------ current state
+_STATE = ("row_id string, lsn bigint, op string, id string, user_id string, plan_id string, start_time timestamp_ntz, "
+          "end_time timestamp_ntz, active_status string")
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    """Per subscription row, its change with the greatest lsn; deletes stay, so that an older change can't revive a row."""
+    columns = [c.split()[0] for c in _STATE.split(", ")]
+    return latest_per_key(changes.select(*columns), ["row_id"], ["lsn"]).select(*columns)
+
+
 def merge_subscriptions(stream: DataFrame, state_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep a current-state subscriptions table: greatest lsn per row wins, deletes remove the row.
 
-    The state keeps deletes as tombstones (with their lsn), so a replayed older
-    event can never resurrect a deleted row. Each batch publishes a complete
-    new version of the state.
+    Each batch appends its own last changes and reads nothing else. Readers merge
+    them with the last whole state, which ``compact_subscriptions`` renews.
     """
-    from usagemart.operators.publish import TableStore
-    store = TableStore(stream.sparkSession, state_root)
-    cols = ["row_id", "lsn", "op", "id", "user_id", "plan_id", "start_time", "end_time", "active_status"]
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _last_changes(ev.subscription_events(batch, creates_only=False)).write.mode("overwrite") \
+            .parquet(_batch_path(state_root, "changes", batch_id))
+
+    return _run(stream, append, checkpoint, available_now)
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """Complete folders ``<prefix>=<n>`` under one folder, by number."""
+    from usagemart.operators.publish import _fs
+    fs, p = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    found = {int(n.removeprefix(f"{prefix}=")): f"{folder}/{n}" for n in names if n.startswith(f"{prefix}=")}
+    return {n: path for n, path in found.items() if fs.exists(_fs(spark, f"{path}/{marker}")[1])}
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = ev.subscription_events(batch, creates_only=False).select(*cols)
-        if store.exists("subscriptions_state"):
-            prior = store.read("subscriptions_state").select(*cols)
-            changes = prior.unionByName(changes)
-        state = latest_per_key(changes, ["row_id"], ["lsn"])
-        store.publish(state.select(*cols), "subscriptions_state")
 
-    return _run(stream, merge, checkpoint, available_now)
+def _merged_subscriptions(spark: SparkSession, state_root: str) -> tuple[DataFrame, int, int]:
+    """The merged state, the batch up to which it was merged before, and the last batch in it."""
+    root = state_root.rstrip("/")
+    whole, batches = _numbered(spark, f"{root}/state", "upto"), _numbered(spark, f"{root}/changes", "batch_id")
+    upto = max(whole, default=-1)
+    paths = [path for i, path in whole.items() if i == upto] + [path for i, path in batches.items() if i > upto]
+    rows = spark.read.schema(_STATE).parquet(*paths) if paths else spark.createDataFrame([], _STATE)
+    return _last_changes(rows), upto, max([upto, *batches])
+
+
+def compact_subscriptions(spark: SparkSession, state_root: str) -> int:
+    """Merge all batches so far into a new whole state, from time to time; the stream may run on. Returns the last batch merged.
+
+    A compaction that stops leaves the state before it in force, and merging a batch twice changes nothing.
+    """
+    state, upto, last = _merged_subscriptions(spark, state_root)
+    if last > upto:
+        state.write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/state/upto={last}")
+    return last
 
 
 def current_subscriptions_table(spark: SparkSession, state_root: str) -> DataFrame:
-    from usagemart.operators.publish import TableStore
-    state = TableStore(spark, state_root).read("subscriptions_state")
-    return (state.filter(F.col("op") != "d")
+    return (_merged_subscriptions(spark, state_root)[0].filter(F.col("op") != "d")
                  .select(F.coalesce("id", "row_id").alias("id"), "user_id", "plan_id", "start_time", "end_time",
                          "active_status", F.col("lsn").alias("last_lsn")))
 
@@ -210,7 +239,6 @@ def count_minutes(stream: DataFrame, dest: str, checkpoint: str, available_now:
             out(lag, "lag")
             if prices is not None:
                 out(live.live_token_spend(msgs, prices), "spend")
-            out(batch.agg(F.max("commit_ts").alias("max_commit")), "progress")
         finally:
             batch.unpersist()
 
@@ -262,59 +290,6 @@ def approx_session_totals(spark: SparkSession, dest: str) -> DataFrame:
              .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_sessions")))
 
 
-def stream_high_water(spark: SparkSession, dest: str):
-    """The latest commit time seen by the stream so far."""
-    return read_batches(spark, dest, "progress").agg(F.max("max_commit")).first()[0]
-
-
-# ------------------------------------------------------------------ alerts sent once
-def emit_alerts(spark: SparkSession, dest: str, batch_id: int, threshold: int = 100,
-                span_seconds: int = 600, slide_seconds: int | None = None) -> None:
-    """Append alerts for windows that can no longer change and were not sent by earlier batches.
-
-    A window is final once the stream has seen a commit at or after
-    window end + 6 hours: later events that still count for it would have to
-    be committed earlier than that. Re-running a batch id rewrites the same
-    alerts, so a restart never sends an alert twice.
-    """
-    high = stream_high_water(spark, dest)
-    if high is None:
-        return
-    from usagemart.streaming import live
-    minutes = minute_totals(spark, dest)
-    if slide_seconds:
-        over = live.sliding_alerts_from_minutes(minutes, threshold, span_seconds, slide_seconds)
-    else:
-        over = live.alerts_from_minutes(minutes, threshold, span_seconds).drop("window_end")
-    final = over.filter(plus_seconds(plus_seconds("window_start", span_seconds), MAX_LAG_SECONDS)
-                        <= F.lit(high).cast("timestamp_ntz"))
-    due = final.select("window_start", plus_seconds("window_start", span_seconds).alias("window_end"), "errors")
-    base = f"{dest.rstrip('/')}/alerts"
-    from usagemart.operators.publish import _fs
-    fs, p = _fs(spark, base)
-    if fs.exists(p):
-        sent = spark.read.parquet(base).filter(F.col("batch_id") < batch_id).select("window_start")
-        due = due.join(sent, "window_start", "left_anti")
-    due.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
-
-
-def alert_stream(stream: DataFrame, dest: str, checkpoint: str, threshold: int = 100,
-                 available_now: bool = True, slide_seconds: int | None = None) -> StreamingQuery:
-    """Count minutes per batch, then send the alerts that became final (tumbling, or sliding by ``slide_seconds``)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, dest, batch_id)
-        minute_partials(batch).write.mode("overwrite").parquet(_batch_path(dest, "minutes", batch_id))
-        batch.agg(F.max("commit_ts").alias("max_commit")).write.mode("overwrite") \
-             .parquet(_batch_path(dest, "progress", batch_id))
-        emit_alerts(batch.sparkSession, dest, batch_id, threshold, slide_seconds=slide_seconds)
-
-    return _run(stream, write, checkpoint, available_now)
-
-
-def sent_alerts(spark: SparkSession, dest: str) -> DataFrame:
-    return spark.read.parquet(f"{dest.rstrip('/')}/alerts").drop("batch_id")
-
-
 # ------------------------------------------------------------------ load failure notices
 def failure_alert_stream(spark: SparkSession, log_folder: str, dest: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
@@ -354,3 +329,8 @@ def failure_alert_stream(spark: SparkSession, log_folder: str, dest: str, checkp
         due.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     return _run(stream, write, checkpoint, available_now)
+
+
+def sent_notices(spark: SparkSession, dest: str) -> DataFrame:
+    """The notices of ``failure_alert_stream`` so far."""
+    return spark.read.parquet(f"{dest.rstrip('/')}/alerts").drop("batch_id")
