@@ -19,7 +19,6 @@ from usagemart.llm.lexicon import FuzzyLexicon, allowed_edits
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_str(tokenizer_spec())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -34,6 +33,9 @@ def test_encoder_gives_the_ids_of_the_whole_text(plain_ids, odd_texts):
     for at in range(0, len(texts), 100):
         for text, ids in zip(texts[at:at + 100], encoder.encode(texts[at:at + 100])):
             assert np.frombuffer(ids, dtype="<u4").tolist() == plain_ids(text)
+    assert 50256 in plain_ids("a <|endoftext|> b")
+    (kept_text,) = Encoder(tokenizer_spec(), plain_specials=True).encode(["a <|endoftext|> b"])
+    assert 50256 not in np.frombuffer(kept_text, dtype="<u4")
 
 
 def test_token_files_round_trip(spark, documents, odd_texts, plain_ids, tmp_path):

@@ -31,14 +31,18 @@ def tokenizer_spec(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer given as JSON text."""
+    """Encodes texts with a byte-level BPE tokenizer given as JSON text.
 
-    def __init__(self, spec: str, kept_pieces: int = 900_000):
+    Strings of special tokens within a text become these tokens, as in a plain
+    call of the library; ``plain_specials`` makes them ordinary text.
+    """
+
+    def __init__(self, spec: str, kept_pieces: int = 900_000, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_specials
         self.kept_pieces = kept_pieces
         self.kept: dict[str, bytes] = {}
 
