@@ -69,8 +69,18 @@ def test_minute_partials_give_batch_metrics(spark, feed_parts):
         read_table(spark, data_dir("sf0.01"), "model_snapshots"))).checkpoint(eager=True)
     dest = tempfile.mkdtemp(prefix="usagemart-min-")
     _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.count_minutes(s, dest, c, prices=prices))
-    minutes = runner.minute_totals(spark, dest)
     changes = _batch_changes(spark)
+    _assert_live_metrics(spark, dest, changes, prices)
+    runner.compact_batches(spark, dest)
+    runner.compact_batches(spark, dest)  # nothing is left to merge
+    assert len(runner._batch_folders(spark, dest, "minutes")[0]) == 1
+    _assert_live_metrics(spark, dest, changes, prices)
+    os.remove(f"{dest}/minutes_merged/upto=4/_SUCCESS")  # as if merging had stopped
+    assert not diff(runner.minute_totals(spark, dest).collect(), live.minute_counts(ev.counting(ev.message_events(changes))).collect())
+
+
+def _assert_live_metrics(spark, dest, changes, prices):
+    minutes = runner.minute_totals(spark, dest)
     events = ev.counting(ev.message_events(changes))
     assert not diff(runner.model_hour_totals(spark, dest).collect(), live.live_model_mix(events).collect())
     assert not diff(runner.spend_totals(spark, dest).collect(), live.live_token_spend(events, prices).collect())
@@ -97,7 +107,7 @@ def test_landed_deletes_keep_their_id(spark, feed_parts):
     _stream_in_two_runs(spark, feed_parts, lambda s, c: runner.land_changes(s, dest, c))
     changes = _batch_changes(spark)
     for table in ("messages", "users"):
-        landed = runner.read_batches(spark, dest, table).select("lsn", "op", "id")
+        landed = runner.landed_changes(spark, dest, table).select("lsn", "op", "id")
         want = changes.filter(F.col("source_table") == table).select("lsn", "op", F.col("row_id").alias("id"))
         assert not diff(landed.collect(), want.collect())
 
@@ -134,7 +144,7 @@ def test_subscription_state_survives_compaction(spark, feed_parts):
 
     _stream_in_two_runs(spark, feed_parts, run)
     assert merged == [1, 4] and runner.compact_subscriptions(spark, state) == 4
-    os.remove(f"{state}/state/upto=4/_SUCCESS")  # as if the last compaction had stopped
+    os.remove(f"{state}/changes_merged/upto=4/_SUCCESS")  # as if the last compaction had stopped
     want = ev.current_subscriptions(ev.subscription_events(_batch_changes(spark), creates_only=False))
     assert not diff(runner.current_subscriptions_table(spark, state).collect(), want.collect())
 
@@ -227,3 +237,21 @@ def test_tiles_over_landed_tables_prune_dates(spark, feed_parts):
     users = runner.landed_since(spark, dest, "users", as_of, 3600)
     assert tiles.new_users_last_1h(users, as_of).first()[0] == \
         tiles.new_users_last_1h(ev.user_events(_batch_changes(spark)), as_of).first()[0]
+
+
+def test_new_payload_fields_become_columns(spark, tmp_path):
+    """A made-up field joins the payloads midway; its values land, and older rows have none."""
+    feed = read_table(spark, data_dir("sf0.001"), "cdc_log").where("payload is not null and source_table != 'users'").dropDuplicates(["lsn"]).limit(200).checkpoint()
+    top = feed.agg(F.max("lsn")).first()[0]
+    grown = feed.withColumn("lsn", F.col("lsn") + top).withColumn(
+        "payload", F.concat(F.lit('{"region": "north", "Id": 3, "tags": [1, 2], '), F.expr("substring(payload, 2)")))
+    source, dest = str(tmp_path / "feed"), str(tmp_path / "landed")
+    for part in (feed, grown):
+        part.coalesce(1).write.mode("append").parquet(source)
+        runner.land_changes(runner.change_stream(spark, source), dest, str(tmp_path / "checkpoint"))
+    for table in ("messages", "user_subscriptions"):
+        rows = runner.landed_changes(spark, dest, table)
+        assert {c for c in rows.columns if c in ("region", "tags", "Id")} == {"region", "tags"}
+        found = {(r.new, r.region, r.tags) for r in rows.select((F.col("lsn") > top).alias("new"), "region", "tags").collect()}
+        assert found == {(False, None, None), (True, "north", "[1,2]")}
+    assert runner.landed_messages(spark, dest).count() == 2 * feed.where("source_table = 'messages' and op = 'c'").count()

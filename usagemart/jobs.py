@@ -28,8 +28,8 @@ def _mart(spark: SparkSession, root: str, boundary: str = "midnight") -> Mart:
 
     Jobs in one session share it, as reports share the published mart of a
     nightly load: dimensions are built (and checkpointed) once per snapshot
-    of the sources. A change in the size or modification time of any source
-    file builds a new one in its place.
+    of the sources. A change in a source table's size, files or modification
+    time builds a new one in its place.
     """
     configure(spark)
     key, state = (spark.sparkContext.applicationId, root.rstrip("/"), boundary), source_fingerprint(spark, root)
@@ -39,18 +39,15 @@ def _mart(spark: SparkSession, root: str, boundary: str = "midnight") -> Mart:
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """(name, size, modification time) of every file under each source table of ``root``."""
+    """Name, size, number of files and modification time of each source table of ``root``; two calls a table, whatever its files."""
     from usagemart.operators.publish import _fs
     from usagemart.schemas import SOURCE
     out = []
     for name in sorted(SOURCE):
         fs, p = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
-        if not fs.exists(p):
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        if fs.exists(p):
+            whole = fs.getContentSummary(p)
+            out.append((name, whole.getLength(), whole.getFileCount(), fs.getFileStatus(p).getModificationTime()))
     return tuple(out)
 
 

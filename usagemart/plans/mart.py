@@ -3,7 +3,7 @@
 ``Mart`` wires the staging, dimension and fact builders together and builds
 each piece lazily, at most once per object, so a report asks for ``mart.fact``
 and gets exactly the plan it needs and nothing more. The price versions are
-checkpointed and the fact is written as Parquet when first built, like the
+checkpointed, and staged messages and the fact are written as Parquet when first built, like the
 mart tables a nightly load publishes: every report then reads the columns it
 needs instead of recomputing the joins.
 """
@@ -13,9 +13,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from usagemart.plans import calendar, fact, models_dim, staging, users_dim
-from usagemart.schemas import FACT_MESSAGES
+from usagemart.schemas import FACT_MESSAGES, STAGED
 from usagemart.session import scratch_path
 from usagemart.sources.tables import Sources
 
@@ -26,10 +27,16 @@ class Mart:
         self.src = Sources(spark, root)
         self.boundary = boundary
 
+    def _written(self, rows: DataFrame, label: str, schema: StructType) -> DataFrame:
+        path = scratch_path(self.spark, label)
+        rows.write.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
     # ---------------------------------------------------------- staging
     @cached_property
     def messages(self) -> DataFrame:
-        return staging.stage_messages(self.src.messages)
+        """Staged messages, each once, written to the shared folder and read by the fact and the reports on messages."""
+        return self._written(staging.stage_messages(self.src.messages), "staged-messages", STAGED["messages"])
 
     @cached_property
     def conversations(self) -> DataFrame:
@@ -75,6 +82,4 @@ class Mart:
         """The message fact, written once to the shared folder as Parquet and read by every report."""
         built = fact.build_fact(self.messages, self.conversations, self.message_reviews,
                                 self.dim_users, self.dim_models, self.boundary)
-        path = scratch_path(self.spark, "fact")
-        built.write.parquet(path)
-        return self.spark.read.schema(FACT_MESSAGES).parquet(path)
+        return self._written(built, "fact", FACT_MESSAGES)

@@ -3,7 +3,7 @@
 Source: Parquet files of change events in one folder, read with the declared
 ``cdc_log`` schema (new files are picked up as they land). Redelivered
 changes share their ``lsn`` and commit time: each batch drops those that an
-earlier batch brought, looking only at the hours of commit it holds. Nothing is
+earlier batch brought, looking only at the times of commit it holds. Nothing is
 dropped for being late.
 
 Sinks are written with ``foreachBatch`` into one folder per batch id,
@@ -48,24 +48,25 @@ def change_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 def first_deliveries(batch: DataFrame, dest: str, batch_id: int) -> DataFrame:
     """The changes of a batch that no earlier batch has brought, each lsn once, however late or out of order.
 
-    Copies of a change share its commit time, so the lsns seen are kept by hour
-    of commit under ``dest/seen`` and a batch is compared only with those of its
-    own hours, whose folders alone it reads. A batch that is run again ignores
-    and replaces what it wrote before.
+    Copies of a change share its commit time, so the lsns seen are kept by quarter
+    of the day of commit under ``dest/seen``, and a batch is compared only with those
+    of its own quarters, whose folders alone it reads. A batch that is run again
+    ignores and replaces what it wrote before.
     """
     from usagemart.operators.publish import _fs
     spark, seen = batch.sparkSession, f"{dest.rstrip('/')}/seen"
-    changes = batch.dropDuplicates(["lsn"]).withColumn("commit_hour", F.date_format("commit_ts", "yyyyMMdd'h'HH"))
-    hours = [r[0] for r in changes.select("commit_hour").distinct().collect()]
+    changes = batch.dropDuplicates(["lsn"]).withColumn("quarter", F.concat(
+        F.date_format("commit_ts", "yyyyMMdd'q'"), F.floor(F.hour("commit_ts") / 6)))
+    quarters = [r[0] for r in changes.select("quarter").distinct().collect()]
     fs, p = _fs(spark, seen)
     known = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
-    paths = [f"{seen}/commit_hour={h}" for h in hours if f"commit_hour={h}" in known]
+    paths = [f"{seen}/quarter={h}" for h in quarters if f"quarter={h}" in known]
     if paths:
-        before = (spark.read.option("basePath", seen).schema("lsn bigint, commit_hour string, batch_id long").parquet(*paths)
-                       .filter(F.col("batch_id") < batch_id).select("commit_hour", "lsn"))
-        changes = changes.join(before, ["commit_hour", "lsn"], "left_anti")
-    (changes.select("lsn", "commit_hour", F.lit(batch_id).alias("batch_id")).repartition("commit_hour")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commit_hour", "batch_id").parquet(seen))
+        before = (spark.read.option("basePath", seen).schema("lsn bigint, quarter string, batch_id long").parquet(*paths)
+                       .filter(F.col("batch_id") < batch_id).select("quarter", "lsn"))
+        changes = changes.join(before, ["quarter", "lsn"], "left_anti")
+    (changes.select("lsn", "quarter", F.lit(batch_id).alias("batch_id")).repartition("quarter")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quarter", "batch_id").parquet(seen))
     return changes.select(*batch.columns)
 
 
@@ -82,12 +83,43 @@ def _batch_path(dest: str, table: str, batch_id: int) -> str:
     return f"{dest.rstrip('/')}/{table}/batch_id={batch_id}"
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Complete folders ``<prefix>=<n>`` under one folder, by number."""
+    from usagemart.operators.publish import _fs
+    fs, p = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    found = {int(n.removeprefix(f"{prefix}=")): f"{folder}/{n}" for n in names if n.startswith(f"{prefix}=")}
+    return {n: path for n, path in found.items() if fs.exists(_fs(spark, f"{path}/_SUCCESS")[1])}
+
+
+def _batch_folders(spark: SparkSession, dest: str, table: str) -> tuple[list[str], int, int]:
+    """The folders to read for ``table`` (the last merged one and the batches after it), the batch it reaches, and the last."""
+    root = dest.rstrip("/")
+    merged, batches = _numbered(spark, f"{root}/{table}_merged", "upto"), _numbered(spark, f"{root}/{table}", "batch_id")
+    upto = max(merged, default=-1)
+    return ([path for i, path in merged.items() if i == upto] + [path for i, path in sorted(batches.items()) if i > upto],
+            upto, max([upto, *batches]))
+
+
 def read_batches(spark: SparkSession, dest: str, table: str, schema: str | None = None) -> DataFrame:
-    """Union of every batch written for ``table`` (the batch_id column dropped)."""
-    r = spark.read
-    if schema:
-        r = r.schema(schema + ", batch_id long")
-    return r.parquet(f"{dest.rstrip('/')}/{table}").drop("batch_id")
+    """Union of every batch written for ``table``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*_batch_folders(spark, dest, table)[0])
+
+
+def compact_batches(spark: SparkSession, dest: str, sums: dict[str, list[str]] | None = None) -> None:
+    """Merge the batches of each live metric so far into one folder, from time to time; streams and readers may go on.
+
+    ``sums`` names, per table, the columns that are added up; equal rows of the
+    others become one. A merge that stops has no ``_SUCCESS`` and is not read, and
+    readers skip the batches that a complete one holds, so totals never change.
+    """
+    for table, added in (sums or LIVE_SUMS).items():
+        folders, upto, last = _batch_folders(spark, dest, table)
+        if last > upto:
+            rows = spark.read.parquet(*folders)
+            merged = rows.groupBy(*[c for c in rows.columns if c not in added]).agg(*[
+                F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in added]) if added else rows.distinct()
+            merged.select(*rows.columns).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{table}_merged/upto={last}")
 
 
 # ------------------------------------------------------------------ landing
@@ -97,19 +129,27 @@ LANDED_MESSAGES = ("lsn bigint, commit_ts timestamp_ntz, id string, conversation
 
 
 def land_batch(batch: DataFrame, dest: str, batch_id: int) -> None:
-    """Write one batch of changes; message and user rows are partitioned by the date of created_at."""
+    """Write one batch of changes; message and user rows are partitioned by the date of created_at.
+
+    Payload fields that the declared schema lacks land as text columns of their own.
+    """
     batch = first_deliveries(batch, dest, batch_id).persist()
+    added = ev.added_fields(batch)
     try:
-        ev.message_events(batch, creates_only=False).withColumn("created_date", F.to_date("created_at")) \
-          .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "messages", batch_id))
-        ev.user_events(batch, creates_only=False).withColumn("created_date", F.to_date("created_at")) \
-          .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, "users", batch_id))
-        ev.subscription_events(batch, creates_only=False).write.mode("overwrite") \
+        for table, events in (("messages", ev.message_events), ("users", ev.user_events)):
+            events(batch, creates_only=False, added=added.get(table, ())).withColumn("created_date", F.to_date("created_at")) \
+                .write.mode("overwrite").partitionBy("created_date").parquet(_batch_path(dest, table, batch_id))
+        ev.subscription_events(batch, creates_only=False, added=added.get("user_subscriptions", ())).write.mode("overwrite") \
           .parquet(_batch_path(dest, "user_subscriptions", batch_id))
     finally:
         batch.unpersist()
 
 
+def landed_changes(spark: SparkSession, dest: str, table: str) -> DataFrame:
+    """All landed changes of a source table, with every payload field that any batch brought."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{dest.rstrip('/')}/{table}").drop("batch_id", "created_date")
+
+
 def land_changes(stream: DataFrame, dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land creations, updates and deletes, each once, as typed tables ``dest/{messages,users,user_subscriptions}``."""
     return _run(stream, lambda b, i: land_batch(b, dest, i), checkpoint, available_now)
@@ -117,7 +157,8 @@ def land_changes(stream: DataFrame, dest: str, checkpoint: str, available_now: b
 
 def landed_messages(spark: SparkSession, dest: str) -> DataFrame:
     """The message creations that landed (every batch), in their declared column order."""
-    return read_batches(spark, dest, "messages", LANDED_MESSAGES + ", op string, created_date date").filter("op = 'c'") \
+    rows = spark.read.schema(LANDED_MESSAGES + ", op string, created_date date, batch_id long").parquet(f"{dest.rstrip('/')}/messages")
+    return rows.filter("op = 'c'") \
         .select(*[c.strip().split(" ")[0] for c in LANDED_MESSAGES.split(",")])
 
 
@@ -158,38 +199,20 @@ def merge_subscriptions(stream: DataFrame, state_root: str, checkpoint: str,
     return _run(stream, append, checkpoint, available_now)
 
 
-def _numbered(spark: SparkSession, folder: str, prefix: str, marker: str = "_SUCCESS") -> dict[int, str]:
-    """Complete folders ``<prefix>=<n>`` under one folder, by number."""
-    from usagemart.operators.publish import _fs
-    fs, p = _fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    found = {int(n.removeprefix(f"{prefix}=")): f"{folder}/{n}" for n in names if n.startswith(f"{prefix}=")}
-    return {n: path for n, path in found.items() if fs.exists(_fs(spark, f"{path}/{marker}")[1])}
-
-
-def _merged_subscriptions(spark: SparkSession, state_root: str) -> tuple[DataFrame, int, int]:
-    """The merged state, the batch up to which it was merged before, and the last batch in it."""
-    root = state_root.rstrip("/")
-    whole, batches = _numbered(spark, f"{root}/state", "upto"), _numbered(spark, f"{root}/changes", "batch_id")
-    upto = max(whole, default=-1)
-    paths = [path for i, path in whole.items() if i == upto] + [path for i, path in batches.items() if i > upto]
-    rows = spark.read.schema(_STATE).parquet(*paths) if paths else spark.createDataFrame([], _STATE)
-    return _last_changes(rows), upto, max([upto, *batches])
-
-
 def compact_subscriptions(spark: SparkSession, state_root: str) -> int:
     """Merge all batches so far into a new whole state, from time to time; the stream may run on. Returns the last batch merged.
 
-    A compaction that stops leaves the state before it in force, and merging a batch twice changes nothing.
+    A compaction that stops leaves the state before it in force.
     """
-    state, upto, last = _merged_subscriptions(spark, state_root)
+    folders, upto, last = _batch_folders(spark, state_root, "changes")
     if last > upto:
-        state.write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/state/upto={last}")
+        _last_changes(spark.read.schema(_STATE).parquet(*folders)).write.mode("overwrite") \
+            .parquet(f"{state_root.rstrip('/')}/changes_merged/upto={last}")
     return last
 
 
 def current_subscriptions_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return (_merged_subscriptions(spark, state_root)[0].filter(F.col("op") != "d")
+    return (_last_changes(read_batches(spark, state_root, "changes", _STATE)).filter(F.col("op") != "d")
                  .select(F.coalesce("id", "row_id").alias("id"), "user_id", "plan_id", "start_time", "end_time",
                          "active_status", F.col("lsn").alias("last_lsn")))
 
@@ -197,6 +220,9 @@ def current_subscriptions_table(spark: SparkSession, state_root: str) -> DataFra
 # ------------------------------------------------------------------ live metric partials
 MINUTES = "b timestamp_ntz, messages bigint, errors bigint, max_commit timestamp_ntz"
 SESSIONS = "bucket_start timestamp_ntz, conversation_id string"
+#: The tables of ``count_minutes`` and what is added up in each when batches are merged.
+LIVE_SUMS = {"minutes": ["messages", "errors"], "sessions": [], "model_hours": ["messages", "errors"], "signups": ["signups", "paid_starts"],
+             "lag": ["events"]}
 
 
 def minute_partials(batch: DataFrame) -> DataFrame:
