@@ -11,8 +11,7 @@ which it begins and ends:
   newer review arrives. It names the user, not the user's key, which is
   numbered anew every night.
 
-A night's folder holds the rows that begin with it, and beside them the keys of
-those that end. ``NightMarts`` puts any night together again. Nights are written in
+A night's folder holds the rows that begin with it and those that end. ``NightMarts`` puts any night together again. Nights are written in
 runs; the figures of a night are written last and mark it as complete, so a run
 that stopped is taken up at the first night without figures.
 """
@@ -83,28 +82,34 @@ def user_rows(subscriptions: DataFrame, app_reviews: DataFrame, plans: DataFrame
     return rows.join(plan_lookup(plans), "plan_id", "left")
 
 
-def _price_states(nights: Nights, boundary: str) -> Column:
-    """The prices of a message over the nights, from its model's ``versions``: matching ones, and none where none matches."""
+_PRICES = {"model_sk": "bigint", "_v_model_id": "string", "_v_pp": "decimal(18,6)", "_v_cp": "decimal(18,6)"}
+
+
+def _matching_prices(nights: Nights, boundary: str) -> Column:
+    """The price versions in ``versions`` that match a message, with the nights on which they do, in order."""
     created, far, begins = F.col("created_at"), open_end(), nights.seeing("created_at")
-    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("model_sk", "bigint"), ("_v_model_id", "string"),
-                                                         ("_v_pp", "decimal(18,6)"), ("_v_cp", "decimal(18,6)"))]
 
     def state(v: Column) -> Column:
         lasts = v["closed_by"].isNull() | version_match(created, v["effective_start_date"], v["effective_end_date"], boundary)
         return F.struct(F.greatest(begins, nights.seeing(v["opened_by"])).alias("began"),
-                        F.when(lasts, far).otherwise(nights.seeing(v["closed_by"])).alias("ended"),
-                        *[v[c].alias(c) for c in ("model_sk", "_v_model_id", "_v_pp", "_v_cp")])
+                        F.when(lasts, far).otherwise(nights.seeing(v["closed_by"])).alias("ended"), *[v[c].alias(c) for c in _PRICES])
 
     started = F.filter("versions", lambda v: version_match(created, v["effective_start_date"], far, boundary))
     priced = F.array_sort(F.filter(F.transform(started, state), lambda x: x["began"] < x["ended"]))
-    priced = F.coalesce(priced, F.array().cast(f"array<struct<began:date,ended:date,model_sk:bigint,_v_model_id:string,_v_pp:decimal(18,6),_v_cp:decimal(18,6)>>"))
+    fields = ", ".join(f"{c}: {t}" for c, t in _PRICES.items())
+    return F.coalesce(priced, F.array().cast(f"array<struct<began: date, ended: date, {fields}>>"))
+
+
+def _with_gaps(begins: Column) -> Column:
+    """The prices in ``priced``, and no price on the nights that none of them reaches."""
+    far, nothing = open_end(), [F.lit(None).cast(t).alias(c) for c, t in _PRICES.items()]
 
-    # Nights before each version that no earlier one reaches, and those after all versions.
-    reaches = F.transform(priced, lambda x, i: F.greatest(begins, F.array_max(F.transform(F.slice(priced, 1, i), lambda y: y["ended"]))))
-    gaps = F.transform(priced, lambda x, i: F.struct(F.get(reaches, i).alias("began"), x["began"].alias("ended"), *nothing))
-    last = F.greatest(begins, F.array_max(F.transform(priced, lambda x: x["ended"])))
-    return F.filter(F.concat(priced, gaps, F.array(F.struct(last.alias("began"), far.alias("ended"), *nothing))),
-                    lambda x: x["began"] < x["ended"])
+    def reach(prices: Column) -> Column:
+        return F.greatest(begins, F.array_max(F.transform(prices, lambda x: x["ended"])))
+
+    before = F.transform("priced", lambda x, i: F.struct(reach(F.slice("priced", 1, i)).alias("began"), x["began"].alias("ended"), *nothing))
+    after = F.array(F.struct(reach(F.col("priced")).alias("began"), far.alias("ended"), *nothing))
+    return F.filter(F.concat("priced", before, after), lambda x: x["began"] < x["ended"])
 
 
 def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame, versions: DataFrame, nights: Nights,
@@ -119,7 +124,8 @@ def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame
                              F.col("completion_price_per_1k").alias("_v_cp"), "effective_start_date", "effective_end_date", "opened_by", "closed_by")
     by_model = prices.groupBy(F.col("_v_model_id").alias("model_id")).agg(F.collect_list(F.struct("*")).alias("versions"))
     priced = (staging.consistent_messages(messages).join(F.broadcast(by_model), "model_id", "left")
-                     .withColumn("prices", _price_states(nights, boundary)).drop("versions", "model_id"))
+                     .withColumn("priced", _matching_prices(nights, boundary)).withColumn("prices", _with_gaps(nights.seeing("created_at")))
+                     .drop("versions", "model_id", "priced"))
 
     review = F.struct("created_at", rtrim_id("id").alias("id"), "rating", "category")
     daily = (message_reviews.groupBy(rtrim_id("message_id").alias("_message_id"), nights.seeing("created_at").alias("_from"))
@@ -149,7 +155,10 @@ def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame
 
 # ------------------------------------------------------------------ storing and reading nights
 class NightMarts:
-    """The marts of past nights under one folder: ``<table>/run_date=<d>``, ``<table>_ended/run_date=<d>`` and ``figures``."""
+    """The marts of past nights under one folder: ``<table>/run_date=<d>`` and ``figures/run_date=<d>``.
+
+    A row that ends on a night is stored again with it; only there ``run_date`` differs from ``began``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -180,10 +189,7 @@ class NightMarts:
         here = F.col("run_date").between(_date(day.isoformat()), _date(last.isoformat()))
         for name, rows in tables.items():
             cost = row_cost().alias("cost") if name == "fact_messages" else F.lit(0).cast(TOTAL).alias("cost")
-            changes = rows.select("*", F.explode(F.array("began", "ended")).alias("run_date"), cost).where(here).persist()
-            self._put(changes.where("run_date = began").drop("ended"), name)
-            self._put(changes.where("run_date = ended").select(*KEYS[name], "began", "cost", "run_date"), f"{name}_ended")
-            changes.unpersist()
+            self._put(rows.select("*", F.explode(F.array("began", "ended")).alias("run_date"), cost).where(here).drop("ended"), name)
         self._put(self._figures(day, last), "figures")
         return [(day + dt.timedelta(days=i)).isoformat() for i in range((last - day).days + 1)]
 
@@ -198,10 +204,11 @@ class NightMarts:
     def _figures(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows of each table and total cost by night: those of the night before, plus what began, less what ended."""
         here, changes = F.col("run_date").between(F.lit(first), F.lit(last)), None
+        begins = F.col("run_date") == F.col("began")
         for name in KEYS:
-            for stored, sign in ((name, 1), (f"{name}_ended", -1)):
-                one = self._table(stored).where(here).groupBy("run_date").agg((F.count(F.lit(1)) * sign).alias(name), (F.sum("cost") * sign).alias("cost"))
-                changes = one if changes is None else changes.unionByName(one, allowMissingColumns=True)
+            one = self._table(name).where(here).groupBy("run_date").agg(F.sum(F.when(begins, 1).otherwise(-1)).alias(name),
+                                                                             F.sum(F.when(begins, F.col("cost")).otherwise(-F.col("cost"))).alias("cost"))
+            changes = one if changes is None else changes.unionByName(one, allowMissingColumns=True)
         names = [*KEYS, "cost"]
         if self.complete_nights():
             before = self._table("figures").where(F.col("run_date") == F.date_sub(F.lit(first), 1))
@@ -219,8 +226,8 @@ class NightMarts:
     def _as_of(self, name: str, night: str) -> DataFrame:
         if night not in self.complete_nights():
             raise FileNotFoundError(f"no complete night {night} under {self.path}")
-        seen = F.col("run_date") <= _date(night)
-        rows, ended = self._table(name).where(seen), self._table(f"{name}_ended").where(seen)
+        seen = self._table(name).where(F.col("run_date") <= _date(night))
+        rows, ended = seen.where("run_date = began"), seen.where("run_date > began").select(*KEYS[name], "began")
         same = [rows[c].eqNullSafe(ended[c]) for c in (*KEYS[name], "began")]
         return rows.join(ended, same, "left_anti")
 
