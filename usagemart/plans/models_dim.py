@@ -78,13 +78,13 @@ def price_changed(cur_p: Column, cur_c: Column, new_p: Column, new_c: Column,
     return F.coalesce((cur_p != new_p) | (cur_c != new_c), F.lit(False))
 
 
-def _as_dim(df: DataFrame) -> DataFrame:
+def _as_dim(df: DataFrame, *more: str) -> DataFrame:
     return df.select(
         F.col("model_sk").cast("bigint"), F.col("model_id"), F.col("provider"),
         F.col("prompt_price_per_1k").cast("decimal(18,6)"),
         F.col("completion_price_per_1k").cast("decimal(18,6)"),
         F.col("max_context_window").cast("int"), F.col("effective_start_date").cast("date"),
-        F.col("effective_end_date").cast("date"), F.col("is_current").cast("int"))
+        F.col("effective_end_date").cast("date"), F.col("is_current").cast("int"), *more)
 
 
 def new_versions(staged: DataFrame) -> DataFrame:
@@ -197,8 +197,7 @@ def replay_history(snapshots: DataFrame, null_safe: bool = False) -> DataFrame:
 def replay_with_copy_times(snapshots: DataFrame) -> DataFrame:
     """replay_history plus ``opened_by`` and ``closed_by`` (copy times), for as-of views of the dimension."""
     versions = replay_versions(stage_all_copies(snapshots))
-    keyed = small_dense_key(versions, ["opened_by", "model_id"], "model_sk")
-    return _as_dim(keyed).join(keyed.select("model_sk", "opened_by", "closed_by"), "model_sk")
+    return _as_dim(small_dense_key(versions, ["opened_by", "model_id"], "model_sk"), "opened_by", "closed_by")
 
 
 def split_last_copy(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
