@@ -42,6 +42,25 @@ def test_quality_drops_a_bad_host_and_spares_a_small_one(documents):
     assert kept == {*range(1000, 1400), 2001, 2002}
 
 
+def test_quality_prior_leaves_chance_out(documents):
+    rng = random.Random(11)
+    good = " ".join(f"w{i}" for i in range(60))
+    sizes = {**{f"one{i}.example": 1 for i in range(600)}, **{f"three{i}.example": 3 for i in range(60)}, "big.example": 150}
+    failures = {h: sum(rng.random() < (0.9 if h == "big.example" else 0.3) for _ in range(n)) for h, n in sizes.items()}
+    rows = [(h, k < failures[h]) for h, n in sizes.items() for k in range(n)]
+    table = [(i, "short" if bad else good, None, h, 0) for i, (h, bad) in enumerate(rows)]
+    weight = {h: v / (v + 10) for h, v in sizes.items()}
+    total = sum(weight.values())
+    mean = sum(w * failures[h] / sizes[h] for h, w in weight.items()) / total
+    apart = sum(w * (failures[h] / sizes[h] - mean) ** 2 for h, w in weight.items()) / (mean * (1 - mean))
+    chance = sum(w * (1 - w / total) / sizes[h] for h, w in weight.items())
+    strength = (sum(w * (1 - w / total) for w in weight.values()) - chance) / (apart - chance) - 1
+    assert strength > 1
+    got = {r.host: r.host_rate for r in quality.judge(documents(table)).select("host", "host_rate").distinct().collect()}
+    assert got == pytest.approx({h: (failures[h] + mean * strength) / (v + strength) for h, v in sizes.items()})
+    assert got["big.example"] > 0.5 > max(rate for h, rate in got.items() if h.startswith("one"))
+
+
 def test_quality_of_no_documents(documents):
     assert quality.judge(documents([])).count() == 0
 
@@ -134,7 +153,21 @@ def test_repeated_passages_go_and_the_first_stays(documents, odd_texts):
         at = rng.randint(0, 50)
         texts.append("\n".join([rng.choice(pool), "", *pool[at:at + rng.randint(1, 9)], rng.choice(pool)]))
     got = {r.doc_id: r.clean_text for r in line_dedup.cut_repeated_lines(documents(texts)).selectExpr("doc.doc_id", "clean_text").collect()}
-    assert [got[i] for i in range(len(texts))] == _cut(texts)
+    want = _cut(texts)
+    assert [got[i] for i in range(len(texts))] == want
+    # Texts of several blocks, of at least a window each.
+    joined = ["\n \n".join(t or "" for t in texts[i::4]) for i in range(4)]
+    got = {r.doc_id: r.clean_text for r in line_dedup.cut_repeated_lines(documents(joined), block_lines=1).selectExpr("doc.doc_id", "clean_text").collect()}
+    assert [got[i] for i in range(4)] == _cut(joined)
+
+
+def test_blocks_of_lines_overlap_by_a_window(documents):
+    text = "\n".join(["", "a b", " \r", *[f"{i} c" for i in range(25)], "", "last", " ", ""])
+    rows = line_dedup._places(documents([text, None, " \n"]), 4, 10).collect()
+    numbers = [i for i, x in enumerate(text.split("\n")) if word_list(x)]
+    rows.sort(key=lambda r: r.places[r.skip].line)
+    assert [p.line for r in rows for p in r.places[r.skip:r.skip + r.own]] == numbers
+    assert [(r.skip, r.own, len(r.places)) for r in rows] == [(0, 10, 14), (4, 10, 18), (4, 7, 11)]
 
 
 def test_line_dedup_of_no_documents(documents):

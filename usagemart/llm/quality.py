@@ -50,20 +50,30 @@ def measure(docs: DataFrame, window: int = 3) -> DataFrame:
                         F.aggregate(reach, F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"))
 
 
-def host_rates(measured: DataFrame) -> DataFrame:
+def host_rates(measured: DataFrame, strongest: float = 1000.0) -> DataFrame:
     """host, host_documents, host_failures and host_rate: the failure rate drawn towards that of all hosts.
 
-    The beta prior has the mean of all rates and, by the method of moments,
-    their spread; with one host, or rates that do not differ, the mean counts
-    as much as a thousand documents.
+    The beta prior's strength, in documents, follows from how much further the
+    hosts' rates lie apart than chance alone would put them, given the size of
+    each (the method of moments for beta-binomial counts). A host of n documents
+    weighs n / (n + 10), so that neither many tiny hosts nor one huge host settle
+    it. With one host, or rates no further apart than by chance, the strength is
+    ``strongest``; it is at least one document.
     """
     hosts = (measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"),
                                           F.count_if("failed").alias("host_failures")).checkpoint())
-    rate = F.col("host_failures") / F.col("host_documents")
+    n = F.col("host_documents")
+    rate, w = F.col("host_failures") / n, n / (n + 10)
+    sums = {"w": w, "ww": w * w, "rate": w * rate, "squares": w * rate * rate, "chance": w / n, "chance_w": w * w / n}
     # One row, whatever the number of hosts.
-    of_all = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread")).first()
-    mean = of_all.mean or 0.0
-    strength = min(1000.0, max(1.0, mean * (1 - mean) / of_all.spread - 1)) if of_all.spread else 1000.0
+    t = hosts.agg(*[F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sums.items()]).first()
+    mean, strength = t.rate / t.w if t.w else 0.0, strongest
+    if 0 < mean < 1:
+        apart = (t.squares - t.w * mean * mean) / (mean * (1 - mean))
+        by_chance, at_most = t.chance - t.chance_w / t.w, t.w - t.ww / t.w
+        if at_most - by_chance > 1e-9 * t.w and apart - by_chance > 1e-9 * t.w:
+            alike = (apart - by_chance) / (at_most - by_chance)  # the correlation of two documents of one host
+            strength = min(strongest, max(1.0, 1 / alike - 1))
     drawn = (F.col("host_failures") + mean * strength) / (F.col("host_documents") + strength)
     return hosts.withColumn("host_rate", drawn)
 
