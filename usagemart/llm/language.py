@@ -16,9 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagemart.llm.text import hashed_sample
+
 UNKNOWN = "und"
 _BLOCK_CHARS = 3000
 
@@ -28,14 +30,15 @@ def fit(docs: DataFrame, sample_docs: int = 300, sample_chars: int = 1500) -> di
 
     The sample is bounded: from each language, the first ``sample_chars``
     characters of ``sample_docs`` documents, chosen by a hash of ``doc_id``.
-    Rows without text or language teach nothing.
+    Rows without text or language teach nothing; those that repeat a ``doc_id``
+    count as often as they occur.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.where("text is not null and lang is not null and trim(text) != ''")
-    chosen = (texts.select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
-                   .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs))
+    taught = docs.where("text is not null and lang is not null and trim(text) != ''")
+    # At most sample_docs ids of each language, so texts are picked where they lie.
+    ids = hashed_sample(taught.select("doc_id", "lang"), "lang", sample_docs)
+    chosen = taught.select("doc_id", "lang", F.substring("text", 1, sample_chars).alias("text")).join(F.broadcast(ids), ["doc_id", "lang"])
     samples: dict[str, list[str]] = {}
-    for row in chosen.orderBy("lang", "place").toLocalIterator():
+    for row in chosen.orderBy("lang", "place", "text").toLocalIterator():
         samples.setdefault(row.lang, []).append(row.text)
     return {lang: "\n".join(texts).lower().encode() for lang, texts in samples.items()}
 

@@ -17,11 +17,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemart.llm.lexicon import FuzzyLexicon
-from usagemart.llm.text import text_of, words
+from usagemart.llm.text import hashed_sample, text_of, words
 
 _EDGES = ".,;:!?()[]{}\"'“”„«»‘’*_~-|"
 _QUOTES = "\"“”„«»"
@@ -69,11 +69,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000) -> Toxicity
     At most ``sample_docs`` documents of each kind are used, chosen by a hash
     of ``doc_id``; in the regression they stand for all labelled documents of
     their kind, so scores keep to the true share of toxic ones. Without toxic
-    documents the lexicon is empty.
+    documents the lexicon is empty. Rows that repeat a ``doc_id`` count as often
+    as they occur.
     """
     marked = docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")), "doc_id")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = marked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("doc_id", "toxic")
+    chosen = hashed_sample(marked, "toxic", sample_docs).select("doc_id", "toxic")
     # At most 2 * sample_docs ids, so texts are picked where they lie.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
     totals = {bool(r.toxic): r["count"] for r in sample.groupBy("toxic").count().collect()}
