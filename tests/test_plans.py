@@ -31,6 +31,18 @@ def test_reports_read_only_their_columns_of_the_fact(spark):
     assert "prompt_token_prices" in plan and "last_category" not in plan and "conversation_id" not in plan
 
 
+def test_report_on_one_month_reads_one_month(spark):
+    root = data_dir("sf0.001")
+    report = jobs.slice_star_measures(spark, root, by=("provider",), months=("202511", "202511"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    of_month = jobs._mart(spark, root).fact_of_months("202511", "202511")
+    assert {f.rsplit("/", 2)[1] for f in of_month.inputFiles()} > {"month=202511"}  # all files, before pruning
+    assert {r[0].rsplit("/", 2)[1] for r in of_month.selectExpr("input_file_name()").distinct().collect()} == {"month=202511"}
+    want = jobs.load_fact_messages(spark, root).where("date_key like '202511%'").count()
+    assert report.where("sliced_by = ''").first().messages == want > 0
+
+
 def test_integrity_check_reads_the_fact_once(spark):
     plan = jobs.check_star_integrity(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("usagemart-fact-") == 1

@@ -267,10 +267,14 @@ def repricing_impact(spark, root):
     return reports.repricing_impact(m.fact, m.dim_models)
 
 
-def slice_star_measures(spark, root, by: tuple[str, ...] = ("active_status", "provider", "day_name")):
-    """Messages, errors, users and cost by every combination of the given user, model and calendar attributes."""
+def slice_star_measures(spark, root, by: tuple[str, ...] = ("active_status", "provider", "day_name"),
+                        months: tuple[str, str] | None = None):
+    """Messages, errors, users and cost by every combination of the given user, model and calendar attributes.
+
+    ``months`` (first and last, as yyyyMM) limits the report to part of the fact, and reads no more of it.
+    """
     m = _mart(spark, root)
-    return reports.slice_measures(m.fact, m.dim_users, m.dim_models, m.dim_date, by)
+    return reports.slice_measures(m.fact_of_months(*months) if months else m.fact, m.dim_users, m.dim_models, m.dim_date, by)
 
 
 def model_switch_costs(spark, root):

@@ -13,7 +13,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from usagemart.plans import calendar, fact, models_dim, staging, users_dim
 from usagemart.schemas import FACT_MESSAGES, STAGED
@@ -78,8 +79,21 @@ class Mart:
 
     # ---------------------------------------------------------- fact
     @cached_property
-    def fact(self) -> DataFrame:
-        """The message fact, written once to the shared folder as Parquet and read by every report."""
+    def _fact_by_month(self) -> DataFrame:
+        """The message fact with its month (yyyyMM), written once to the shared folder with one folder per month."""
         built = fact.build_fact(self.messages, self.conversations, self.message_reviews,
                                 self.dim_users, self.dim_models, self.boundary)
-        return self._written(built, "fact", FACT_MESSAGES)
+        path = scratch_path(self.spark, "fact")
+        # Rebalancing gathers each month in few files, and splits a month that is too large for one task.
+        (built.withColumn("month", F.substring("date_key", 1, 6)).hint("rebalance", "month")
+              .write.partitionBy("month").parquet(path))
+        return self.spark.read.schema(StructType([*FACT_MESSAGES.fields, StructField("month", StringType())])).parquet(path)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The message fact, one row per consistent message and matching price version."""
+        return self._fact_by_month.drop("month")
+
+    def fact_of_months(self, first: str, last: str) -> DataFrame:
+        """The fact of the months from ``first`` to ``last`` (yyyyMM, both included); no other month is read."""
+        return self._fact_by_month.where(F.col("month").between(first, last)).drop("month")
