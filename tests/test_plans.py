@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from usagemart import jobs
@@ -61,3 +62,18 @@ def test_quota_breaches_order_messages_by_day_only(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     ordered = [line for line in plan.splitlines() if "Window [" in line and "created_at" in line]
     assert ordered and all("day#" in line for line in ordered)
+
+
+def test_messages_are_shuffled_before_repeats_collapse(spark):
+    from usagemart.plans import staging
+    from usagemart.sources.tables import Sources
+    staged = staging.stage_messages(Sources(spark, data_dir("sf0.001")).messages)
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):] and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_fact_does_not_store_messages_first(spark):
+    from usagemart.plans.mart import Mart
+    mart = Mart(spark, data_dir("sf0.001"))
+    assert mart.fact.count() > 0 and "messages" not in vars(mart)
