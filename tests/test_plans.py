@@ -77,3 +77,14 @@ def test_fact_does_not_store_messages_first(spark):
     from usagemart.plans.mart import Mart
     mart = Mart(spark, data_dir("sf0.001"))
     assert mart.fact.count() > 0 and "messages" not in vars(mart)
+
+
+def test_tasks_get_parts_that_fit_in_memory(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:  # about 35 MB of text that does not compress
+        rows = spark.range(500_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).repartition("id")
+        assert rows.select(F.spark_partition_id().alias("part"), "text").where("text > ''").groupBy("part").count().count() > 1
+    finally:
+        spark.conf.set(setting, before)
