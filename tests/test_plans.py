@@ -88,3 +88,19 @@ def test_tasks_get_parts_that_fit_in_memory(spark):
         assert rows.select(F.spark_partition_id().alias("part"), "text").where("text > ''").groupBy("part").count().count() > 1
     finally:
         spark.conf.set(setting, before)
+
+
+def test_conversations_join_without_sorting_messages(spark):
+    from usagemart.plans import fact
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if conversations were too many to broadcast
+    try:
+        messages = spark.range(1000).selectExpr("id", "id % 50 AS conversation_id", "timestamp'2025-01-02 00:00:00' AS created_at")
+        talks = spark.range(40).selectExpr("id AS _c_id", "timestamp'2025-01-01 00:00:00' AS _c_at", "id AS user_sk")
+        joined = fact.attach_conversations(messages, talks)
+        assert sum(r.user_sk is not None for r in joined.collect()) == 800
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    finally:
+        spark.conf.set(setting, before)
