@@ -104,3 +104,11 @@ def test_conversations_join_without_sorting_messages(spark):
         assert "ShuffledHashJoin" in plan and "Sort " not in plan
     finally:
         spark.conf.set(setting, before)
+
+
+def test_past_facts_get_prices_after_their_shuffles(spark):
+    from usagemart.plans.backfill import Nights
+    rows = jobs._night_tables(spark, data_dir("sf0.001"), Nights())["fact_messages"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 3 and "model_id" in joins[0] and "staged-messages" not in plan

@@ -118,21 +118,18 @@ def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame
 
     Versions are gathered by model, whose number of versions is bounded by the
     days, and looked up by each message; a message is shuffled twice, to its
-    reviews and to its conversation.
+    reviews and to its conversation, before it gets its prices.
     """
     prices = versions.select("model_sk", F.col("model_id").alias("_v_model_id"), F.col("prompt_price_per_1k").alias("_v_pp"),
                              F.col("completion_price_per_1k").alias("_v_cp"), "effective_start_date", "effective_end_date", "opened_by", "closed_by")
     by_model = prices.groupBy(F.col("_v_model_id").alias("model_id")).agg(F.collect_list(F.struct("*")).alias("versions"))
-    priced = (staging.consistent_messages(messages).join(F.broadcast(by_model), "model_id", "left")
-                     .withColumn("priced", _matching_prices(nights, boundary)).withColumn("prices", _with_gaps(nights.seeing("created_at")))
-                     .drop("versions", "model_id", "priced"))
 
     review = F.struct("created_at", rtrim_id("id").alias("id"), "rating", "category")
     daily = (message_reviews.groupBy(rtrim_id("message_id").alias("_message_id"), nights.seeing("created_at").alias("_from"))
                             .agg(F.max(review).alias("_review")))
     by_night = Window.partitionBy("_message_id").orderBy("_from")  # a row for each night with a review
     latest = daily.select("*", F.lead("_from").over(by_night).alias("_to"), F.lag("_review.created_at").over(by_night).alias("_before"))
-    reviewed = priced.join(latest, (F.col("id") == F.col("_message_id")) & (F.col("_review.created_at") >= F.col("created_at")), "left")
+    reviewed = staging.consistent_messages(messages).join(latest, (F.col("id") == F.col("_message_id")) & (F.col("_review.created_at") >= F.col("created_at")), "left")
     begins, far, no_text = nights.seeing("created_at"), open_end(), F.lit(None).cast("string")
     unreviewed_until = (F.when(F.col("_from").isNull(), far)
                          .when(F.col("_before").isNull() | (F.col("_before") < F.col("created_at")), F.col("_from")))
@@ -146,7 +143,10 @@ def fact_rows(messages: DataFrame, convos: DataFrame, message_reviews: DataFrame
 
     talks = convos.select(F.col("id").alias("_c_id"), F.col("user_id"), F.col("created_at").alias("_c_at"))
     known = reviewed.join(talks, (F.col("conversation_id") == F.col("_c_id")) & (F.col("_c_at") <= F.col("created_at")), "left")
-    rows = known.select("*", F.explode(states).alias("_state")).select("*", F.explode("prices").alias("_price"))
+    priced = (known.join(F.broadcast(by_model), "model_id", "left")
+                   .withColumn("priced", _matching_prices(nights, boundary)).withColumn("prices", _with_gaps(begins))
+                   .drop("versions", "model_id", "priced"))
+    rows = priced.select("*", F.explode(states).alias("_state")).select("*", F.explode("prices").alias("_price"))
     return (rows.withColumn("began", F.greatest("_price.began", "_state.from")).withColumn("ended", F.least("_price.ended", "_state.to"))
                 .where("began < ended").select("*", "_price.model_sk", "_price._v_model_id", "_price._v_pp", "_price._v_cp",
                                                "_state.last_rating", "_state.last_category")
