@@ -114,7 +114,7 @@ def test_past_facts_get_prices_after_their_shuffles(spark):
     assert len(joins) == 3 and "model_id" in joins[0] and "staged-messages" not in plan
 
 
-@pytest.mark.parametrize("name", ["quota_breaches"])
+@pytest.mark.parametrize("name", ["quota_breaches", "orphan_report"])
 def test_jobs_read_messages_without_storing_them(spark, name):
     found = getattr(jobs, name)(spark, data_dir("sf0.001"))
     assert found.inputFiles() and not [f for f in found.inputFiles() if "staged-messages" in f]
