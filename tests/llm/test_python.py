@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 
@@ -38,6 +39,39 @@ def test_encoder_gives_the_ids_of_the_whole_text(plain_ids, odd_texts):
     assert 50256 not in np.frombuffer(kept_text, dtype="<u4")
 
 
+def test_encoder_cuts_only_where_the_tokenizer_does(plain_ids):
+    """Made-up texts of words, numbers, marks and white space of all kinds in any order."""
+    rng, encoder = random.Random(2), Encoder(tokenizer_spec())
+    bits = ["red", "été", "don't", "'sab", "数据", "½", "7", "_", ".", ",\n", ")", "”", " ", " ", " ", "  ", "\n", "\r\n", "\t",
+            "\0", "\x1c", "\x85", "\u3000", "|>", "<|endoftext|>", "\u0301", "\u1c89"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 9))) for _ in range(20_000)]
+    letters = "".join(c for c in map(chr, range(0x110000)) if c.isalpha())
+    for text, ids in zip([*texts, letters], encoder.encode([*texts, letters])):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == plain_ids(text), repr(text[:100])
+
+
+def test_encoder_of_other_tokenizers():
+    """Tokenizers that part texts differently are not taken for the plain kind."""
+    texts = ["Red (green), blue.\n\nred", "red", "  a.b\nc", ""]
+    plain = json.loads(tokenizer_spec())
+    words = {"type": "Split", "pattern": {"Regex": r"[^\p{L}\s]?\p{L}+| ?[^\s\p{L}]+\n*|\s+(?!\S)|\s+"}, "behavior": "Isolated", "invert": False}
+    for changed in ({"pre_tokenizer": plain["pre_tokenizer"] | {"add_prefix_space": True}}, {"normalizer": {"type": "Lowercase"}},
+                    {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [words, plain["pre_tokenizer"] | {"use_regex": False}]}},
+                    {"model": plain["model"] | {"ignore_merges": True}}):
+        spec = json.dumps(plain | changed)
+        tokenizer = Tokenizer.from_str(spec)
+        for text, ids in zip(texts, Encoder(spec).encode(texts)):
+            assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_encoder_merges_new_words_without_looking_for_them_again(monkeypatch):
+    encoder, handed = Encoder(tokenizer_spec()), []
+    whole = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: handed.extend(texts) or whole(texts))
+    encoder.encode(["Green apples, ripe pâtés.\nBlue plums.", "apples  and plums"])
+    assert sorted(handed) == [" ", ",", ".", ".\n"]
+
+
 def test_token_files_round_trip(spark, documents, odd_texts, plain_ids, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(documents(odd_texts).repartition(4), path, rows_per_page=2)
